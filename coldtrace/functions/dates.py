@@ -88,7 +88,7 @@ def lenient_br_date(text: str | Column) -> Column:
     date is rewritten, any other text is returned unchanged.
     """
     t = _c(text)
-    parsed = F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-M-d"))
+    parsed = F.try_to_date(F.substring(t, 1, 10), "yyyy-M-d")
     return F.when(F.instr(t, "-") > 0, F.coalesce(date_br_text(parsed), t)).otherwise(t)
 
 
