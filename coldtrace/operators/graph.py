@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtrace.session import checkpoint_root
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    raise RuntimeError("a shared checkpoint folder is required: set spark.checkpoint.dir")
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def order_components(edges: DataFrame) -> DataFrame:

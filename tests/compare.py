@@ -1,0 +1,66 @@
+"""Row-multiset comparison of a Spark result with a DuckDB result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+TABLES = [
+    "stage_rows", "reg_orders", "reg_order_items", "reg_devices", "saved_pages",
+    "prefix_rules", "thermal_rules", "modal_aliases", "sla_exclusions",
+]
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return "<null>"
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "<null>"
+        return f"{v:.6f}"
+    if isinstance(v, (list, tuple)):
+        return "[" + ",".join(_norm(x) for x in v) + "]"
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, bool):
+        return str(v)
+    return str(v)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted(tuple(_norm(x) for x in r) for r in df.collect())
+
+
+def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, sorted(tuple(_norm(x) for x in r) for r in cur.fetchall())
+
+
+def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
+    """None when equal, else a short description of the difference."""
+    cols, want = rows_of_duck(con, sql)
+    if list(spark_df.columns) != cols:
+        return f"columns differ: spark {spark_df.columns} vs sql {cols}"
+    got = rows_of_spark(spark_df)
+    if got == want:
+        return None
+    from collections import Counter
+
+    g, w = Counter(got), Counter(want)
+    extra = list((g - w).elements())[:limit]
+    missing = list((w - g).elements())[:limit]
+    return f"rows spark={len(got)} sql={len(want)}; only in spark: {extra}; only in sql: {missing}"
