@@ -60,7 +60,7 @@ class ReportWriter:
         if optional and df.isEmpty():
             return None
         path = self.table_path(name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.parquet(path)
         self.entries.append((name, stored.count(), len(stored.columns)))
         return stored

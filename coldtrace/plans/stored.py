@@ -12,7 +12,7 @@ from coldtrace.operators import sla as sl
 from coldtrace.plans.context import Context
 from coldtrace.plans.dashboard import header_of, sla_rows_of
 from coldtrace.session import work_dir
-from coldtrace.sinks.storage import COMMIT_MARKER, VersionedTable, touch
+from coldtrace.sinks.storage import VersionedTable
 
 HEADER_SCHEMA = (
     "generated_at string, data_min string, sla_data_min string, sla_prazo_dias int, dsn string, "
@@ -21,7 +21,7 @@ HEADER_SCHEMA = (
 
 
 class SnapshotStore:
-    """Snapshots as versions: ``v=N/stage``, ``v=N/sla``, ``v=N/header``.
+    """Snapshots as versions: ``stage``, ``sla`` and ``header`` folders per version.
 
     The header is written last and the commit marker after it, so readers
     that take the newest committed version never see a partial snapshot;
@@ -33,15 +33,15 @@ class SnapshotStore:
         self.versions = VersionedTable(spark, root)
 
     def write(self, ctx: Context, stage: DataFrame, sla: DataFrame, header_args: dict) -> int:
-        version = (self.versions.latest() or 0) + 1
-        path = self.versions.path(version)
-        stage.write.mode("overwrite").json(f"{path}/stage")
-        sla.write.mode("overwrite").json(f"{path}/sla")
+        version = self.versions.next_version()
+        path = self.versions.begin(version)
+        stage.write.json(f"{path}/stage")
+        sla.write.json(f"{path}/sla")
         stage_back = self.spark.read.schema(stage.schema).json(f"{path}/stage")
         sla_back = self.spark.read.schema(sla.schema).json(f"{path}/sla")
         header = header_of(ctx, stage_back, sla_back, **header_args)
-        header.write.mode("overwrite").json(f"{path}/header")
-        touch(self.spark, f"{path}/{COMMIT_MARKER}")
+        header.write.json(f"{path}/header")
+        self.versions.finish(path)
         return version
 
     def read(self, part: str = "header", version: int | None = None) -> DataFrame:

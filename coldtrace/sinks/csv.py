@@ -62,7 +62,7 @@ def write_csv(df: DataFrame, path: str) -> str:
             yield pa.RecordBatch.from_arrays([b.column(0)], schema=schema)
 
     lines = csv_lines(df).mapInArrow(with_header, "value string")
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return header
 
 

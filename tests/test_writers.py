@@ -99,11 +99,12 @@ def test_snapshot_refresh_commits_whole_versions(spark, small, scratch):
     assert head.stage_records == store.read("stage").count()
     assert head.sla_records == store.read("sla").count()
     # A later run that never commits leaves the previous snapshot as the current one.
-    partial = store.versions.path(2)
+    partial = store.versions.begin(2)
     spark.range(3).write.json(f"{partial}/stage")
     assert store.versions.latest() == 1
     assert not os.path.exists(f"{partial}/{COMMIT_MARKER}")
     second = stored.dashboard_snapshot_refresh(spark, small, root=scratch, dsn="teste")
     assert store.versions.latest() == 2 and second.first().stage_records == head.stage_records
+    assert os.path.exists(f"{partial}/stage") and store.versions.path(2) != partial
     assert store.read("header", version=1).first().dsn == "teste"
     assert "" not in [f for r in store.read("stage").limit(50).collect() for f in [r.status]]
