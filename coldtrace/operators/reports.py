@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions.dates import br_date, date_literal, epoch_micros, ntz_literal
 from coldtrace.functions.text import joined_sorted, non_blank, null_to_empty, utrim
 from coldtrace.operators.reconcile import STATUS_PENDING
+from coldtrace.session import materialize
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 5, 27, 0, 0)
 
@@ -59,9 +60,14 @@ def detail_projection(classified: DataFrame) -> DataFrame:
 
 
 def pending_detail(classified: DataFrame, equipment: str) -> DataFrame:
-    """Pending rows of one equipment type with their order's pending count."""
+    """Pending rows of one equipment type with their order's pending count.
+
+    The rows are materialized once before the count is joined back, so
+    the reconciliation upstream runs a single time.
+    """
     rows = classified.filter((F.col("status") == STATUS_PENDING) & (F.col("equipamento_cls") == F.lit(equipment)))
-    return with_order_count(detail_projection(rows), "pedido").select(*DETAIL_COLUMNS)
+    rows = materialize(detail_projection(rows))
+    return with_order_count(rows, "pedido").select(*DETAIL_COLUMNS)
 
 
 def with_prefix(detail: DataFrame) -> DataFrame:

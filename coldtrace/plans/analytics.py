@@ -60,26 +60,31 @@ def scalar(df: DataFrame):
 
 
 def report_totals(spark: SparkSession, base: str, deadline_days: int = DEFAULT_DEADLINE_DAYS) -> DataFrame:
-    """One row of run totals; every count is a subquery of one plan."""
+    """One row of run totals.
+
+    The stage counts come from one aggregation over the classified rows;
+    rejected rows, deadline rows and registry-only rows are scalar
+    subqueries with plans of their own.
+    """
     ctx = Context(spark, base)
-    cl = ctx.classified
     st = F.col("status")
-    main = cl.agg(
+    pending = st == rc.STATUS_PENDING
+    main = ctx.classified.agg(
         F.count(F.lit(1)).alias("linhas_stage"),
         F.count_if(F.col("entregue")).alias("linhas_entregues"),
         F.count_if(~F.col("entregue")).alias("linhas_transito"),
-        F.count_if(st == rc.STATUS_PENDING).alias("linhas_pendentes"),
+        F.count_if(pending).alias("linhas_pendentes"),
         F.count_if(st == rc.STATUS_REGISTERED).alias("linhas_inseridas"),
+        F.countDistinct(F.when(pending, F.col("pedido"))).alias("pedidos_pendentes"),
+        F.countDistinct(F.when(pending, F.col("logger"))).alias("loggers_pendentes"),
     )
-    pending = cl.filter(st == rc.STATUS_PENDING)
     invalid = rc.validate_stage(ctx.t.stage_rows).filter(~F.col("valid"))
     return main.select(
         scalar(invalid).alias("linhas_invalidas"),
         "linhas_stage", "linhas_entregues", "linhas_transito", "linhas_pendentes", "linhas_inseridas",
         scalar(sla_rows_of(ctx, deadline_days)).alias("linhas_sla"),
         scalar(registry_only_from(ctx)).alias("so_registro"),
-        pending.agg(F.countDistinct("pedido")).scalar().alias("pedidos_pendentes"),
-        pending.agg(F.countDistinct("logger")).scalar().alias("loggers_pendentes"),
+        "pedidos_pendentes", "loggers_pendentes",
     )
 
 

@@ -51,3 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/coldtrace/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one result feeds several branches of a plan (a per-key count
+    joined back onto its rows): without it each branch would recompute the
+    whole upstream plan, because Spark cannot reuse an exchange between
+    branches that read different columns.  The checkpoint also cuts the
+    lineage, so a lost executor costs a re-read, not a re-run.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
