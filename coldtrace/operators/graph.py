@@ -6,8 +6,8 @@ orders and each order the least label of its loggers.  Labels only
 decrease, so the loop ends when a round changes nothing, after about as
 many rounds as the longest chain of shared loggers.  Each round is two
 grouped minimums and two joins, all keyed and partially aggregated, and
-the labels are checkpointed to the shared checkpoint folder every round
-so the plan does not grow with the number of rounds.
+the labels are written to the shared checkpoint folder every round so
+the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.session import checkpoint_root
+from coldtrace.session import materialize
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "order_components")
 
 
 def order_components(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.dates import year_month
 from coldtrace.functions.text import is_blank, non_blank, space_trim, utrim
-from coldtrace.operators.rules import RuleTables
+from coldtrace.operators.rules import RuleTables, normalized_modal
 from coldtrace.sources.tables import STAGE_FIELDS
 
 STATUS_TRANSIT = "em_transito"
@@ -95,7 +95,7 @@ def stage_key(prefix: str = "") -> tuple:
 def reconcile_status(stage_valid: DataFrame, keys: DataFrame) -> DataFrame:
     """Label valid stage rows and add ``chave``; row count is unchanged."""
     k = keys.select(F.col("pedido").alias("_k_pedido"), F.col("logger").alias("_k_logger"), F.lit(True).alias("_hit"))
-    s = stage_valid.withColumn("_t_pedido", utrim("pedido")).withColumn("_t_logger", utrim("logger"))
+    s = stage_valid.select(*stage_valid.columns, utrim("pedido").alias("_t_pedido"), utrim("logger").alias("_t_logger"))
     j = s.join(
         k, (F.col("_t_pedido") == F.col("_k_pedido")) & (F.col("_t_logger") == F.col("_k_logger")), "left"
     )
@@ -113,17 +113,17 @@ def reconcile_status(stage_valid: DataFrame, keys: DataFrame) -> DataFrame:
 
 def classify_stage(reconciled: DataFrame, rules: RuleTables) -> DataFrame:
     """Add the classified columns to reconciled stage rows."""
-    df = rules.equipment_by_prefix(reconciled, F.upper(utrim("logger")), "_equip_rule")
-    df = rules.thermal_by_range(df, F.col("faixa_termica"), "_tipo_rule")
-    df = rules.modal_normalized(df, F.col("modal"), "modal_norm")
-    cols = [c for c in reconciled.columns]
+    cols = list(reconciled.columns)
+    df = rules.classify(reconciled, F.upper(utrim("logger")), F.col("faixa_termica"), F.col("modal"))
     return df.select(
         *cols,
-        F.when(non_blank("equipamento"), F.col("equipamento")).otherwise(F.col("_equip_rule")).alias("equipamento_cls"),
+        F.when(non_blank("equipamento"), F.col("equipamento"))
+        .otherwise(F.coalesce(F.col("_equip_rule"), F.lit("Outros")))
+        .alias("equipamento_cls"),
         F.when(non_blank("tipo_termico"), F.col("tipo_termico"))
         .otherwise(F.coalesce(F.col("_tipo_rule"), F.lit("")))
         .alias("tipo_termico_cls"),
-        "modal_norm",
+        normalized_modal(F.col("modal"), F.col("_modal_hit"), F.col("_modal_rule")).alias("modal_norm"),
         F.when(non_blank("mes_entrega"), F.col("mes_entrega"))
         .otherwise(F.coalesce(year_month("entrega"), F.lit("")))
         .alias("mes_entrega_cls"),

@@ -57,36 +57,53 @@ class RuleTables:
             self._lengths = sorted({r["n"] for r in rows if r["n"] is not None}, reverse=True)
         return self._lengths
 
-    def equipment_by_prefix(self, df: DataFrame, key: Column, out: str, default: str = "Outros") -> DataFrame:
-        """Add ``out`` = equipment of the longest rule prefix of ``key``."""
-        df = df.withColumn("_prefix_key", key)
-        picks = []
+    def _prefix_joins(self, df: DataFrame, key: Column) -> tuple[DataFrame, Column, list[str]]:
+        """Left-join the rules of each prefix length; returns (frame, pick, helper columns)."""
+        picks, helpers = [], []
         for n in self.prefix_lengths:
             rules_n = self.prefix.filter(F.length("_rule_prefix") == n).select(
                 F.col("_rule_prefix").alias(f"_p{n}"), F.col("_rule_equip").alias(f"_e{n}")
             )
-            df = df.join(rules_n, F.substring(F.col("_prefix_key"), 1, n) == F.col(f"_p{n}"), "left")
+            df = df.join(rules_n, F.substring(key, 1, n) == F.col(f"_p{n}"), "left")
             picks.append(F.col(f"_e{n}"))
-        df = df.withColumn(out, F.coalesce(*picks, F.lit(default)))
-        drop = ["_prefix_key"] + [f"_p{n}" for n in self.prefix_lengths] + [f"_e{n}" for n in self.prefix_lengths]
-        return df.drop(*drop)
+            helpers += [f"_p{n}", f"_e{n}"]
+        return df, F.coalesce(*picks, F.lit(None).cast("string")), helpers
+
+    def classify(self, df: DataFrame, logger_key: Column, faixa: Column, modal: Column) -> DataFrame:
+        """Join all three rule tables at once; adds ``_equip_rule``, ``_tipo_rule``, ``_modal_hit``, ``_modal_rule``."""
+        cols = list(df.columns)
+        df, pick, _ = self._prefix_joins(df, logger_key)
+        df = df.join(self.thermal, utrim(faixa) == F.col("_rule_faixa"), "left")
+        df = df.join(self.modal, F.lower(utrim(modal)) == F.col("_rule_alias"), "left")
+        return df.select(
+            *cols,
+            pick.alias("_equip_rule"),
+            F.col("_rule_tipo").alias("_tipo_rule"),
+            F.col("_rule_alias").isNotNull().alias("_modal_hit"),
+            F.col("_rule_modal").alias("_modal_rule"),
+        )
+
+    def equipment_by_prefix(self, df: DataFrame, key: Column, out: str, default: str = "Outros") -> DataFrame:
+        """Add ``out`` = equipment of the longest rule prefix of ``key``."""
+        cols = list(df.columns)
+        joined, pick, _ = self._prefix_joins(df, key)
+        return joined.select(*cols, F.coalesce(pick, F.lit(default)).alias(out))
 
     def thermal_by_range(self, df: DataFrame, faixa: Column, out: str) -> DataFrame:
         """Add ``out`` = rule class of the trimmed range text, NULL if none."""
-        df = df.withColumn("_faixa_key", utrim(faixa))
-        df = df.join(self.thermal, F.col("_faixa_key") == F.col("_rule_faixa"), "left")
-        return df.withColumn(out, F.col("_rule_tipo")).drop("_faixa_key", "_rule_faixa", "_rule_tipo")
+        cols = list(df.columns)
+        joined = df.join(self.thermal, utrim(faixa) == F.col("_rule_faixa"), "left")
+        return joined.select(*cols, F.col("_rule_tipo").alias(out))
 
     def modal_normalized(self, df: DataFrame, modal: Column, out: str, known: str | None = None) -> DataFrame:
         """Add ``out`` = canonical mode: '' for NULL, alias lookup, else trimmed text."""
-        df = df.withColumn("_modal_raw", modal).withColumn("_modal_key", F.lower(utrim(F.col("_modal_raw"))))
-        df = df.join(self.modal, F.col("_modal_key") == F.col("_rule_alias"), "left")
-        df = df.withColumn(
-            out,
-            F.when(F.col("_modal_raw").isNull(), F.lit(""))
-            .when(F.col("_rule_alias").isNotNull(), F.col("_rule_modal"))
-            .otherwise(utrim(F.col("_modal_raw"))),
-        )
+        cols = list(df.columns)
+        joined = df.join(self.modal, F.lower(utrim(modal)) == F.col("_rule_alias"), "left")
+        extra = [normalized_modal(modal, F.col("_rule_alias").isNotNull(), F.col("_rule_modal")).alias(out)]
         if known:
-            df = df.withColumn(known, F.col("_rule_alias").isNotNull())
-        return df.drop("_modal_raw", "_modal_key", "_rule_alias", "_rule_modal")
+            extra.append(F.col("_rule_alias").isNotNull().alias(known))
+        return joined.select(*cols, *extra)
+
+
+def normalized_modal(modal: Column, hit: Column, canonical: Column) -> Column:
+    return F.when(modal.isNull(), F.lit("")).when(hit, canonical).otherwise(utrim(modal))

@@ -53,14 +53,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/coldtrace/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def materialize(df, name: str = "materialized"):
+    """Compute ``df`` once into a table in the shared checkpoint folder and read it back.
 
     Used where one result feeds several branches of a plan (a per-key count
     joined back onto its rows): without it each branch would recompute the
     whole upstream plan, because Spark cannot reuse an exchange between
-    branches that read different columns.  The checkpoint also cuts the
-    lineage, so a lost executor costs a re-read, not a re-run.
+    branches that read different columns.  The written table also cuts the
+    lineage, so a lost executor costs a re-read, not a re-run.  (An eager
+    ``checkpoint()`` would compute the plan twice: once to count, once to
+    save.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
