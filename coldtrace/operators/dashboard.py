@@ -29,27 +29,31 @@ ALL = "Todos"
 
 
 def stage_records(classified: DataFrame, data_min: _dt.date | str | None = None) -> DataFrame:
-    """Twelve display texts per classified stage row; delivered rows first."""
+    """Twelve display texts per classified stage row; delivered rows first.
+
+    The records are projected once; the delivered and in-transit halves
+    are filters of that same projection, so both sides of the union share
+    one plan below the filter and Spark reuses its exchanges.
+    """
     rows = classified
     if data_min is not None:
         rows = rows.filter(F.col("coleta").cast("date") >= date_literal(data_min))
-
-    def project(df: DataFrame, delivered: bool) -> DataFrame:
-        return df.select(
-            "pedido", "logger",
-            null_to_empty("uf").alias("uf"),
-            null_to_empty("embalagem").alias("embalagem"),
-            null_to_empty("faixa_termica").alias("faixa"),
-            F.col("equipamento_cls").alias("equipamento"),
-            F.col("modal_norm").alias("modal"),
-            F.col("tipo_termico_cls").alias("tipo_termico"),
-            "status",
-            F.coalesce(iso_date("coleta"), F.lit("")).alias("data_coleta"),
-            (F.coalesce(iso_date("entrega"), F.lit("")) if delivered else F.lit("")).alias("data_entrega"),
-            (F.col("mes_entrega_cls") if delivered else F.lit("")).alias("mes_entrega"),
-        )
-
-    return project(rows.filter(F.col("entregue")), True).unionByName(project(rows.filter(~F.col("entregue")), False))
+    delivered = F.col("entregue")
+    rec = rows.select(
+        "pedido", "logger",
+        null_to_empty("uf").alias("uf"),
+        null_to_empty("embalagem").alias("embalagem"),
+        null_to_empty("faixa_termica").alias("faixa"),
+        F.col("equipamento_cls").alias("equipamento"),
+        F.col("modal_norm").alias("modal"),
+        F.col("tipo_termico_cls").alias("tipo_termico"),
+        "status",
+        F.coalesce(iso_date("coleta"), F.lit("")).alias("data_coleta"),
+        F.when(delivered, F.coalesce(iso_date("entrega"), F.lit(""))).otherwise(F.lit("")).alias("data_entrega"),
+        F.when(delivered, F.col("mes_entrega_cls")).otherwise(F.lit("")).alias("mes_entrega"),
+        delivered.alias("_delivered"),
+    )
+    return rec.filter(F.col("_delivered")).unionByName(rec.filter(~F.col("_delivered"))).drop("_delivered")
 
 
 def sla_records(sla: DataFrame) -> DataFrame:

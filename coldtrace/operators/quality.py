@@ -213,10 +213,5 @@ def registration_throughput(items: DataFrame) -> DataFrame:
     ).orderBy("dia")
 
 
-def feed_latest_load(stage: DataFrame) -> Column:
-    """The latest load instant of the feed, as a scalar subquery."""
-    return stage.agg(F.max("loaded_at")).scalar()
-
-
 def asof_literal(asof: _dt.datetime) -> Column:
     return F.lit(asof.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

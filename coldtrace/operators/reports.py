@@ -59,13 +59,17 @@ def detail_projection(classified: DataFrame) -> DataFrame:
     )
 
 
-def pending_detail(classified: DataFrame, equipment: str) -> DataFrame:
+def pending_detail(classified: DataFrame, equipment: str, without_orders: DataFrame | None = None) -> DataFrame:
     """Pending rows of one equipment type with their order's pending count.
 
-    The rows are materialized once before the count is joined back, so
-    the reconciliation upstream runs a single time.
+    ``without_orders`` (column ``pedido``, trimmed codes) removes whole
+    orders before counting.  The rows are materialized once before the
+    count is joined back, so the reconciliation upstream runs a single time.
     """
     rows = classified.filter((F.col("status") == STATUS_PENDING) & (F.col("equipamento_cls") == F.lit(equipment)))
+    if without_orders is not None:
+        drop = without_orders.select(F.col("pedido").alias("_drop_pedido"))
+        rows = rows.join(drop, utrim("pedido") == F.col("_drop_pedido"), "left_anti")
     rows = materialize(detail_projection(rows))
     return with_order_count(rows, "pedido").select(*DETAIL_COLUMNS)
 
@@ -247,15 +251,14 @@ def zero_registered_orders(syos_detail: DataFrame, registered: DataFrame) -> Dat
     return pending.join(registered, "pedido", "left_anti")
 
 
-def zero_registered_detail(syos_detail: DataFrame, registered: DataFrame) -> DataFrame:
-    """Pending rows of orders with nothing usable registered, plus key and flag."""
-    rows = syos_detail.drop("qtd_pendentes_no_pedido").withColumn("_t_pedido", utrim("pedido"))
-    reg = registered.select(F.col("pedido").alias("_t_pedido"))
-    kept = rows.join(reg, "_t_pedido", "left_anti")
-    out = with_order_count(kept, "pedido").withColumn(
-        "chave", F.concat(F.col("_t_pedido"), F.lit("-"), utrim("logger"))
-    ).withColumn("pedido_zerado", F.lit("Sim"))
-    return out.select(*DETAIL_COLUMNS, "chave", "pedido_zerado")
+def zero_registered_detail(classified: DataFrame, registered: DataFrame) -> DataFrame:
+    """Pending Syos rows of orders with nothing usable registered, plus key and flag."""
+    rows = pending_detail(classified, "Syos", without_orders=registered)
+    return rows.select(
+        *DETAIL_COLUMNS,
+        F.concat(utrim("pedido"), F.lit("-"), utrim("logger")).alias("chave"),
+        F.lit("Sim").alias("pedido_zerado"),
+    )
 
 
 def group_counts(detail: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from coldtrace.operators.sla import DEFAULT_DEADLINE_DAYS
 from coldtrace.plans.context import Context
 from coldtrace.plans.dashboard import sla_rows_of
 from coldtrace.plans.pending import registry_only_from
+from coldtrace.session import materialize
 
 
 def approx_distinct_pending_orders(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -35,11 +36,12 @@ def approx_pending_heavy_orders(spark: SparkSession, base: str, min_share: float
 
     Per-order counts come from one grouped count whose partial aggregation
     bounds the shuffle to (orders x tasks) rows even when one order holds a
-    large share; the total is a scalar subquery of the same plan.  The
-    counts are exact, which is inside every error bound an estimate allows.
+    large share; the counts (one row per order) are written once and the
+    total is read from them.  The counts are exact, which is inside every
+    error bound an estimate allows.
     """
     pending = Context(spark, base).classified.filter(F.col("status") == rc.STATUS_PENDING)
-    counts = pending.groupBy(utrim("pedido").alias("pedido")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(pending.groupBy(utrim("pedido").alias("pedido")).agg(F.count(F.lit(1)).alias("_n")), "order_counts")
     total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(
         "pedido", F.col("_n").cast("double").alias("loggers_est"),

@@ -53,7 +53,7 @@ def zero_registered_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def zero_registered_detail(spark: SparkSession, base: str) -> DataFrame:
     ctx = Context(spark, base)
-    return rp.zero_registered_detail(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders)
+    return rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
 
 
 def zero_registered_by_uf(spark: SparkSession, base: str) -> DataFrame:

@@ -64,11 +64,15 @@ def in_transit_overdue(
     """Keys whose latest row is still in transit long after pickup.
 
     Without an explicit ``asof`` the reference instant is the latest load
-    time seen in the feed, so the answer depends only on the data.
+    time seen in the feed (one value, read first), so the answer depends
+    only on the data.
     """
     ctx = Context(spark, base)
-    ref = q.asof_literal(asof) if asof is not None else q.feed_latest_load(ctx.t.stage_rows)
-    return q.in_transit_overdue(ctx.current, ref, limite_dias)
+    if asof is None:
+        asof = ctx.t.stage_rows.agg(F.max("loaded_at")).first()[0]
+    if asof is None:
+        return q.in_transit_overdue(ctx.current.limit(0), F.lit(None).cast("timestamp_ntz"), limite_dias)
+    return q.in_transit_overdue(ctx.current, q.asof_literal(asof), limite_dias)
 
 
 def order_status_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -124,7 +124,7 @@ def pending_report_tables(
 
 def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, DataFrame]:
     w = ReportWriter(ctx.spark, out_dir, "zero")
-    detail = rp.zero_registered_detail(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders)
+    detail = rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
     w.write("Resumo por pedido", rp.order_summary(stored, sort_by="coleta_max"))
     for name, dim in BREAKDOWN_TABLES:
@@ -189,7 +189,7 @@ def report_csv_export(spark: SparkSession, base: str, out_dir: str | None = None
     """Write the zero-registered detail as CSV; returns the written lines."""
     out_dir = out_dir or work_dir(spark, "report_csv_export")
     ctx = Context(spark, base)
-    detail = rp.detail_order(rp.zero_registered_detail(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders))
+    detail = rp.detail_order(rp.zero_registered_detail(ctx.classified, ctx.registered_orders))
     path = f"{out_dir}/csv/syos_pendentes_pedidos_zerados_orders"
     header = csvsink.write_csv(display_text(detail), path)
     return csvsink.read_lines(spark, path, header)

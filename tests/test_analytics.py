@@ -133,8 +133,8 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small, job):
 
 def test_zero_registered_detail_reads_the_feed_once(spark, small):
     text = plan_text(pending.zero_registered_detail(spark, small))
-    assert "LeftAnti" in text
-    assert "stage_rows" not in text
+    for table in ("stage_rows", "reg_order_items", "reg_devices", "reg_orders"):
+        assert f"/{table}.parquet" not in text
 
 
 def test_scan_reads_only_needed_columns(spark, small):

@@ -108,7 +108,7 @@ def test_zero_registered_is_decided_per_trimmed_order(spark, classified):
     devices = spark.createDataFrame([(1, None), (2, "  "), (3, "AR06")], "id long, serial_number string")
     items = spark.createDataFrame([(2, 1), (2, 2), (3, 3)], "fk_order long, fk_device long")
     registered = rc.registered_orders(orders, items, devices)
-    detail = rp.zero_registered_detail(rp.pending_detail(classified, "Syos"), registered).collect()
+    detail = rp.zero_registered_detail(classified, registered).collect()
     assert sorted({r.pedido for r in detail}) == ["100", "200"]
     assert len(detail) == 5
     assert {r.pedido_zerado for r in detail} == {"Sim"}

@@ -51,7 +51,7 @@ def test_report_csv_export_lines_read_back_as_the_table(spark, sf001, scratch):
     from coldtrace.operators import reports as rp
 
     table = report_files.display_text(
-        rp.zero_registered_detail(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders)
+        rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
     )
     got = lines.collect()
     assert got[0].linha.startswith("\ufeffpedido;logger;")
