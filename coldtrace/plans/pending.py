@@ -14,16 +14,48 @@ from pyspark.sql import functions as F
 from coldtrace.operators import reconcile as rc
 from coldtrace.operators import reports as rp
 from coldtrace.plans.context import Context
+from coldtrace.session import work_dir
+from coldtrace.sources.registry import JdbcSource, registry_tables
+from coldtrace.sources.tables import STAGE_COLUMNS, STAGE_FIELDS, schema_of
 
 
-def stage_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
-    """Every feed row with ``valid`` and the first ``reason`` it is rejected."""
-    return rc.validate_stage(Context(spark, base).t.stage_rows)
+def stage_ingest_validate(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the feed and store it; returns every row with ``valid`` and ``reason``.
 
+    The judged rows are written once, partitioned by ``valid``: the
+    ``valid=true`` folder is the stage table the other jobs read and
+    ``valid=false`` is the quarantine, each row landing in exactly one.
+    """
+    out_dir = out_dir or work_dir(spark, "stage_ingest")
+    judged = rc.validate_stage(Context(spark, base).t.stage_rows)
+    judged.write.partitionBy("valid").parquet(f"{out_dir}/feed")
+    stored = spark.read.schema(judged.schema).parquet(f"{out_dir}/feed")
+    return stored.select(*judged.columns)
 
-def registry_extract(spark: SparkSession, base: str) -> DataFrame:
-    """One flat row per registration whose order and device exist."""
-    return Context(spark, base).registry
+
+def stored_stage_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid stage table written by ``stage_ingest_validate``."""
+    return spark.read.schema(schema_of("stage_rows")).parquet(f"{out_dir}/feed/valid=true").select(*STAGE_FIELDS)
+
+
+def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected rows with their reason, written by ``stage_ingest_validate``."""
+    return spark.read.schema(STAGE_COLUMNS + ", reason string").parquet(f"{out_dir}/feed/valid=false")
+
+
+def registry_extract(
+    spark: SparkSession, base: str, out_dir: str | None = None, jdbc: JdbcSource | None = None
+) -> DataFrame:
+    """One flat row per registration whose order and device exist, written as a table.
+
+    The registry is read from ``base`` or, when ``jdbc`` is given, from the
+    database in parallel id ranges.
+    """
+    out_dir = out_dir or work_dir(spark, "registry_flat")
+    reg = registry_tables(spark, base, jdbc)
+    flat = rc.registry_extract(reg["reg_orders"], reg["reg_order_items"], reg["reg_devices"])
+    flat.write.parquet(f"{out_dir}/flat")
+    return spark.read.schema(flat.schema).parquet(f"{out_dir}/flat")
 
 
 def registered_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -237,10 +237,13 @@ ORDER_STATUS_ROLLUP_SQL = _with(_VALID, _FLAT, _KEYS, _CURRENT, _recon("current_
        THEN 100.0 * count(*) FILTER (WHERE status = 'inserido') / count(*) FILTER (WHERE status IN ('pendente', 'inserido')) END AS pct_inseridos
 FROM crecon GROUP BY pedido"""
 
-IN_TRANSIT_OVERDUE_SQL = _with(_VALID, _CURRENT, "ref_instant AS (SELECT max(loaded_at) AS t FROM stage_rows)") + """SELECT c.pedido, c.logger, c.uf, c.coleta,
-  CAST(floor((epoch_us(a.t) - epoch_us(c.coleta)) / 86400000000.0) AS BIGINT) AS dias_em_transito
-FROM current_rows c, ref_instant a
-WHERE NOT c.entregue AND c.coleta IS NOT NULL AND c.coleta <= a.t AND epoch_us(a.t) - epoch_us(c.coleta) > 10 * 86400000000"""
+IN_TRANSIT_OVERDUE_SQL = _with(
+    _VALID, _CURRENT,
+    "timed AS (SELECT *, (SELECT max(loaded_at) FROM stage_rows) AS ref_t FROM current_rows)",
+) + """SELECT pedido, logger, uf, coleta,
+  CAST(floor((epoch_us(ref_t) - epoch_us(coleta)) / 86400000000.0) AS BIGINT) AS dias_em_transito
+FROM timed
+WHERE NOT entregue AND coleta IS NOT NULL AND coleta <= ref_t AND epoch_us(ref_t) - epoch_us(coleta) > 10 * 86400000000"""
 
 _STAGE_TYPES = {
     "entregue": False, "coleta": False, "entrega": False, "loaded_at": False,

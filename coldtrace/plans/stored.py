@@ -78,16 +78,52 @@ def dashboard_snapshot_refresh(
 
 
 MONTH_COLUMN = "mes_entrega_cls"
+MANIFEST_SCHEMA = "mes string, run string"
 
 
-def write_by_month(df: DataFrame, path: str) -> None:
-    """Store rows partitioned by delivery month, replacing only the months present."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(path)
+class MonthStore:
+    """Rows stored by delivery month; a run replaces only the months it holds.
 
+    Each run writes its rows, partitioned by month, into a fresh folder
+    ``runs/<run>``; a versioned manifest then maps every month to the run
+    folder holding its current rows.  Committing the manifest is the
+    switch: readers see either the old or the new months, never a mix, and
+    nothing already stored is deleted.  The '' month is stored in Spark's
+    default partition and read back as ''.
+    """
 
-def read_by_month(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows back from the store; the '' month comes back from its default partition."""
-    return spark.read.schema(schema).parquet(path).withColumn(MONTH_COLUMN, F.coalesce(F.col(MONTH_COLUMN), F.lit("")))
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.manifest = VersionedTable(spark, f"{self.path}/manifest")
+
+    def write(self, df: DataFrame) -> None:
+        import uuid
+
+        run = uuid.uuid4().hex
+        folder = f"{self.path}/runs/{run}"
+        df.write.partitionBy(MONTH_COLUMN).parquet(folder)
+        months = self.spark.read.parquet(folder).select(
+            F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("")).alias("mes")
+        ).distinct()
+        prev = self.manifest.read(schema=MANIFEST_SCHEMA)
+        current = prev.join(months, "mes", "left_anti").unionByName(months.withColumn("run", F.lit(run)))
+        self.manifest.commit(current, self.manifest.next_version())
+
+    def read(self, schema) -> DataFrame:
+        entries = self.manifest.read(schema=MANIFEST_SCHEMA).collect()
+        empty = self.spark.createDataFrame([], schema)
+        by_run: dict[str, list[str]] = {}
+        for e in entries:
+            by_run.setdefault(e["run"], []).append(e["mes"])
+        out = empty
+        for run, months in by_run.items():
+            folder = f"{self.path}/runs/{run}"
+            part = self.spark.read.schema(schema).parquet(folder).withColumn(
+                MONTH_COLUMN, F.coalesce(F.col(MONTH_COLUMN), F.lit(""))
+            )
+            out = out.unionByName(part.filter(F.col(MONTH_COLUMN).isin(months)))
+        return out
 
 
 def month_counts(stored: DataFrame) -> DataFrame:
@@ -100,5 +136,6 @@ def stage_partitioned_write(spark: SparkSession, base: str, path: str | None = N
     """Write classified stage rows by delivery month; returns rows per stored month."""
     path = path or work_dir(spark, "stage_by_month")
     rows = Context(spark, base).classified
-    write_by_month(rows, path)
-    return month_counts(read_by_month(spark, path, rows.schema))
+    store = MonthStore(spark, path)
+    store.write(rows)
+    return month_counts(store.read(rows.schema))

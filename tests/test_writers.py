@@ -82,15 +82,19 @@ def test_zero_report_writes_six_tables_and_one_csv(spark, sf001, scratch):
 
 def test_partitioned_store_replaces_only_rewritten_months(spark, sf001, scratch):
     rows = Context(spark, sf001).classified
-    path = f"{scratch}/by_month"
-    stored.write_by_month(rows, path)
-    before = {r.mes_entrega: r.linhas for r in stored.month_counts(stored.read_by_month(spark, path, rows.schema)).collect()}
+    store = stored.MonthStore(spark, f"{scratch}/by_month")
+    store.write(rows)
+    before = {r.mes_entrega: r.linhas for r in stored.month_counts(store.read(rows.schema)).collect()}
     assert sum(before.values()) == rows.count() and "" in before
+    back = sorted(tuple(str(x) for x in r) for r in store.read(rows.schema).select(*rows.columns).collect())
+    assert back == sorted(tuple(str(x) for x in r) for r in rows.collect())
     one_month = rows.filter(F.col("mes_entrega_cls") == "2026-03").limit(5)
-    stored.write_by_month(one_month, path)
-    after = {r.mes_entrega: r.linhas for r in stored.month_counts(stored.read_by_month(spark, path, rows.schema)).collect()}
+    store.write(one_month)
+    after = {r.mes_entrega: r.linhas for r in stored.month_counts(store.read(rows.schema)).collect()}
     assert after["2026-03"] == 5
     assert {k: v for k, v in after.items() if k != "2026-03"} == {k: v for k, v in before.items() if k != "2026-03"}
+    # The replaced rows are still on disk in the first run's folder.
+    assert len(os.listdir(f"{scratch}/by_month/runs")) == 2
 
 
 def test_snapshot_refresh_commits_whole_versions(spark, small, scratch):
@@ -108,3 +112,22 @@ def test_snapshot_refresh_commits_whole_versions(spark, small, scratch):
     assert os.path.exists(f"{partial}/stage") and store.versions.path(2) != partial
     assert store.read("header", version=1).first().dsn == "teste"
     assert "" not in [f for r in store.read("stage").limit(50).collect() for f in [r.status]]
+
+
+def test_ingest_writes_stage_table_and_quarantine(spark, small, scratch):
+    from coldtrace.plans import pending
+
+    judged = pending.stage_ingest_validate(spark, small, out_dir=scratch)
+    total = spark.read.parquet(f"{small}/stage_rows.parquet").count()
+    stage = pending.stored_stage_table(spark, scratch)
+    bad = pending.stored_quarantine(spark, scratch)
+    assert judged.count() == total == stage.count() + bad.count()
+    assert bad.filter("reason IS NULL").count() == 0
+    assert judged.filter("valid").count() == stage.count()
+
+
+def test_registry_extract_writes_the_flat_table(spark, small, scratch):
+    from coldtrace.plans import pending
+
+    flat = pending.registry_extract(spark, small, out_dir=scratch)
+    assert flat.count() == spark.read.parquet(f"{scratch}/flat").count() > 0
