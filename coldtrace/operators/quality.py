@@ -215,3 +215,43 @@ def registration_throughput(items: DataFrame) -> DataFrame:
 
 def asof_literal(asof: _dt.datetime) -> Column:
     return F.lit(asof.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+# Upper bounds (days since delivery, inclusive) of the aging buckets; the
+# last bucket is open-ended.
+AGING_BOUNDS = (3, 7, 15, 30)
+
+
+def aging_label(days: Column) -> Column:
+    """Bucket label for whole days since delivery: '0-3', '4-7', '8-15', '16-30', '31+'."""
+    expr = None
+    lower = 0
+    for upper in AGING_BOUNDS:
+        label = F.lit(f"{lower}-{upper}")
+        expr = F.when(days <= upper, label) if expr is None else expr.when(days <= upper, label)
+        lower = upper + 1
+    return expr.otherwise(F.lit(f"{lower}+"))
+
+
+def pending_aging(classified: DataFrame, asof: Column) -> DataFrame:
+    """Pending delivered loggers per equipment type and days waiting for registration.
+
+    Days are whole days from delivery to the reference instant; rows are
+    combined per equipment and bucket in one partial aggregation.
+    """
+    rows = classified.filter((F.col("status") == STATUS_PENDING) & F.col("entrega").isNotNull())
+    days = F.timestamp_diff("DAY", F.col("entrega"), asof)
+    order = F.when(days < 0, F.lit(-1))
+    for i, upper in enumerate(AGING_BOUNDS):
+        order = order.when(days <= upper, F.lit(i))
+    order = order.otherwise(F.lit(len(AGING_BOUNDS)))
+    g = rows.groupBy(
+        F.col("equipamento_cls").alias("equipamento"),
+        order.alias("_o"),
+        F.when(days < 0, F.lit("futuro")).otherwise(aging_label(days)).alias("faixa_dias"),
+    ).agg(
+        F.count(F.lit(1)).alias("loggers"),
+        F.countDistinct(utrim("pedido")).alias("pedidos"),
+        F.max(days).alias("max_dias"),
+    )
+    return g.orderBy("equipamento", "_o").drop("_o")

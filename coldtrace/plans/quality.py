@@ -131,3 +131,16 @@ def date_text_formats(spark: SparkSession, base: str) -> DataFrame:
         for suffix, fn in (("iso", iso_date), ("br", br_date), ("br_hora", br_datetime), ("mes", year_month)):
             out.append(F.coalesce(fn(c), F.lit("")).alias(f"{c}_{suffix}"))
     return rows.select(*out)
+
+
+def pending_aging(spark: SparkSession, base: str, asof: _dt.datetime | None = None) -> DataFrame:
+    """Pending delivered loggers per equipment by days waiting, at ``asof``.
+
+    Without ``asof`` the reference instant is the latest load time in the
+    feed, so the report reflects the data rather than the clock.
+    """
+    ctx = Context(spark, base)
+    if asof is None:
+        asof = ctx.t.stage_rows.agg(F.max("loaded_at")).first()[0]
+    ref = q.asof_literal(asof) if asof is not None else F.lit(None).cast("timestamp_ntz")
+    return q.pending_aging(ctx.classified, ref)

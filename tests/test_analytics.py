@@ -141,3 +141,24 @@ def test_scan_reads_only_needed_columns(spark, small):
     df = pending.registered_orders(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "model" not in text and "item_status" not in text
+
+
+def test_pending_aging_matches_a_plain_count(spark, sf001):
+    from coldtrace.plans import quality
+
+    out = {(r.equipamento, r.faixa_dias): (r.loggers, r.pedidos, r.max_dias) for r in quality.pending_aging(spark, sf001).collect()}
+    ctx = Context(spark, sf001)
+    asof = ctx.t.stage_rows.agg(F.max("loaded_at")).first()[0]
+    rows = ctx.classified.filter((F.col("status") == "pendente") & F.col("entrega").isNotNull()).select(
+        "equipamento_cls", "pedido", "entrega"
+    ).collect()
+    want = {}
+    for r in rows:
+        days = (asof - r.entrega).days
+        label = "futuro" if days < 0 else next(
+            (f"{lo}-{hi}" for lo, hi in ((0, 3), (4, 7), (8, 15), (16, 30)) if days <= hi), "31+"
+        )
+        n, orders, mx = want.get((r.equipamento_cls, label), (0, set(), None))
+        orders.add(r.pedido.strip())
+        want[(r.equipamento_cls, label)] = (n + 1, orders, days if mx is None else max(mx, days))
+    assert out == {k: (n, len(o), mx) for k, (n, o, mx) in want.items()}

@@ -135,3 +135,25 @@ def test_worklist_uses_newest_valid_page(spark, sf001):
     assert {r.fonte for r in rows} == {"html"}
     keys = [(r.data_coleta, r.pedido, r.logger) for r in rows]
     assert [k[0] for k in keys] == sorted([k[0] for k in keys], reverse=True)
+
+
+def test_worklist_falls_back_to_live_tables_without_a_valid_page(spark, small, tmp_path):
+    import datetime as dt
+
+    from coldtrace.plans.context import Context
+    from coldtrace.sources.tables import SCHEMAS, read_table
+
+    base = str(tmp_path)
+    for name in SCHEMAS:
+        if name != "saved_pages":
+            read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    broken = [(pid, dt.datetime(2026, 1, pid), f"p{pid}.html", html) for pid, html, reason in CASES if reason]
+    spark.createDataFrame(broken, "page_id long, saved_at timestamp_ntz, path string, html string").write.parquet(
+        f"{base}/saved_pages.parquet"
+    )
+    now = dt.datetime(2026, 5, 27, 13, 45, tzinfo=dt.timezone.utc)
+    rows = plans.sensor_web_worklist(spark, base, now=now).collect()
+    live = Context(spark, base).classified.filter((F.col("status") == "pendente") & (F.col("equipamento_cls") == "Sensor web"))
+    assert len(rows) == live.count() > 0
+    assert {r.fonte for r in rows} == {"banco"}
+    assert {r.gerado_em for r in rows} == {now.astimezone().strftime("%d/%m/%Y %H:%M") + " (banco)"}
