@@ -10,6 +10,7 @@ Named tables are Parquet folders named after the report's sheet names.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class ReportWriter:
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.report = report
-        self.entries: list[tuple[str, int, int]] = []
+        self.entries: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.out_dir}/tables/{name}"
@@ -61,8 +62,8 @@ class ReportWriter:
             return None
         path = self.table_path(name)
         df.write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.parquet(path)
-        self.entries.append((name, stored.count(), len(stored.columns)))
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.entries[name] = stored
         return stored
 
     def write_csv(self, name: str, df: DataFrame) -> str:
@@ -71,11 +72,16 @@ class ReportWriter:
         return path
 
     def manifest(self, order: list[str]) -> DataFrame:
-        found = {n: (rows, cols) for n, rows, cols in self.entries}
+        """Names, row and column counts of the written tables, in report order.
+
+        Counts are taken from the written tables only when a manifest is
+        asked for.
+        """
         rows = []
         for name in order:
-            if name in found:
-                rows.append((self.report, len(rows) + 1, name, found[name][0], found[name][1]))
+            if name in self.entries:
+                stored = self.entries[name]
+                rows.append((self.report, len(rows) + 1, name, stored.count(), len(stored.columns)))
         return self.spark.createDataFrame(
             rows, "relatorio string, ordem long, tabela string, linhas long, colunas long"
         )
@@ -88,8 +94,8 @@ def _cutoff_names(cutoff: _dt.datetime) -> tuple[str, str, str]:
 
 def pending_report_tables(
     ctx: Context, equipment: str, out_dir: str, cutoff: _dt.datetime = rp.DEFAULT_CUTOFF, with_prefix: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Write one pending report; returns (stored detail, manifest)."""
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Write one pending report; returns (stored detail, function giving the manifest)."""
     report = "outros" if with_prefix else "syos"
     w = ReportWriter(ctx.spark, out_dir, report)
     detail = rp.pending_detail(ctx.classified, equipment)
@@ -119,10 +125,10 @@ def pending_report_tables(
     if with_prefix:
         order.append("Resumo por prefixo")
     order += [n for n, _ in BREAKDOWN_TABLES] + ["Sem data entrega"]
-    return stored, w.manifest(order)
+    return stored, lambda: w.manifest(order)
 
 
-def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[[], DataFrame]]:
     w = ReportWriter(ctx.spark, out_dir, "zero")
     detail = rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
@@ -130,14 +136,16 @@ def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, DataFrame
     for name, dim in BREAKDOWN_TABLES:
         w.write(name, rp.single_breakdown(stored, dim))
     w.write_csv("syos_pendentes_pedidos_zerados_orders", stored)
-    return stored, w.manifest([DETAIL_TABLE, "Resumo por pedido"] + [n for n, _ in BREAKDOWN_TABLES])
+    return stored, lambda: w.manifest([DETAIL_TABLE, "Resumo por pedido"] + [n for n, _ in BREAKDOWN_TABLES])
 
 
-def worklist_tables(spark: SparkSession, base: str, out_dir: str, now: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+def worklist_tables(
+    spark: SparkSession, base: str, out_dir: str, now: _dt.datetime | None = None
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
     w = ReportWriter(spark, out_dir, "worklist")
     stored = w.write("Sensor web pendentes", sensor_web_worklist(spark, base, now))
     w.write_csv("sensor_web_pendentes", stored)
-    return stored, w.manifest(["Sensor web pendentes"])
+    return stored, lambda: w.manifest(["Sensor web pendentes"])
 
 
 def syos_pending_report(
@@ -175,13 +183,13 @@ def report_bundle_write(
     out_dir = out_dir or work_dir(spark, f"report_{report}")
     ctx = Context(spark, base)
     if report == "syos":
-        return pending_report_tables(ctx, "Syos", out_dir, cutoff)[1]
+        return pending_report_tables(ctx, "Syos", out_dir, cutoff)[1]()
     if report == "outros":
-        return pending_report_tables(ctx, "Outros", out_dir, cutoff, with_prefix=True)[1]
+        return pending_report_tables(ctx, "Outros", out_dir, cutoff, with_prefix=True)[1]()
     if report == "zero":
-        return zero_report_tables(ctx, out_dir)[1]
+        return zero_report_tables(ctx, out_dir)[1]()
     if report == "worklist":
-        return worklist_tables(spark, base, out_dir, now)[1]
+        return worklist_tables(spark, base, out_dir, now)[1]()
     raise ValueError(f"unknown report {report!r}")
 
 
