@@ -53,10 +53,6 @@ def date_br_text(d: str | Column) -> Column:
     return F.concat(F.substring(t, 9, 2), F.lit("/"), F.substring(t, 6, 2), F.lit("/"), F.substring(t, 1, 4))
 
 
-def or_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
-
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, zone-free."""
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _c(ts).cast("timestamp_ntz"))

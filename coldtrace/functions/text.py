@@ -52,11 +52,6 @@ def null_to_empty(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(""))
 
 
-def first_filled(*cols: str | Column, default: str = "") -> Column:
-    """First value that is non-empty after trimming, else ``default``."""
-    return F.coalesce(*[blank_to_null(c) for c in cols], F.lit(default))
-
-
 def literal_contains(text: Column, query: str) -> Column:
     """Case-insensitive literal substring test; '%' and '_' are plain text."""
     return F.instr(F.upper(text), query.upper()) > 0

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.functions.dates import br_date, date_literal, epoch_micros, ntz_literal
+from coldtrace.functions.dates import br_date, epoch_micros, ntz_literal
 from coldtrace.functions.text import joined_sorted, non_blank, null_to_empty, utrim
 from coldtrace.operators.reconcile import STATUS_PENDING
 from coldtrace.session import materialize
@@ -267,9 +267,3 @@ def group_counts(detail: DataFrame, key: str) -> DataFrame:
     out = pre.groupBy(key).agg(F.count(F.lit(1)).alias("pedidos"), F.sum("_n").cast("long").alias("loggers"))
     return out.orderBy(F.col("loggers").desc(), F.col(key))
 
-
-__all__ = [
-    "DEFAULT_CUTOFF", "DETAIL_COLUMNS", "SUMMARY_COLUMNS", "breakdowns", "cutoff_split", "cutoff_summary",
-    "date_literal", "detail_order", "group_counts", "order_summary", "order_summary_by_cutoff", "pending_detail",
-    "single_breakdown", "with_prefix", "zero_registered_detail", "zero_registered_orders",
-]

@@ -12,7 +12,6 @@ from coldtrace.operators import pages as pg
 from coldtrace.plans.context import Context
 
 WORKLIST_EQUIPMENT = "Sensor web"
-WORKLIST_COLUMNS = ["pedido", "logger", "data_coleta", "data_entrega", "uf", "fonte", "gerado_em"]
 
 
 def saved_page_audit(spark: SparkSession, base: str) -> DataFrame:

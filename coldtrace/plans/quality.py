@@ -83,11 +83,6 @@ def daily_registration_throughput(spark: SparkSession, base: str) -> DataFrame:
     return q.registration_throughput(Context(spark, base).t.reg_order_items)
 
 
-def stage_current_state(spark: SparkSession, base: str) -> DataFrame:
-    """Latest feed row per trimmed (order, logger), over all rows at once."""
-    return Context(spark, base).current
-
-
 def modal_normalization(spark: SparkSession, base: str) -> DataFrame:
     """Every stored mode spelling with its normalized value and row count."""
     ctx = Context(spark, base)

@@ -96,19 +96,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
-
-    @property
-    def stage(self) -> DataFrame:
-        return self.stage_rows
-
-    @property
-    def orders(self) -> DataFrame:
-        return self.reg_orders
-
-    @property
-    def items(self) -> DataFrame:
-        return self.reg_order_items
-
-    @property
-    def devices(self) -> DataFrame:
-        return self.reg_devices

@@ -3,8 +3,9 @@
 The feed is read with the file source, which records the files each
 micro-batch consumed in the query's checkpoint; sinks are either file
 sinks (exactly-once through their metadata log) or ``foreachBatch``
-writers that commit one version per batch id, so replaying a batch after
-a failure rewrites the same version instead of adding rows.  The
+writers that commit one version per batch id, so a batch replayed after
+a failure finds its version committed, or writes it afresh, and never
+adds rows twice.  The
 registry and rule tables are static sides of stream-static joins.
 
 Every job here can run continuously (``trigger(processingTime=...)``) or
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions.dates import year_month
 from coldtrace.operators import reconcile as rc
 from coldtrace.plans.context import Context
-from coldtrace.sinks.storage import VersionedTable, exists
+from coldtrace.sinks.storage import VersionedTable, is_dir
 from coldtrace.sources.tables import STAGE_FIELDS, schema_of, table_path
 
 # Lateness the monthly delivery counts accept, in days behind the newest
@@ -36,10 +37,7 @@ def read_feed_stream(spark: SparkSession, base: str, name: str = "stage_rows", m
     reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if exists(spark, path) and fs.getFileStatus(p).isDirectory():
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("basePath", base.rstrip("/")).parquet(path + "*")
 
