@@ -4,9 +4,10 @@ Features are the equipment type, state, transport mode, customer and
 delivery month.  They are hashed into a fixed-width sparse vector
 (``FeatureHasher``), so the model width does not grow with the number of
 customers; training and scoring are distributed ``pyspark.ml`` jobs.
-Rows are split into training and held-out sets by a hash of the
-registration id, which is deterministic and needs no sampling pass, and
-the held-out error is reported beside every forecast.
+Quality is measured by fitting on 80% of the rows and scoring the other
+20%, chosen by a hash of the registration id (deterministic, no sampling
+pass); the forecasts themselves come from a refit on every row, and the
+held-out error is reported beside each of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtrace.session import materialize
+
 FEATURES = ["equipamento", "uf", "modal", "cliente", "mes"]
 HASH_WIDTH = 1 << 12
 TEST_PERCENT = 20
@@ -40,14 +43,18 @@ def delay_model(train: DataFrame, score: DataFrame) -> DataFrame:
     Adds ``dias_previstos``, ``rmse_teste`` (held-out error) and
     ``rmse_base`` (error of predicting the training mean) to ``score``.
     """
-    data = held_out(train.filter(F.col("dias").isNotNull()), "order_item_id").withColumn("dias", F.col("dias").cast("double"))
+    data = materialize(
+        held_out(train.filter(F.col("dias").isNotNull()), "order_item_id").withColumn("dias", F.col("dias").cast("double")),
+        "delay_training",
+    )
     fit_rows = data.filter(~F.col("_test"))
     test_rows = data.filter(F.col("_test"))
-    model = Pipeline(stages=[_hasher(), LinearRegression(featuresCol="features", labelCol="dias", regParam=0.1, elasticNetParam=0.0)]).fit(fit_rows)
+    pipeline = Pipeline(stages=[_hasher(), LinearRegression(featuresCol="features", labelCol="dias", regParam=0.1)])
     ev = RegressionEvaluator(labelCol="dias", predictionCol="prediction", metricName="rmse")
-    rmse = ev.evaluate(model.transform(test_rows))
+    rmse = ev.evaluate(pipeline.fit(fit_rows).transform(test_rows))
     mean = fit_rows.agg(F.avg("dias")).first()[0] or 0.0
     base = ev.evaluate(test_rows.withColumn("prediction", F.lit(float(mean))))
+    model = pipeline.fit(data)
     out = model.transform(score).withColumnRenamed("prediction", "dias_previstos")
     return out.drop("features").withColumn("rmse_teste", F.lit(float(rmse))).withColumn("rmse_base", F.lit(float(base)))
 
@@ -57,13 +64,13 @@ def breach_classifier(train: DataFrame, score: DataFrame) -> DataFrame:
 
     Adds ``prob_fora``, ``previsto_fora`` and the held-out ``auc_teste``.
     """
-    data = held_out(train, "order_item_id").withColumn("fora", F.col("fora").cast("double"))
+    data = materialize(held_out(train, "order_item_id").withColumn("fora", F.col("fora").cast("double")), "breach_training")
     fit_rows = data.filter(~F.col("_test"))
     test_rows = data.filter(F.col("_test"))
-    lr = LogisticRegression(featuresCol="features", labelCol="fora", regParam=0.05)
-    model = Pipeline(stages=[_hasher(), lr]).fit(fit_rows)
-    auc = BinaryClassificationEvaluator(labelCol="fora", rawPredictionCol="rawPrediction").evaluate(model.transform(test_rows))
-    out = model.transform(score)
+    pipeline = Pipeline(stages=[_hasher(), LogisticRegression(featuresCol="features", labelCol="fora", regParam=0.05)])
+    evaluator = BinaryClassificationEvaluator(labelCol="fora", rawPredictionCol="rawPrediction")
+    auc = evaluator.evaluate(pipeline.fit(fit_rows).transform(test_rows))
+    out = pipeline.fit(data).transform(score)
     return out.select(
         *score.columns,
         vector_to_array(F.col("probability"))[1].alias("prob_fora"),

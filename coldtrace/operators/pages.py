@@ -7,7 +7,10 @@ braces inside JSON strings; that runs as an Arrow-batched pandas UDF that
 returns two integers per page, with a C-level regular expression doing
 the scanning.  The document text between the braces is then parsed by
 Spark's own JSON reader and exploded into records, so the work grows with
-the number of pages and is spread over tasks page by page.
+the number of pages and is spread over tasks page by page.  Arrow batches
+sent to the UDF are capped in bytes (``spark.sql.execution.arrow.
+maxBytesPerBatch``, 64 MB by default), so multi-megabyte pages never
+pile up in one batch.
 """
 
 from __future__ import annotations
