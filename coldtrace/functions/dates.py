@@ -70,6 +70,7 @@ def ntz_literal(value: _dt.datetime | _dt.date | str) -> Column:
 
 
 def date_literal(value: _dt.date | str) -> Column:
+    """A DATE literal from a Python date or ISO text."""
     if isinstance(value, _dt.datetime):
         value = value.date()
     text = value.isoformat() if isinstance(value, _dt.date) else str(value)

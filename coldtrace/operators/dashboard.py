@@ -57,6 +57,7 @@ def stage_records(classified: DataFrame, data_min: _dt.date | str | None = None)
 
 
 def sla_records(sla: DataFrame) -> DataFrame:
+    """Deadline rows as display records; no field is NULL."""
     return sla.select(
         F.col("order_item_id").cast("string").alias("order_item_id"),
         "pedido", "logger", "cliente", "equipamento", "modal",
@@ -111,6 +112,7 @@ def filter_stage(
     uf: str | None = None,
     q: str | None = None,
 ) -> DataFrame:
+    """Stage records passing every active term; absent, empty or 'Todos' terms are ignored."""
     date = F.when(F.col("data_entrega") != F.lit(""), F.col("data_entrega")).otherwise(F.col("data_coleta"))
     terms = _range_terms(date, inicio, fim)
     for field, value in (("status", status), ("modal", modal), ("equipamento", equipamento),
@@ -131,6 +133,7 @@ def filter_sla(
     equipamento: str | None = None,
     q: str | None = None,
 ) -> DataFrame:
+    """Deadline records passing every active term; status, class and state are not terms here."""
     terms = _range_terms(F.col("data_entrega"), inicio, fim)
     for field, value in (("modal", modal), ("equipamento", equipamento)):
         if _active(value):
@@ -167,6 +170,7 @@ def stage_panels(records: DataFrame) -> DataFrame:
 
 
 def sla_panels(records: DataFrame) -> DataFrame:
+    """Within/outside counts by equipment (Outros as Syos) and Ares-family on-time share by month."""
     ok = F.col("status_sla") == F.lit("dentro")
     eq = records.groupBy(fold_outros(F.col("equipamento")).alias("label")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("dentro")

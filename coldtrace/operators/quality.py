@@ -67,6 +67,7 @@ def key_conflicts(stage_valid: DataFrame) -> DataFrame:
 
 
 def dangling_items(orders: DataFrame, items: DataFrame, devices: DataFrame) -> DataFrame:
+    """Items whose order is missing, whose device is NULL, or whose device is missing."""
     o = orders.select(F.col("id").alias("_o_id"), F.lit(True).alias("_o_ok")).distinct()
     d = devices.select(F.col("id").alias("_d_id"), F.lit(True).alias("_d_ok")).distinct()
     j = items.select("id", "fk_order", "fk_device").join(o, F.col("fk_order") == F.col("_o_id"), "left").join(
@@ -100,6 +101,7 @@ def serial_conflicts(devices: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_code_conflicts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Trimmed order codes held by two or more order ids, with item and customer counts."""
     o = orders.select("id", utrim("order_code").alias("pedido"), "cliente")
     shared = o.groupBy("pedido").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select("pedido")
     members = o.join(shared, "pedido", "left_semi")
@@ -121,6 +123,7 @@ def unknown_serials(stage_valid: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def late_rows(stage_valid: DataFrame, limit_days: int = 7) -> DataFrame:
+    """Rows loaded more than ``limit_days`` after their delivery, or pickup when undelivered."""
     ref = F.coalesce(F.col("entrega"), F.col("coleta"))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("referencia"), F.col("loaded_at"))
     rows = stage_valid.select("pedido", "logger", ref.alias("referencia"), "loaded_at").filter(
@@ -164,6 +167,7 @@ def pending_by_client(classified: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def in_transit_overdue(current: DataFrame, asof: Column, limit_days: int = 10) -> DataFrame:
+    """Current rows still in transit whose pickup is more than ``limit_days`` before ``asof``."""
     over_us = F.timestamp_diff("MICROSECOND", F.col("coleta"), asof)
     rows = current.filter(
         ~F.col("entregue") & F.col("coleta").isNotNull() & (F.col("coleta") <= asof)
@@ -176,6 +180,7 @@ def in_transit_overdue(current: DataFrame, asof: Column, limit_days: int = 10) -
 
 
 def order_status_rollup(current_reconciled: DataFrame) -> DataFrame:
+    """Per trimmed order: keys by status, first pickup, last delivery, registered share."""
     st = F.col("status")
     g = current_reconciled.groupBy(utrim("pedido").alias("pedido")).agg(
         F.count(F.lit(1)).alias("loggers"),
@@ -214,6 +219,7 @@ def registration_throughput(items: DataFrame) -> DataFrame:
 
 
 def asof_literal(asof: _dt.datetime) -> Column:
+    """A wall-clock instant as a ``timestamp_ntz`` literal."""
     return F.lit(asof.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 

@@ -89,6 +89,7 @@ def registered_orders(orders: DataFrame, items: DataFrame, devices: DataFrame) -
 
 
 def stage_key(prefix: str = "") -> tuple:
+    """The trimmed (order, logger) key columns."""
     return utrim(f"{prefix}pedido"), utrim(f"{prefix}logger")
 
 

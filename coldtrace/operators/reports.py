@@ -88,6 +88,7 @@ def detail_order(df: DataFrame) -> DataFrame:
 
 
 def cutoff_bucket(cutoff: _dt.datetime = DEFAULT_CUTOFF) -> Column:
+    """'antes', 'apos' (the cutoff instant included) or 'sem_entrega' for each row."""
     c = ntz_literal(cutoff)
     return (
         F.when(F.col("entrega").isNull(), F.lit("sem_entrega"))
@@ -97,10 +98,12 @@ def cutoff_bucket(cutoff: _dt.datetime = DEFAULT_CUTOFF) -> Column:
 
 
 def cutoff_split(detail: DataFrame, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Detail rows with their cutoff bucket in ``corte``."""
     return detail.withColumn("corte", cutoff_bucket(cutoff))
 
 
 def cutoff_labels(cutoff: _dt.datetime = DEFAULT_CUTOFF) -> tuple[str, str, str, str]:
+    """Display labels of the four cutoff summary rows."""
     d = cutoff.strftime("%d/%m/%Y")
     return f"Antes de {d}", f"A partir de {d}", "Sem data de entrega", "Total"
 
@@ -207,6 +210,7 @@ def order_summary(
 
 
 def order_summary_by_cutoff(split: DataFrame) -> DataFrame:
+    """Order summaries per bucket of rows delivered before and from the cutoff."""
     rows = split.filter(F.col("corte").isin("antes", "apos"))
     return order_summary(rows, group_extra=["corte"])
 

@@ -106,4 +106,5 @@ class RuleTables:
 
 
 def normalized_modal(modal: Column, hit: Column, canonical: Column) -> Column:
+    """'' for NULL, the canonical mode on an alias hit, else the trimmed text."""
     return F.when(modal.isNull(), F.lit("")).when(hit, canonical).otherwise(utrim(modal))

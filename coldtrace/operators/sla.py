@@ -44,6 +44,7 @@ def sla_rows(
     deadline_days: int = DEFAULT_DEADLINE_DAYS,
     sla_data_min: _dt.date | str | None = None,
 ) -> DataFrame:
+    """One row per usable registration of a delivered logger with days to registration and the verdict."""
     reg = registry.filter(F.col("usable")).select("order_item_id", "pedido", "logger", "cliente", "inclusao")
     excl = bounded_broadcast(exclusions.select(utrim("pedido").alias("pedido")).distinct())
     reg = reg.join(excl, "pedido", "left_anti")
@@ -69,14 +70,17 @@ def fold_outros(c: Column) -> Column:
 
 
 def blank_label(c: Column) -> Column:
+    """'' or NULL shown as 'Sem categoria'."""
     return F.when(F.coalesce(c, F.lit("")) == F.lit(""), F.lit("Sem categoria")).otherwise(c)
 
 
 def pct(part: Column, whole: Column) -> Column:
+    """100 * part / whole as a double, NULL when whole is 0."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
 def by_equipment(sla: DataFrame) -> DataFrame:
+    """Total, within and outside the deadline per folded equipment label."""
     g = sla.groupBy(fold_outros(F.col("equipamento")).alias("label")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("dentro_sla")).alias("dentro")
     )
@@ -84,6 +88,7 @@ def by_equipment(sla: DataFrame) -> DataFrame:
 
 
 def ares_by_month(sla: DataFrame) -> DataFrame:
+    """Ares-family totals and on-time share per delivery month."""
     g = sla.filter(F.col("equipamento").isin("Ares", "Ares com sonda")).groupBy(
         blank_label(F.col("mes_entrega")).alias("mes_entrega")
     ).agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("dentro_sla")).alias("dentro"))
@@ -94,6 +99,7 @@ def ares_by_month(sla: DataFrame) -> DataFrame:
 
 
 def monthly_trend(sla: DataFrame) -> DataFrame:
+    """Per month and folded equipment: totals, on-time share, mean days, missing registrations."""
     g = sla.groupBy("mes_entrega", fold_outros(F.col("equipamento")).alias("equipamento")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("dentro_sla")).alias("dentro"),
@@ -107,6 +113,7 @@ def monthly_trend(sla: DataFrame) -> DataFrame:
 
 
 def by_client(sla: DataFrame) -> DataFrame:
+    """Per customer: totals, on-time share and distinct orders."""
     pre = sla.groupBy("cliente", "pedido").agg(
         F.count(F.lit(1)).alias("_t"), F.count_if(F.col("dentro_sla")).alias("_d")
     )

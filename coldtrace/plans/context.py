@@ -22,6 +22,8 @@ _RULES: dict[tuple[int, str], RuleTables] = {}
 
 
 class Context:
+    """Derived frames of one folder of base tables, each built lazily and at most once."""
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base

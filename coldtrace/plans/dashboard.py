@@ -15,6 +15,7 @@ from coldtrace.plans.pending import registry_only_from
 
 
 def sla_rows_of(ctx: Context, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Deadline rows over a context's tables (see ``sla_rows``)."""
     return sl.sla_rows(ctx.registry, ctx.stage_valid, ctx.t.sla_exclusions, ctx.rules, deadline_days, sla_data_min)
 
 
@@ -24,30 +25,37 @@ def sla_rows(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEA
 
 
 def sla_by_equipment(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Registrations within and outside the deadline per equipment type, Outros counted as Syos."""
     return sl.by_equipment(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
 def sla_ares_by_month(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """On-time share of Ares-family registrations per delivery month."""
     return sl.ares_by_month(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
 def sla_monthly_trend(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Registrations, on-time share, mean days and missing registrations per month and equipment."""
     return sl.monthly_trend(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
 def sla_by_client(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Deadline performance per customer, with distinct orders."""
     return sl.by_client(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
 def sla_days_quantiles(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Approximate median, p90 and p99 of days to registration per delivery month."""
     return sl.days_quantiles(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
 def snapshot_stage(spark: SparkSession, base: str, data_min=None) -> DataFrame:
+    """Dashboard stage records: twelve display texts per classified stage row, no NULL field."""
     return db.stage_records(Context(spark, base).classified, data_min)
 
 
 def snapshot_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
+    """Dashboard deadline records: the deadline rows as display texts with days and status."""
     return db.sla_records(sla_rows(spark, base, deadline_days, sla_data_min))
 
 
@@ -57,18 +65,22 @@ def filtered_stage(spark: SparkSession, base: str, data_min=None, **terms) -> Da
 
 
 def filtered_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None, **terms) -> DataFrame:
+    """Deadline records passing the dashboard's date, mode, equipment and search filter."""
     return db.filter_sla(snapshot_sla(spark, base, deadline_days, sla_data_min), **terms)
 
 
 def stage_search(spark: SparkSession, base: str, q: str | None = None, data_min=None) -> DataFrame:
+    """Stage records whose order and logger text contains ``q``, ignoring case, taken literally."""
     return db.filter_stage(snapshot_stage(spark, base, data_min), q=q)
 
 
 def stage_panels(spark: SparkSession, base: str, data_min=None, **terms) -> DataFrame:
+    """The five stage panels (pending by equipment, month, thermal class, state; in transit by equipment)."""
     return db.stage_panels(filtered_stage(spark, base, data_min, **terms))
 
 
 def sla_panels(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None, **terms) -> DataFrame:
+    """Deadline panels: within/outside by equipment and the Ares-family on-time share per month."""
     return db.sla_panels(filtered_sla(spark, base, deadline_days, sla_data_min, **terms))
 
 
@@ -115,6 +127,7 @@ def snapshot_header(
     sla_data_min=None,
     deadline_days: int = sl.DEFAULT_DEADLINE_DAYS,
 ) -> DataFrame:
+    """The snapshot header row: run stamp, scope parameters, exclusion count and record counts."""
     ctx = Context(spark, base)
     stage = db.stage_records(ctx.classified, data_min)
     sla = db.sla_records(sla_rows_of(ctx, deadline_days, sla_data_min))

@@ -15,14 +15,17 @@ WORKLIST_EQUIPMENT = "Sensor web"
 
 
 def saved_page_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Integrity verdict and first failing check of every saved dashboard page."""
     return pg.audit(Context(spark, base).t.saved_pages).drop("_json")
 
 
 def saved_page_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Stage records embedded in every valid saved page, one row per record."""
     return pg.records(pg.documents(Context(spark, base).t.saved_pages))
 
 
 def lenient_page_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Page record dates rewritten from ISO to dd/MM/yyyy where they are real dates."""
     rec = saved_page_extract(spark, base)
     return rec.select(
         "page_id", "idx",
@@ -36,6 +39,7 @@ def _pending_sensor_records(rec: DataFrame) -> DataFrame:
 
 
 def worklist_from_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Pending Sensor web records of every valid page, for history and comparison."""
     rec = _pending_sensor_records(saved_page_extract(spark, base))
     return rec.select(
         "page_id", "idx", "pedido", "logger",

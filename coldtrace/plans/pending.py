@@ -59,31 +59,38 @@ def registry_extract(
 
 
 def registered_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Trimmed codes of registry orders holding at least one device with a usable serial."""
     return Context(spark, base).registered_orders
 
 
 def stage_status_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Valid stage rows labelled in transit, registered or pending against the registry."""
     return Context(spark, base).reconciled
 
 
 def classified_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Reconciled stage rows with equipment, thermal class, mode and months filled in."""
     return Context(spark, base).classified
 
 
 def pending_detail(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
+    """Report detail of pending loggers of one equipment type with each order's pending count."""
     return rp.pending_detail(Context(spark, base).classified, equipment)
 
 
 def pending_prefix_detail(spark: SparkSession, base: str, equipment: str = "Outros") -> DataFrame:
+    """Pending detail with the two-character serial prefix, as the Outros report needs."""
     return rp.with_prefix(rp.pending_detail(Context(spark, base).classified, equipment))
 
 
 def zero_registered_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with pending Syos loggers and no usable registration at all."""
     ctx = Context(spark, base)
     return rp.zero_registered_orders(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders)
 
 
 def zero_registered_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Pending Syos rows of orders with nothing registered, with key and flag columns."""
     ctx = Context(spark, base)
     return rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
 
@@ -96,34 +103,41 @@ def zero_registered_by_uf(spark: SparkSession, base: str) -> DataFrame:
 def cutoff_split(
     spark: SparkSession, base: str, equipment: str = "Syos", cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
+    """Pending detail with each row's side of the delivery cutoff (before, from, without delivery)."""
     return rp.cutoff_split(pending_detail(spark, base, equipment), cutoff)
 
 
 def cutoff_summary(
     spark: SparkSession, base: str, equipment: str = "Syos", cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
+    """Orders and loggers before the cutoff, from it, without delivery and in total; four rows."""
     return rp.cutoff_summary(cutoff_split(spark, base, equipment, cutoff), cutoff)
 
 
 def order_summary(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
+    """Per-order summary of pending loggers: count, state, modes, packaging, classes, dates, loggers."""
     return rp.order_summary(pending_detail(spark, base, equipment))
 
 
 def order_summary_text_dates(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
+    """The per-order summary with dates compared as dd/MM/yyyy text."""
     return rp.order_summary(pending_detail(spark, base, equipment), text_dates=True)
 
 
 def order_summary_by_cutoff(
     spark: SparkSession, base: str, equipment: str = "Syos", cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
+    """Per-order summaries computed separately before and from the cutoff."""
     return rp.order_summary_by_cutoff(cutoff_split(spark, base, equipment, cutoff))
 
 
 def pending_breakdowns(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
+    """Distinct orders and logger rows by state, mode, delivery month and thermal class."""
     return rp.breakdowns(pending_detail(spark, base, equipment))
 
 
 def pending_prefix_breakdown(spark: SparkSession, base: str, equipment: str = "Outros") -> DataFrame:
+    """Distinct orders and logger rows of pending Outros loggers by serial prefix."""
     return rp.group_counts(pending_prefix_detail(spark, base, equipment), "prefixo_logger")
 
 
@@ -139,6 +153,7 @@ def registry_only_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_only_from(ctx: Context) -> DataFrame:
+    """Usable registrations whose trimmed pair never appears in the valid feed (context form)."""
     seen = ctx.stage_valid.select(*[c.alias(n) for c, n in zip(rc.stage_key(), ("pedido", "logger"))]).distinct()
     usable = ctx.registry.filter(F.col("usable")).select("order_item_id", "pedido", "logger", "inclusao")
     return usable.join(seen, ["pedido", "logger"], "left_anti").select("order_item_id", "pedido", "logger", "inclusao")

@@ -14,46 +14,56 @@ from coldtrace.plans.context import Context
 
 
 def stage_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs, blank texts and distinct values of every feed column."""
     return q.quality_profile(Context(spark, base).t.stage_rows)
 
 
 def stage_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Feed rows delivered more than once with identical values, with their copy count."""
     return q.duplicate_rows(Context(spark, base).t.stage_rows)
 
 
 def stage_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Trimmed (order, logger) keys reported with different values, with load times."""
     return q.key_conflicts(Context(spark, base).stage_valid)
 
 
 def registry_dangling_items(spark: SparkSession, base: str) -> DataFrame:
+    """Registrations whose order or device reference is missing or broken."""
     t = Context(spark, base).t
     return q.dangling_items(t.reg_orders, t.reg_order_items, t.reg_devices)
 
 
 def device_serial_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Serials held by several registry devices, with the devices and their items."""
     t = Context(spark, base).t
     return q.serial_conflicts(t.reg_devices, t.reg_order_items)
 
 
 def order_code_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Order codes stored under several registry ids, with their items and customers."""
     t = Context(spark, base).t
     return q.order_code_conflicts(t.reg_orders, t.reg_order_items)
 
 
 def unknown_stage_serials(spark: SparkSession, base: str) -> DataFrame:
+    """Feed loggers matching no device serial in the registry."""
     ctx = Context(spark, base)
     return q.unknown_serials(ctx.stage_valid, ctx.t.reg_devices)
 
 
 def late_stage_rows(spark: SparkSession, base: str, limite_dias: int = 7) -> DataFrame:
+    """Feed rows that arrived more than ``limite_dias`` days after delivery (or pickup)."""
     return q.late_rows(Context(spark, base).stage_valid, limite_dias)
 
 
 def pending_backlog_by_delivery_day(spark: SparkSession, base: str) -> DataFrame:
+    """Pending deliveries per day and equipment with the running backlog."""
     return q.backlog_by_delivery_day(Context(spark, base).classified)
 
 
 def pending_orders_by_client(spark: SparkSession, base: str) -> DataFrame:
+    """Pending loggers and orders per registry customer; unknown orders apart."""
     ctx = Context(spark, base)
     return q.pending_by_client(ctx.classified, ctx.t.reg_orders)
 
@@ -76,10 +86,12 @@ def in_transit_overdue(
 
 
 def order_status_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One status line per order over the current state, with the registered share."""
     return q.order_status_rollup(Context(spark, base).current_reconciled)
 
 
 def daily_registration_throughput(spark: SparkSession, base: str) -> DataFrame:
+    """Items, orders, devices and repeated registrations per registration day."""
     return q.registration_throughput(Context(spark, base).t.reg_order_items)
 
 
@@ -92,6 +104,7 @@ def modal_normalization(spark: SparkSession, base: str) -> DataFrame:
 
 
 def thermal_classification(spark: SparkSession, base: str) -> DataFrame:
+    """Thermal class per temperature-range spelling, stored against rule table."""
     ctx = Context(spark, base)
     per = ctx.stage_valid.groupBy("faixa_termica", "tipo_termico").agg(F.count(F.lit(1)).alias("linhas"))
     out = ctx.rules.thermal_by_range(per, F.col("faixa_termica"), "_regra")
@@ -105,6 +118,7 @@ def thermal_classification(spark: SparkSession, base: str) -> DataFrame:
 
 
 def equipment_classification(spark: SparkSession, base: str) -> DataFrame:
+    """Equipment by serial prefix against the stored equipment type, per pair."""
     ctx = Context(spark, base)
     per = ctx.stage_valid.groupBy("equipamento", utrim("logger").alias("_l")).agg(F.count(F.lit(1)).alias("_n"))
     per = ctx.rules.equipment_by_prefix(per, F.upper(F.col("_l")), "por_prefixo")

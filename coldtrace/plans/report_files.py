@@ -129,6 +129,7 @@ def pending_report_tables(
 
 
 def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Write the zero-registered report; returns (stored detail, function giving the manifest)."""
     w = ReportWriter(ctx.spark, out_dir, "zero")
     detail = rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
@@ -142,6 +143,7 @@ def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[
 def worklist_tables(
     spark: SparkSession, base: str, out_dir: str, now: _dt.datetime | None = None
 ) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Write the Sensor web worklist table and CSV; returns (stored rows, manifest function)."""
     w = ReportWriter(spark, out_dir, "worklist")
     stored = w.write("Sensor web pendentes", sensor_web_worklist(spark, base, now))
     w.write_csv("sensor_web_pendentes", stored)
@@ -160,12 +162,14 @@ def syos_pending_report(
 def outros_pending_report(
     spark: SparkSession, base: str, out_dir: str | None = None, cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
+    """Write the Outros pending report; returns its full detail in report order."""
     out_dir = out_dir or work_dir(spark, "outros_pending_report")
     stored, _ = pending_report_tables(Context(spark, base), "Outros", out_dir, cutoff, with_prefix=True)
     return rp.detail_order(stored)
 
 
 def zero_registered_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the zero-registered report; returns its full detail in report order."""
     out_dir = out_dir or work_dir(spark, "zero_registered_report")
     stored, _ = zero_report_tables(Context(spark, base), out_dir)
     return rp.detail_order(stored)

@@ -127,6 +127,7 @@ class MonthStore:
 
 
 def month_counts(stored: DataFrame) -> DataFrame:
+    """Rows stored per delivery month."""
     return stored.groupBy(F.col(MONTH_COLUMN).alias("mes_entrega")).agg(F.count(F.lit(1)).alias("linhas")).orderBy(
         "mes_entrega"
     )

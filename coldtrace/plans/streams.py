@@ -30,6 +30,7 @@ def stage_stream_quarantine(spark: SparkSession, base: str, root: str | None = N
 
 
 def stage_stream_pending_by_equipment(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Pending and in-transit counts per equipment, kept current from the feed stream."""
     root = root or work_dir(spark, "stage_stream_pending_by_equipment")
     ctx = Context(spark, base)
     table = fd.run_complete_to_versions(fd.pending_counts_stream(ctx, fd.read_feed_stream(spark, base)), root)
@@ -39,6 +40,7 @@ def stage_stream_pending_by_equipment(spark: SparkSession, base: str, root: str
 def stage_stream_deliveries_by_month(
     spark: SparkSession, base: str, root: str | None = None, lateness_days: int = fd.DEFAULT_LATENESS_DAYS
 ) -> DataFrame:
+    """Deliveries and pending rows per delivery month and equipment from the feed stream."""
     root = root or work_dir(spark, "stage_stream_deliveries_by_month")
     ctx = Context(spark, base)
     stream = fd.deliveries_by_month_stream(ctx, fd.read_feed_stream(spark, base), lateness_days)

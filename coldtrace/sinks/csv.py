@@ -32,6 +32,7 @@ def quote_text(value: str) -> str:
 
 
 def csv_field(c: Column) -> Column:
+    """One field as CSV text by the export rules."""
     s = F.coalesce(c.cast("string"), F.lit(""))
     special = None
     for ch in _SPECIAL:
@@ -41,6 +42,7 @@ def csv_field(c: Column) -> Column:
 
 
 def header_line(columns: list[str]) -> str:
+    """The header line: U+FEFF then the quoted column names."""
     return BOM + SEP.join(quote_text(c) for c in columns)
 
 

@@ -28,21 +28,25 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
     fs, p = _fs(spark, path)
     fs.create(p, False).close()
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under a folder, or [] when it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -50,6 +54,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class VersionedTable:
+    """A table kept as committed versions, each in a fresh folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

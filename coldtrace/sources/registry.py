@@ -29,6 +29,7 @@ class JdbcSource:
 
 
 def read_jdbc_table(spark: SparkSession, src: JdbcSource, name: str) -> DataFrame:
+    """One registry table over JDBC, split into id stripes read in parallel."""
     table = src.tables[name]
     bounds = (
         spark.read.format("jdbc").option("url", src.url).options(**src.properties)

@@ -38,6 +38,7 @@ class MissingColumnError(ValueError):
 
 
 def schema_of(name: str) -> StructType:
+    """The declared schema of a base table."""
     return StructType.fromDDL(SCHEMAS[name])
 
 
@@ -52,6 +53,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_path(base: str, name: str) -> str:
+    """Where a base table lives under a folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,8 @@ FLAT_SCHEMA = (
 
 
 class PendingStatus:
+    """Per-logger status table kept current batch by batch (current rows, keys, status)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -95,6 +97,8 @@ def _upsert_by_id(prev: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class RegistryUpsert:
+    """Registry tables merged by id batch by batch, with the flat registration table."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
