@@ -242,7 +242,7 @@ def aging_label(days: Column) -> Column:
 def pending_aging(classified: DataFrame, asof: Column) -> DataFrame:
     """Pending delivered loggers per equipment type and days waiting for registration.
 
-    Days are whole days from delivery to the reference instant; rows are
+    Days are whole days from delivery to the as-of instant; rows are
     combined per equipment and bucket in one partial aggregation.
     """
     rows = classified.filter((F.col("status") == STATUS_PENDING) & F.col("entrega").isNotNull())

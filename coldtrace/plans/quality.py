@@ -29,7 +29,7 @@ def stage_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_dangling_items(spark: SparkSession, base: str) -> DataFrame:
-    """Registrations whose order or device reference is missing or broken."""
+    """Registrations whose order or device link is missing or broken."""
     t = Context(spark, base).t
     return q.dangling_items(t.reg_orders, t.reg_order_items, t.reg_devices)
 
@@ -73,7 +73,7 @@ def in_transit_overdue(
 ) -> DataFrame:
     """Keys whose latest row is still in transit long after pickup.
 
-    Without an explicit ``asof`` the reference instant is the latest load
+    Without an explicit ``asof`` the as-of instant is the latest load
     time seen in the feed (one value, read first), so the answer depends
     only on the data.
     """
@@ -145,7 +145,7 @@ def date_text_formats(spark: SparkSession, base: str) -> DataFrame:
 def pending_aging(spark: SparkSession, base: str, asof: _dt.datetime | None = None) -> DataFrame:
     """Pending delivered loggers per equipment by days waiting, at ``asof``.
 
-    Without ``asof`` the reference instant is the latest load time in the
+    Without ``asof`` the as-of instant is the latest load time in the
     feed, so the report reflects the data rather than the clock.
     """
     ctx = Context(spark, base)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""SQL statements (DuckDB dialect) of what the batch jobs return.
 
 Each constant is one query over the base tables, registered as views
 under their own names.  The tests run these on DuckDB and compare the

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL run on DuckDB, row for row."""
+"""Every batch job against its SQL statement run on DuckDB, row for row."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from _compare import diff, duck
 from coldtrace.plans import analytics, dashboard, pending, quality
-from coldtrace.plans import reference_sql as rs
+from coldtrace.plans import sql_statements as rs
 
 JOBS = {
     "STAGE_INGEST_VALIDATE": pending.stage_ingest_validate,
@@ -58,14 +58,14 @@ JOBS = {
 }
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_statement_has_a_job():
     names = {n[:-4] for n in dir(rs) if n.endswith("_SQL") and n.isupper()}
     assert names == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql_statement(spark, name, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck(base)
     problem = diff(JOBS[name](spark, base), con, getattr(rs, f"{name}_SQL"))
