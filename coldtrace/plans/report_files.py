@@ -24,6 +24,8 @@ from coldtrace.session import work_dir
 from coldtrace.sinks import csv as csvsink
 
 DETAIL_TABLE = "Analitico completo"
+# Report tables written at the same time once the detail is stored.
+WRITE_THREADS = 4
 BREAKDOWN_TABLES = [
     ("Resumo por UF", "uf"),
     ("Resumo por modal", "modal"),
@@ -67,10 +69,26 @@ class ReportWriter:
         return stored
 
     def write_csv(self, name: str, df: DataFrame) -> str:
+        """Write one CSV export of ``df`` with display texts."""
         path = f"{self.out_dir}/csv/{name}"
         csvsink.write_csv(display_text(df), path)
         return path
 
+    def write_all(self, tables: list[tuple[str, DataFrame, bool]], csvs: list[tuple[str, DataFrame]]) -> None:
+        """Write independent tables and CSV files as concurrent Spark jobs.
+
+        Each table is its own job; submitting them from a few threads lets
+        the scheduler fill idle cores with tasks of other tables instead of
+        running many small jobs one after another.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            futures = [pool.submit(self.write, n, df, opt) for n, df, opt in tables]
+            futures += [pool.submit(self.write_csv, n, df) for n, df in csvs]
+            for f in futures:
+                f.result()
+
     def manifest(self, order: list[str]) -> DataFrame:
         """Names, row and column counts of the written tables, in report order.
 
@@ -105,21 +123,21 @@ def pending_report_tables(
     before_name, after_name, dtext = _cutoff_names(cutoff)
     split = rp.cutoff_split(stored, cutoff)
     bucket = {b: rp.detail_order(split.filter(F.col("corte") == b).drop("corte")) for b in ("antes", "apos", "sem_entrega")}
-    w.write(before_name, bucket["antes"])
-    w.write(after_name, bucket["apos"])
-    w.write("Resumo corte entrega", rp.cutoff_summary(split, cutoff))
-    w.write("Resumo pedidos antes", rp.order_summary(bucket["antes"]))
-    w.write("Resumo pedidos apos", rp.order_summary(bucket["apos"]))
-    w.write("Resumo por pedido", rp.order_summary(stored))
+    tables = [
+        (before_name, bucket["antes"], False),
+        (after_name, bucket["apos"], False),
+        ("Resumo corte entrega", rp.cutoff_summary(split, cutoff), False),
+        ("Resumo pedidos antes", rp.order_summary(bucket["antes"]), False),
+        ("Resumo pedidos apos", rp.order_summary(bucket["apos"]), False),
+        ("Resumo por pedido", rp.order_summary(stored), False),
+    ]
     if with_prefix:
-        w.write("Resumo por prefixo", rp.single_breakdown(stored, "prefixo_logger"))
-    for name, dim in BREAKDOWN_TABLES:
-        w.write(name, rp.single_breakdown(stored, dim))
-    w.write("Sem data entrega", bucket["sem_entrega"], optional=True)
+        tables.append(("Resumo por prefixo", rp.single_breakdown(stored, "prefixo_logger"), False))
+    tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
+    tables.append(("Sem data entrega", bucket["sem_entrega"], True))
     stem = f"{report}_pendentes_"
-    w.write_csv(stem + "analitico", stored)
-    w.write_csv(f"{stem}antes_{dtext}", bucket["antes"])
-    w.write_csv(f"{stem}apos_{dtext}", bucket["apos"])
+    csvs = [(stem + "analitico", stored), (f"{stem}antes_{dtext}", bucket["antes"]), (f"{stem}apos_{dtext}", bucket["apos"])]
+    w.write_all(tables, csvs)
     order = [before_name, after_name, "Resumo corte entrega", "Resumo pedidos antes", "Resumo pedidos apos",
              DETAIL_TABLE, "Resumo por pedido"]
     if with_prefix:
@@ -133,10 +151,9 @@ def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[
     w = ReportWriter(ctx.spark, out_dir, "zero")
     detail = rp.zero_registered_detail(ctx.classified, ctx.registered_orders)
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
-    w.write("Resumo por pedido", rp.order_summary(stored, sort_by="coleta_max"))
-    for name, dim in BREAKDOWN_TABLES:
-        w.write(name, rp.single_breakdown(stored, dim))
-    w.write_csv("syos_pendentes_pedidos_zerados_orders", stored)
+    tables = [("Resumo por pedido", rp.order_summary(stored, sort_by="coleta_max"), False)]
+    tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
+    w.write_all(tables, [("syos_pendentes_pedidos_zerados_orders", stored)])
     return stored, lambda: w.manifest([DETAIL_TABLE, "Resumo por pedido"] + [n for n, _ in BREAKDOWN_TABLES])
 
 
