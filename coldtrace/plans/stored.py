@@ -35,8 +35,12 @@ class SnapshotStore:
     def write(self, ctx: Context, stage: DataFrame, sla: DataFrame, header_args: dict) -> int:
         version = self.versions.next_version()
         path = self.versions.begin(version)
-        stage.write.json(f"{path}/stage")
-        sla.write.json(f"{path}/sla")
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(stage.write.json, f"{path}/stage"), pool.submit(sla.write.json, f"{path}/sla")]
+            for f in done:
+                f.result()
         stage_back = self.spark.read.schema(stage.schema).json(f"{path}/stage")
         sla_back = self.spark.read.schema(sla.schema).json(f"{path}/sla")
         header = header_of(ctx, stage_back, sla_back, **header_args)
