@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions.dates import year_month
 from coldtrace.operators import reconcile as rc
 from coldtrace.plans.context import Context
+from coldtrace.session import materialize
 from coldtrace.sinks.storage import VersionedTable, is_dir
 from coldtrace.sources.tables import STAGE_FIELDS, schema_of, table_path
 
@@ -61,10 +62,19 @@ def run_quarantine(spark: SparkSession, feed: DataFrame, root: str) -> tuple[str
     return f"{root}/stage", f"{root}/quarantine"
 
 
+def fixed_keys(ctx: Context) -> DataFrame:
+    """Registered keys written once for a streaming run.
+
+    The registry is fixed for the run; without this, every micro-batch
+    would recompute the registry joins behind the static side.
+    """
+    return materialize(ctx.keys, "registry_keys")
+
+
 def pending_counts_stream(ctx: Context, feed: DataFrame) -> DataFrame:
     """Running pending and in-transit counts per equipment type."""
     valid = rc.valid_stage(feed)
-    classified = rc.classify_stage(rc.reconcile_status(valid, ctx.keys), ctx.rules)
+    classified = rc.classify_stage(rc.reconcile_status(valid, fixed_keys(ctx)), ctx.rules)
     return classified.groupBy(F.col("equipamento_cls").alias("equipamento")).agg(
         F.count_if(F.col("status") == rc.STATUS_PENDING).alias("pendentes"),
         F.count_if(F.col("status") == rc.STATUS_TRANSIT).alias("transito"),
@@ -85,7 +95,7 @@ def run_complete_to_versions(stream: DataFrame, root: str) -> VersionedTable:
 def deliveries_by_month_stream(ctx: Context, feed: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
     """Delivered and pending rows per delivery month and equipment, event time = delivery."""
     valid = rc.valid_stage(feed).filter(F.col("entregue") & F.col("entrega").isNotNull())
-    classified = rc.classify_stage(rc.reconcile_status(valid, ctx.keys), ctx.rules)
+    classified = rc.classify_stage(rc.reconcile_status(valid, fixed_keys(ctx)), ctx.rules)
     month = year_month("entrega")
     keyed = classified.withColumn("mes", month).withColumn(
         "_mes_ts", F.to_timestamp(F.concat(F.col("mes"), F.lit("-01")), "yyyy-MM-dd")
