@@ -50,16 +50,15 @@ class PendingStatus:
         old_status = self.status.read(before, schema=STATUS_SCHEMA)
 
         batch = rc.valid_stage(new_rows)
-        merged = rc.latest_per_key(cur.unionByName(batch))
-        keys = rc.registered_keys(registry_flat)
+        self.current.commit(rc.latest_per_key(cur.unionByName(batch)), version)
+        self.keys.commit(rc.registered_keys(registry_flat), version)
+        merged_v = self.current.read(version)
+        keys = self.keys.read(version)
         batch_keys = batch.select(rc.stage_key()[0].alias("pedido"), rc.stage_key()[1].alias("logger"))
         added = keys.join(old_keys, ["pedido", "logger"], "left_anti")
         removed = old_keys.join(keys, ["pedido", "logger"], "left_anti")
         touched = batch_keys.unionByName(added).unionByName(removed).distinct()
 
-        self.current.commit(merged, version)
-        self.keys.commit(keys, version)
-        merged_v = self.current.read(version)
         fresh = rc.reconcile_status(merged_v.join(touched, ["pedido", "logger"], "left_semi"), keys).select(
             "pedido", "logger", "entregue", "entrega", "loaded_at", "status"
         )
