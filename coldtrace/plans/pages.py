@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions.dates import br_date, lenient_br_date
 from coldtrace.operators import pages as pg
 from coldtrace.plans.context import Context
+from coldtrace.session import materialize
 
 WORKLIST_EQUIPMENT = "Sensor web"
 
@@ -69,10 +70,12 @@ def snapshot_history_diff(spark: SparkSession, base: str) -> DataFrame:
 
     Each page's pending set is keyed by (page, order, logger); the set of
     the previous page is re-keyed to its successor, so one full outer join
-    compares every page with its predecessor at once.
+    compares every page with its predecessor at once.  The parsed
+    documents feed both the ranks and the records, so they are written
+    once rather than audited and parsed twice.
     """
     t = Context(spark, base).t
-    docs = pg.documents(t.saved_pages)
+    docs = materialize(pg.documents(t.saved_pages), "page_documents")
     ranks = _page_ranks(docs, t.saved_pages)
     succ = ranks.select(F.col("page_id").alias("anterior"), F.col("pos").alias("_prev_pos")).join(
         ranks.select(F.col("page_id"), (F.col("pos") - 1).alias("_prev_pos")), "_prev_pos"
