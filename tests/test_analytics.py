@@ -120,11 +120,13 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [pending.zero_registered_detail, pending.order_summary, pending.pending_breakdowns, dashboard.sla_rows,
-     dashboard.stage_panels, pending.classified_stage],
-)
+def batch_jobs():
+    from test_sql_statements import JOBS
+
+    return [JOBS[name] for name in sorted(JOBS)] + [analytics.approx_distinct_pending_orders, dashboard.sla_days_quantiles]
+
+
+@pytest.mark.parametrize("job", batch_jobs(), ids=lambda f: f.__name__)
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small, job):
     text = plan_text(job(spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
