@@ -94,7 +94,11 @@ def stage_key(prefix: str = "") -> tuple:
 
 
 def reconcile_status(stage_valid: DataFrame, keys: DataFrame) -> DataFrame:
-    """Label valid stage rows and add ``chave``; row count is unchanged."""
+    """Label valid stage rows and add ``chave``; row count is unchanged.
+
+    Columns beyond the stage columns (such as a validity flag) are carried
+    through unchanged.
+    """
     k = keys.select(F.col("pedido").alias("_k_pedido"), F.col("logger").alias("_k_logger"), F.lit(True).alias("_hit"))
     s = stage_valid.select(*stage_valid.columns, utrim("pedido").alias("_t_pedido"), utrim("logger").alias("_t_logger"))
     j = s.join(
@@ -106,7 +110,7 @@ def reconcile_status(stage_valid: DataFrame, keys: DataFrame) -> DataFrame:
         .otherwise(F.lit(STATUS_PENDING))
     )
     return j.select(
-        *STAGE_FIELDS,
+        *stage_valid.columns,
         status.alias("status"),
         F.concat(F.col("_t_pedido"), F.lit("-"), F.col("_t_logger")).alias("chave"),
     )

@@ -64,26 +64,30 @@ def scalar(df: DataFrame):
 def report_totals(spark: SparkSession, base: str, deadline_days: int = DEFAULT_DEADLINE_DAYS) -> DataFrame:
     """One row of run totals.
 
-    The stage counts come from one aggregation over the classified rows;
-    rejected rows, deadline rows and registry-only rows are scalar
-    subqueries with plans of their own.
+    Rejected rows and every stage count come from one pass: all feed rows
+    are reconciled with their validity flag and the counts look at valid
+    rows only.  Deadline rows and registry-only rows are scalar subqueries
+    with plans of their own.
     """
     ctx = Context(spark, base)
+    judged = rc.validate_stage(ctx.t.stage_rows)
+    cl = rc.classify_stage(rc.reconcile_status(judged, ctx.keys), ctx.rules)
+    ok = F.col("valid")
     st = F.col("status")
-    pending = st == rc.STATUS_PENDING
-    main = ctx.classified.agg(
-        F.count(F.lit(1)).alias("linhas_stage"),
-        F.count_if(F.col("entregue")).alias("linhas_entregues"),
-        F.count_if(~F.col("entregue")).alias("linhas_transito"),
+    pending = ok & (st == rc.STATUS_PENDING)
+    main = cl.agg(
+        F.count_if(~ok).alias("linhas_invalidas"),
+        F.count_if(ok).alias("linhas_stage"),
+        F.count_if(ok & F.col("entregue")).alias("linhas_entregues"),
+        F.count_if(ok & ~F.col("entregue")).alias("linhas_transito"),
         F.count_if(pending).alias("linhas_pendentes"),
-        F.count_if(st == rc.STATUS_REGISTERED).alias("linhas_inseridas"),
+        F.count_if(ok & (st == rc.STATUS_REGISTERED)).alias("linhas_inseridas"),
         F.countDistinct(F.when(pending, F.col("pedido"))).alias("pedidos_pendentes"),
         F.countDistinct(F.when(pending, F.col("logger"))).alias("loggers_pendentes"),
     )
-    invalid = rc.validate_stage(ctx.t.stage_rows).filter(~F.col("valid"))
     return main.select(
-        scalar(invalid).alias("linhas_invalidas"),
-        "linhas_stage", "linhas_entregues", "linhas_transito", "linhas_pendentes", "linhas_inseridas",
+        "linhas_invalidas", "linhas_stage", "linhas_entregues", "linhas_transito", "linhas_pendentes",
+        "linhas_inseridas",
         scalar(sla_rows_of(ctx, deadline_days)).alias("linhas_sla"),
         scalar(registry_only_from(ctx)).alias("so_registro"),
         "pedidos_pendentes", "loggers_pendentes",
