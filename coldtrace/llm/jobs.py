@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import pieces, token_files, toxicity, warc
+from coldtrace.llm import pieces, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     documents = _table(spark, base, "documents")
     scored = toxicity.score_documents(documents, toxicity_model(spark, base, documents))
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "starts", "ends")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, base, "documents"), shingle=3, max_bits=3)
