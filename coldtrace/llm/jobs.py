@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import pieces, simhash, token_files, toxicity, warc
+from coldtrace.llm import decontamination, pieces, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, base, "documents"), shingle=3, max_bits=3)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain a benchmark item, with up to a fifth of its words edited."""
+    return decontamination.find_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
