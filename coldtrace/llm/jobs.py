@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, pieces, simhash, token_files, toxicity, warc
+from coldtrace.llm import decontamination, pieces, simhash, suffix_tree_lm, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -53,3 +53,11 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain a benchmark item, with up to a fifth of its words edited."""
     return decontamination.find_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a model of those that are not held out."""
+    documents = _table(spark, base, "documents")
+    held_out = suffix_tree_lm.held_out()
+    scored = suffix_tree_lm.score(documents, *suffix_tree_lm.fit(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
