@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, pieces, simhash, suffix_tree_lm, token_files, toxicity, warc
+from coldtrace.llm import decontamination, pieces, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = suffix_tree_lm.held_out()
     scored = suffix_tree_lm.score(documents, *suffix_tree_lm.fit(documents.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base: str, every: int = 50) -> DataFrame:
+    """The five best matches among all vectors for those whose id is divisible by ``every``."""
+    vectors = top_k.quantized(_table(spark, base, "embeddings"))
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k=5)
