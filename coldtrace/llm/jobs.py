@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, pieces, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
+from coldtrace.llm import decontamination, personal_data, pieces, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def nearest_vectors(spark: SparkSession, base: str, every: int = 50) -> DataFram
     """The five best matches among all vectors for those whose id is divisible by ``every``."""
     vectors = top_k.quantized(_table(spark, base, "embeddings"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k=5)
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the fixed forms, and all spans."""
+    return personal_data.span_report(_table(spark, base, "documents"))
