@@ -34,3 +34,20 @@ def open_file(path: str):
     folder, name = path.rsplit("/", 1)
     store, inner = _open(folder)
     return store.open_input_file(f"{inner}/{name}")
+
+
+def write_named(folder: str, name: str, data: bytes) -> None:
+    """Write a file whose name and content depend on the data alone, so a task that runs again writes the same."""
+    store, path = _open(folder)
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
+        out.write(data)
+
+
+def read_named(folder: str, name: str) -> bytes | None:
+    """The content of a file that ``write_named`` wrote, or None if there is none."""
+    store, path = _open(folder)
+    if store.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
+        return None
+    with store.open_input_file(f"{path}/{name}") as f:
+        return f.read()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, personal_data, pieces, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
+from coldtrace.llm import decontamination, personal_data, pieces, repeated_text, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, base: str, every: int = 50) -> DataFram
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document: counts and digest of the fixed forms, and all spans."""
     return personal_data.span_report(_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes and more from earlier ones."""
+    return repeated_text.without_repeats(_table(spark, base, "documents"))

@@ -167,6 +167,23 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, starts array<long>, ends array<long>")
 
 
+def tokenized(documents: DataFrame, model: str) -> DataFrame:
+    """``doc_id``, ``ids`` and whether they decode to the very text (``lossless``), one row per input row.
+
+    A null text counts as empty.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model)
+        for rows in _rows(batches):
+            texts = [t or "" for _, t in rows]
+            ids = codec.encode(texts)
+            same = [a == b for a, b in zip(texts, codec.decode(ids), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows], pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], names=["doc_id", "ids", "lossless"])
+
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
+
+
 def piece_digests(documents: DataFrame, model: str) -> DataFrame:
     """Encode and decode every text and return digests of both, to compare runs or tokenizer versions.
 

@@ -183,3 +183,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
         components = connected_components(fingerprint_links(distinct, max_bits))
         distinct = materialize(distinct.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("id")), "fingerprint-components")
     return prints.join(distinct, "fingerprint", "left").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("id").alias("component_id"))
+
+
+def one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
+
+    Of rows that repeat that doc_id one stays.  Rows without doc_id belong to
+    no group and all stay.
+    """
+    groups = near_duplicates(documents, shingle, max_bits)
+    first = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where("doc_id is null"))

@@ -205,6 +205,17 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, starts array<long>, ends array<long>")
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that score below ``threshold``."""
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([model.score(t or "")[0] < threshold for t in b.column(place).to_pylist()], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is kept from learning: one fold of ``folds``, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
