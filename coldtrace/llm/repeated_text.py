@@ -29,7 +29,7 @@ from coldtrace.llm.chunks import groups
 from coldtrace.llm.files import read_named, write_named
 from coldtrace.session import materialize, work_dir
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 24
 BATCH_BYTES, SHARE_BYTES, LEAST_SHARES = 4_000_000, 64_000_000, 512
 HASH_BYTES = 5  # of a gram's hash, beside its share; more hits cost time, not correctness
 A, B, C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
@@ -72,6 +72,12 @@ class Batch:
         more = span - size
         return (np.minimum(least[: len(least) - more], least[more:]) if more else least)[self.places]
 
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Neighbouring stretches of a text with the same smallest gram: its hash, the text, and how many they are."""
+        least = self.least_grams()
+        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(least)), bool), (least[1:] != least[:-1]) | (self.document[1:] != self.document[:-1]))))
+        return least[new], self.document[new], np.diff(np.append(new, len(least)))
+
     def stretches(self, chosen: np.ndarray) -> np.ndarray:
         """Keys of the chosen stretches."""
         return self._keys(LENGTH)[self.places[chosen]]
@@ -190,7 +196,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     # Smallest gram hashes that more than one batch has.
     def grams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, _, texts in load(rows):
-            for share, keys in dealt(texts.least_grams(), shares):
+            for share, keys in dealt(texts.runs()[0], shares):
                 yield row(share, batch, _short(keys).tobytes())
 
     def common(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,12 +215,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     def candidates(batch: int, texts: Batch) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that another document may have, and their keys."""
-        different, at = np.unique(texts.least_grams(), return_inverse=True)
+        least, document, sizes = texts.runs()
+        different, at = np.unique(least, return_inverse=True)
         shared = _answered(common_grams, batch, len(different))
         low, high = np.full(len(different), len(texts.sizes)), np.zeros(len(different), np.int64)
-        np.minimum.at(low, at, texts.document)
-        np.maximum.at(high, at, texts.document)
-        chosen = np.flatnonzero((shared | (low < high))[at])
+        np.minimum.at(low, at, document)
+        np.maximum.at(high, at, document)
+        chosen = np.flatnonzero(np.repeat((shared | (low < high))[at], sizes))
         return chosen, texts.stretches(chosen) if len(chosen) else np.zeros(0, np.uint64)
 
     # Suffix keys that an earlier batch has.
