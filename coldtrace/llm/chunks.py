@@ -15,20 +15,22 @@ class ChunkMemory:
     """Remembers what ``encode`` made of each chunk, for at most ``limit`` chunks.
 
     ``encode`` takes a list of chunks and returns one value for each.  When
-    the memory is full it starts anew, which costs time but changes no result.
+    half of the memory is full, chunks that are not used again before the other
+    half is full are forgotten; that costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Hashable]], limit: int = 400_000):
-        self._encode, self._limit, self._known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[Hashable]], limit: int = 1_000_000):
+        self._encode, self._half, self._known, self._older = encode, limit // 2, {}, {}
 
     def __call__(self, texts: list[list[str]]) -> list[list]:
         """The values of the chunks of each text."""
+        if len(self._known) > self._half:
+            self._known, self._older = {}, self._known
         new = set().union(*texts).difference(self._known)
-        if len(self._known) + len(new) > self._limit:
-            self._known = {}
-            new = set().union(*texts)
-        if new:
-            missing = list(new)
+        again = new.intersection(self._older)
+        self._known.update(zip(again, map(self._older.__getitem__, again), strict=True))
+        missing = list(new.difference(again))
+        if missing:
             self._known.update(zip(missing, self._encode(missing), strict=True))
         get = self._known.__getitem__
         return [list(map(get, chunks)) for chunks in texts]
