@@ -124,7 +124,8 @@ def span_text(spans: str) -> Column:
 
 def span_report(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, how many matches each form has, a digest of them, and all spans as text."""
-    counts = [F.size(F.filter("_base", lambda m, n=n: m["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(KINDS)]
+    of_kind = lambda n: F.size(F.filter("_base", lambda m: m["kind"] == n)).cast("long")
+    counts = [of_kind(n).alias(f"n_{kind}") for n, kind in enumerate(KINDS)]
     return personal_spans(documents.select("doc_id", "text")).select("doc_id", *counts, F.sha2(span_text("_base"), 256).alias("base_sha256"), span_text("_spans").alias("spans"))
 
 
