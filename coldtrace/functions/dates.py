@@ -85,7 +85,8 @@ def lenient_br_date(text: str | Column) -> Column:
     date is rewritten, any other text is returned unchanged.
     """
     t = _c(text)
-    parsed = F.try_to_date(F.substring(t, 1, 10), "yyyy-M-d")
+    day = F.substring(t, 1, 10)
+    parsed = F.when(day.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(day, "yyyy-M-d"))
     return F.when(F.instr(t, "-") > 0, F.coalesce(date_br_text(parsed), t)).otherwise(t)
 
 

@@ -104,13 +104,16 @@ def audit(pages: DataFrame) -> DataFrame:
     )
 
 
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def documents(pages: DataFrame) -> DataFrame:
     """Parsed documents of valid pages whose JSON text is valid.
 
     Columns: page_id, generated_at, stage (NULL when the key is absent).
     """
     a = audit(pages).filter(F.col("valido"))
-    doc = a.select("page_id", F.from_json("_json", DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("d"))
+    doc = a.select("page_id", F.from_json("_json", DOCUMENT_SCHEMA, STRICT_JSON).alias("d"))
     ok = doc.filter(F.col("d").isNotNull() & F.col("d._corrupt_record").isNull())
     return ok.select("page_id", F.coalesce(F.col("d.generatedAt"), F.lit("")).alias("generated_at"), F.col("d.stage").alias("stage"))
 

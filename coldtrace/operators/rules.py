@@ -19,29 +19,20 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.text import utrim
 
-# Largest rule table that is shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the frame provably holds few rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 class RuleTables:
-    """The three classification rule tables, checked for size once."""
+    """The three classification rule tables; Spark ships them to the tasks while they are small."""
 
     def __init__(self, prefix_rules: DataFrame, thermal_rules: DataFrame, modal_aliases: DataFrame):
-        self.prefix = bounded_broadcast(
+        self.prefix = (
             prefix_rules.select(F.col("prefix").alias("_rule_prefix"), F.col("equipamento").alias("_rule_equip"))
         )
-        self.thermal = bounded_broadcast(
+        self.thermal = (
             thermal_rules.select(
                 F.col("faixa_termica").alias("_rule_faixa"), F.col("tipo_termico").alias("_rule_tipo")
             )
         )
-        self.modal = bounded_broadcast(
+        self.modal = (
             modal_aliases.select(F.col("alias").alias("_rule_alias"), F.col("modal").alias("_rule_modal"))
         )
         self._lengths: list[int] | None = None

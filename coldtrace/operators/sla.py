@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.dates import date_literal, year_month
 from coldtrace.functions.text import utrim
-from coldtrace.operators.rules import RuleTables, bounded_broadcast
+from coldtrace.operators.rules import RuleTables
 
 DEFAULT_DEADLINE_DAYS = 3
 SLA_COLUMNS = [
@@ -46,7 +46,7 @@ def sla_rows(
 ) -> DataFrame:
     """One row per usable registration of a delivered logger with days to registration and the verdict."""
     reg = registry.filter(F.col("usable")).select("order_item_id", "pedido", "logger", "cliente", "inclusao")
-    excl = bounded_broadcast(exclusions.select(utrim("pedido").alias("pedido")).distinct())
+    excl = exclusions.select(utrim("pedido").alias("pedido"))
     reg = reg.join(excl, "pedido", "left_anti")
     joined = reg.join(delivered_by_key(stage_valid, rules), ["pedido", "logger"], "inner")
     if sla_data_min is not None:

@@ -16,11 +16,6 @@ from coldtrace.operators.rules import RuleTables
 from coldtrace.sources.tables import Tables
 
 
-# Rule tables checked once per session and folder: their size check and
-# prefix lengths are small driver-side facts worth keeping between jobs.
-_RULES: dict[tuple[int, str], RuleTables] = {}
-
-
 class Context:
     """Derived frames of one folder of base tables, each built lazily and at most once."""
 
@@ -31,12 +26,7 @@ class Context:
 
     @cached_property
     def rules(self) -> RuleTables:
-        key = (id(self.spark), self.base)
-        if key not in _RULES:
-            rules = RuleTables.from_tables(self.t)
-            rules.prefix_lengths
-            _RULES[key] = rules
-        return _RULES[key]
+        return RuleTables.from_tables(self.t)
 
     @cached_property
     def stage_valid(self) -> DataFrame:

@@ -107,7 +107,8 @@ class MonthStore:
         run = uuid.uuid4().hex
         folder = f"{self.path}/runs/{run}"
         df.write.partitionBy(MONTH_COLUMN).parquet(folder)
-        months = self.spark.read.parquet(folder).select(
+        # The declared type keeps a month such as '05' as it was written.
+        months = self.spark.read.schema(df.schema).parquet(folder).select(
             F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("")).alias("mes")
         ).distinct()
         prev = self.manifest.read(schema=MANIFEST_SCHEMA)

@@ -17,10 +17,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs are planned for (adaptive execution, UTC, UI off)."""
+def build_session(master: str = "local[*]", **conf: str) -> SparkSession:
+    """A session with the settings the jobs are planned for (adaptive execution, UTC, UI off).
+
+    The number of shuffle partitions is the cluster's to set.
+    """
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -57,28 +57,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose stored columns have been checked against the declared schema
-# in this process; reading the footer again for every job costs planning time.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def check_columns(spark: SparkSession, base: str, name: str) -> None:
     """Fail when the stored table lacks a declared column."""
-    key = (table_path(base, name), name)
-    if key in _CHECKED:
-        return
-    stored = set(spark.read.parquet(key[0]).columns)
+    stored = set(spark.read.parquet(table_path(base, name)).columns)
     missing = [f.name for f in schema_of(name).fields if f.name not in stored]
     if missing:
         raise MissingColumnError(f"{name}: missing columns {missing}")
-    _CHECKED.add(key)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one base table with its declared columns and types.
 
-    The declared schema is handed to the reader, so planning needs no
-    footer read; the stored columns are checked once per path.
+    The stored columns are checked on every read, since a file may change
+    between two jobs of one session.
     """
     check_columns(spark, base, name)
     return spark.read.schema(schema_of(name)).parquet(table_path(base, name))

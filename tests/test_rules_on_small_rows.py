@@ -171,3 +171,20 @@ def test_results_do_not_depend_on_partitioning(classified):
     a = sorted(map(tuple, rp.order_summary(detail).collect()))
     b = sorted(map(tuple, rp.order_summary(detail.repartition(7, "logger")).collect()))
     assert a == b
+
+
+def test_a_new_rule_and_a_lost_column_take_effect_in_the_same_session(spark, small, tmp_path):
+    from coldtrace.plans import pending
+    from coldtrace.sources.tables import SCHEMAS, MissingColumnError, read_table
+
+    base = str(tmp_path)
+    for name in SCHEMAS:
+        read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    kinds = lambda: {r[0] for r in pending.classified_stage(spark, base).select("equipamento_cls").distinct().collect()}
+    assert "Novo" not in kinds()
+    letters = [(chr(c), "Novo") for c in range(65, 91)]
+    spark.createDataFrame(letters, "prefix string, equipamento string").write.mode("append").parquet(f"{base}/prefix_rules.parquet")
+    assert "Novo" in kinds()
+    read_table(spark, small, "stage_rows").drop("uf").write.mode("overwrite").parquet(f"{base}/stage_rows.parquet")
+    with pytest.raises(MissingColumnError):
+        pending.classified_stage(spark, base)
