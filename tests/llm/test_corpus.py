@@ -74,8 +74,9 @@ def test_index_finds_every_pair_within_the_limit():
     assert found == {(a, b) for a in range(len(values)) for b in np.flatnonzero(np.bitwise_count(values ^ values[a]) <= 3).tolist()}
 
 
-def test_top_k_matches_all_products(spark):
+def test_top_k_matches_all_products(spark, monkeypatch):
     rng = np.random.default_rng(2)
+    monkeypatch.setattr(top_k, "LEAF", 8)  # so that small tables make deep trees
     rows = [(k, [float(x) for x in rng.normal(size=6).astype(np.float32)]) for k in range(300)]
     rows += [(300, rows[0][1]), (301, rows[0][1]), (350, None), (400, [float("nan")] * 6), (450, [None] * 6)]
     vectors = top_k.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
