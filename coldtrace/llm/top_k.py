@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coldtrace.session import materialize
 
 VECTORS, QUERIES = 1024, 4096  # about so many in a block
-LEAF, SHRINK = 256, 0.7
+LEAF, SHRINK = 256, 0.85
 
 
 @dataclass
