@@ -136,7 +136,7 @@ def pending_report_tables(
     tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
     tables.append(("Sem data entrega", bucket["sem_entrega"], True))
     stem = f"{report}_pendentes_"
-    csvs = [(stem + "analitico", stored), (f"{stem}antes_{dtext}", bucket["antes"]), (f"{stem}apos_{dtext}", bucket["apos"])]
+    csvs = [(stem + "analitico", rp.detail_order(stored)), (f"{stem}antes_{dtext}", bucket["antes"]), (f"{stem}apos_{dtext}", bucket["apos"])]
     w.write_all(tables, csvs)
     order = [before_name, after_name, "Resumo corte entrega", "Resumo pedidos antes", "Resumo pedidos apos",
              DETAIL_TABLE, "Resumo por pedido"]
@@ -153,7 +153,7 @@ def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
     tables = [("Resumo por pedido", rp.order_summary(stored, sort_by="coleta_max"), False)]
     tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
-    w.write_all(tables, [("syos_pendentes_pedidos_zerados_orders", stored)])
+    w.write_all(tables, [("syos_pendentes_pedidos_zerados_orders", rp.detail_order(stored))])
     return stored, lambda: w.manifest([DETAIL_TABLE, "Resumo por pedido"] + [n for n, _ in BREAKDOWN_TABLES])
 
 

@@ -69,11 +69,9 @@ def pending_incremental_refresh(spark: SparkSession, base: str, root: str | None
 
 
 def registry_incremental_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Merge the registry tables by id into the flat registration table."""
+    """Merge new and changed rows of the registry tables by id into the flat registration table."""
     root = root or work_dir(spark, "registry_incremental_upsert")
     t = Context(spark, base).t
     up = RegistryUpsert(spark, root)
-    version = (up.flat.latest() or 0) + 1
-    up.apply(t.reg_orders, t.reg_order_items, t.reg_devices, version)
+    up.apply(t.reg_orders, t.reg_order_items, t.reg_devices)
     return up.read()
-

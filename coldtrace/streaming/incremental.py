@@ -1,18 +1,19 @@
 """Incremental maintenance of per-logger status and of the flat registry.
 
-Both keep their state as versioned tables (one committed version per
-batch), so a run that stops half way leaves the last committed state in
-place and a replayed batch rewrites its own version.
-
-``PendingStatus`` is driven by the streaming file source over the feed:
-each micro-batch holds only feed rows not seen before.  The registry is
-re-read per batch and compared with the keys stored in the state, so
-only keys with new feed rows or a changed registration are re-labelled;
-all other status rows are carried over unchanged.
-
-``RegistryUpsert`` merges batches of registry rows by id and re-derives
-only the flat rows whose item, order or device changed, which completes
-items whose order or device arrived after them.
+Both keep all their tables in one versioned state, committed under a single
+marker: a run that stops half way leaves the last committed state in place,
+and a replayed batch that was committed changes nothing.
+
+``PendingStatus`` is driven by the streaming file source over the feed: each
+micro-batch holds only feed rows not seen before and is labelled with the
+registrations already known.  After the feed, the registry is read once per
+run, and the keys whose registration changed are labelled again, also when no
+feed rows arrived.
+
+``RegistryUpsert`` merges batches of registry rows by id.  Rows that are
+already known unchanged are set aside first; only the flat rows whose item,
+order or device changed are derived again, which completes items whose order
+or device arrived after them.
 """
 
 from __future__ import annotations
@@ -21,60 +22,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.operators import reconcile as rc
-from coldtrace.sinks.storage import VersionedTable
+from coldtrace.session import materialize
+from coldtrace.sinks.storage import VersionedTables
 from coldtrace.sources.tables import schema_of
 
+KEY = ["pedido", "logger"]
 STATUS_SCHEMA = "pedido string, logger string, entregue boolean, entrega timestamp_ntz, loaded_at timestamp_ntz, status string"
 KEYS_SCHEMA = "pedido string, logger string"
 FLAT_SCHEMA = (
     "order_item_id long, fk_order long, fk_device long, order_code string, serial_number string, pedido string, "
     "logger string, usable boolean, cliente string, inclusao timestamp_ntz, item_status string"
 )
+# Versions kept free after each feed batch for changes of the registry alone.
+VERSIONS_PER_BATCH = 1_000_000
 
 
 class PendingStatus:
     """Per-logger status table kept current batch by batch (current rows, keys, status)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.current = VersionedTable(spark, f"{self.root}/current")
-        self.keys = VersionedTable(spark, f"{self.root}/keys")
-        self.status = VersionedTable(spark, f"{self.root}/status")
+        schemas = {"current": schema_of("stage_rows"), "keys": KEYS_SCHEMA, "status": STATUS_SCHEMA}
+        self.state = VersionedTables(spark, f"{root.rstrip('/')}/state", schemas)
 
     def apply(self, new_rows: DataFrame, registry_flat: DataFrame, version: int) -> None:
         """Merge new feed rows and the registry as it stands now; commit ``version``."""
-        before = self.status.latest(before=version)
-        cur = self.current.read(before, schema=schema_of("stage_rows"))
-        old_keys = self.keys.read(before, schema=KEYS_SCHEMA)
-        old_status = self.status.read(before, schema=STATUS_SCHEMA)
-
-        batch = rc.valid_stage(new_rows)
-        self.current.commit(rc.latest_per_key(cur.unionByName(batch)), version)
-        self.keys.commit(rc.registered_keys(registry_flat), version)
-        merged_v = self.current.read(version)
-        keys = self.keys.read(version)
-        batch_keys = batch.select(rc.stage_key()[0].alias("pedido"), rc.stage_key()[1].alias("logger"))
-        added = keys.join(old_keys, ["pedido", "logger"], "left_anti")
-        removed = old_keys.join(keys, ["pedido", "logger"], "left_anti")
-        touched = batch_keys.unionByName(added).unionByName(removed).distinct()
-
-        fresh = rc.reconcile_status(merged_v.join(touched, ["pedido", "logger"], "left_semi"), keys).select(
-            "pedido", "logger", "entregue", "entrega", "loaded_at", "status"
-        )
-        kept = old_status.join(touched, ["pedido", "logger"], "left_anti")
-        self.status.commit(kept.unionByName(fresh), version)
+        self._commit(new_rows, rc.registered_keys(registry_flat), version)
+
+    def add_rows(self, new_rows: DataFrame, version: int) -> None:
+        """Merge new feed rows, labelled with the registrations already known; commit ``version``."""
+        self._commit(new_rows, None, version)
+
+    def refresh_registrations(self, registry_flat: DataFrame) -> None:
+        """Label the keys again whose registration changed; without any change nothing is written."""
+        latest = self.state.latest()
+        known = self.state.table("keys", latest)
+        keys = materialize(rc.registered_keys(registry_flat), "registered-keys")
+        if keys.join(known, KEY, "left_anti").isEmpty() and known.join(keys, KEY, "left_anti").isEmpty():
+            return
+        self._commit(None, keys, (latest or 0) + 1)
+
+    def _commit(self, new_rows: DataFrame | None, new_keys: DataFrame | None, version: int) -> None:
+        if self.state.path(version) is not None:
+            return
+        before, folder = self.state.latest(before=version), self.state.begin(version)
+        current, known, status = (self.state.table(name, before) for name in ("current", "keys", "status"))
+        touched = []
+        if new_rows is not None:
+            batch = rc.valid_stage(new_rows)
+            current = rc.latest_per_key(current.unionByName(batch))
+            pedido, logger = rc.stage_key()
+            touched.append(batch.select(pedido.alias("pedido"), logger.alias("logger")))
+        current = self.state.write(folder, "current", current)
+        keys = self.state.write(folder, "keys", known if new_keys is None else new_keys)
+        if new_keys is not None:
+            touched += [keys.join(known, KEY, "left_anti"), known.join(keys, KEY, "left_anti")]
+        changed = touched[0]
+        for more in touched[1:]:
+            changed = changed.unionByName(more)
+        changed = materialize(changed.distinct(), "changed-keys")
+        fresh = rc.reconcile_status(current.join(changed, KEY, "left_semi"), keys).select(*status.columns)
+        self.state.write(folder, "status", status.join(changed, KEY, "left_anti").unionByName(fresh))
+        self.state.finish(folder)
 
     def read(self) -> DataFrame:
-        return self.status.read(schema=STATUS_SCHEMA)
+        return self.state.table("status", self.state.latest())
 
 
 def run_pending_refresh(feed_stream: DataFrame, registry_loader, root: str) -> PendingStatus:
-    """Drain the feed stream into the status table; ``registry_loader()`` gives the flat registry."""
+    """Drain the feed stream into the status table, then apply registry changes.
+
+    ``registry_loader()`` gives the flat registry as it stands now.
+    """
     state = PendingStatus(feed_stream.sparkSession, root)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, registry_loader(), batch_id)
+        state.add_rows(batch, (batch_id + 1) * VERSIONS_PER_BATCH)
 
     q = (
         feed_stream.writeStream.foreachBatch(step)
@@ -85,48 +107,53 @@ def run_pending_refresh(feed_stream: DataFrame, registry_loader, root: str) -> P
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    state.refresh_registrations(registry_loader())
     return state
 
 
-def _upsert_by_id(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch`` replace rows of ``prev`` with the same id; one row per id."""
-    cols = prev.columns
-    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_r")).select("_r.*")
-    return prev.join(one_per_id.select("id"), "id", "left_anti").unionByName(one_per_id.select(*cols))
+def _changes(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per id of ``batch``, without those that ``known`` already holds unchanged."""
+    cols = known.columns
+    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*cols)).alias("_r")).select("_r.*")
+    return materialize(one_per_id.subtract(known), "registry-changes")
 
 
 class RegistryUpsert:
     """Registry tables merged by id batch by batch, with the flat registration table."""
 
+    TABLES = ("reg_orders", "reg_order_items", "reg_devices")
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.orders = VersionedTable(spark, f"{self.root}/reg_orders")
-        self.items = VersionedTable(spark, f"{self.root}/reg_order_items")
-        self.devices = VersionedTable(spark, f"{self.root}/reg_devices")
-        self.flat = VersionedTable(spark, f"{self.root}/flat")
-
-    def apply(self, orders: DataFrame, items: DataFrame, devices: DataFrame, version: int) -> None:
-        before = self.flat.latest(before=version)
-        o_prev = self.orders.read(before, schema=schema_of("reg_orders"))
-        i_prev = self.items.read(before, schema=schema_of("reg_order_items"))
-        d_prev = self.devices.read(before, schema=schema_of("reg_devices"))
-        f_prev = self.flat.read(before, schema=FLAT_SCHEMA)
-
-        self.orders.commit(_upsert_by_id(o_prev, orders), version)
-        self.items.commit(_upsert_by_id(i_prev, items), version)
-        self.devices.commit(_upsert_by_id(d_prev, devices), version)
-        o, i, d = self.orders.read(version), self.items.read(version), self.devices.read(version)
-
-        changed_items = (
+        schemas = {name: schema_of(name) for name in self.TABLES} | {"flat": FLAT_SCHEMA}
+        self.state = VersionedTables(spark, f"{root.rstrip('/')}/state", schemas)
+
+    def apply(self, orders: DataFrame, items: DataFrame, devices: DataFrame, version: int | None = None) -> None:
+        """Merge a batch and commit it as ``version`` (by default the next one); known rows alone commit nothing."""
+        version = self.state.next_version() if version is None else version
+        if self.state.path(version) is not None:
+            return
+        before = self.state.latest(before=version)
+        known = [self.state.table(name, before) for name in self.TABLES]
+        new = [_changes(old, batch) for old, batch in zip(known, (orders, items, devices), strict=True)]
+        if all(rows.isEmpty() for rows in new):
+            return
+        folder = self.state.begin(version)
+        o, i, d = (
+            self.state.write(folder, name, old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
+            for name, old, rows in zip(self.TABLES, known, new, strict=True)
+        )
+        orders, items, devices = new
+        changed = (
             items.select("id")
             .unionByName(i.join(orders.select(F.col("id").alias("fk_order")), "fk_order", "left_semi").select("id"))
             .unionByName(i.join(devices.select(F.col("id").alias("fk_device")), "fk_device", "left_semi").select("id"))
             .distinct()
         )
-        fresh = rc.registry_extract(o, i.join(changed_items, "id", "left_semi"), d)
-        kept = f_prev.join(changed_items.withColumnRenamed("id", "order_item_id"), "order_item_id", "left_anti")
-        self.flat.commit(kept.unionByName(fresh), version)
+        changed = materialize(changed, "changed-items")
+        fresh = rc.registry_extract(o, i.join(changed, "id", "left_semi"), d)
+        kept = self.state.table("flat", before).join(changed.withColumnRenamed("id", "order_item_id"), "order_item_id", "left_anti")
+        self.state.write(folder, "flat", kept.unionByName(fresh))
+        self.state.finish(folder)
 
     def read(self) -> DataFrame:
-        return self.flat.read(schema=FLAT_SCHEMA)
+        return self.state.table("flat", self.state.latest())

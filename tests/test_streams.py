@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coldtrace.operators import reconcile as rc
+from coldtrace.plans import streams
 from coldtrace.plans.context import Context
+from coldtrace.sinks.storage import VersionedTables
 from coldtrace.sources.tables import SCHEMAS, STAGE_FIELDS, read_table
 from coldtrace.streaming import feed as fd
 from coldtrace.streaming.incremental import PendingStatus, RegistryUpsert, run_pending_refresh
@@ -140,3 +142,46 @@ def test_registry_upsert_any_batches_equal_full_extract(spark, small, scratch):
     assert multiset(up.read()) == want
     up.apply(part(t.reg_orders, 1), t.reg_order_items.limit(0), t.reg_devices.limit(0), 4)
     assert multiset(up.read()) == want
+
+
+def registry_files(spark, small, base, name, halves):
+    """Append the given halves (by id) of a registry table to its folder under ``base``."""
+    rows = read_table(spark, small, name)
+    rows.filter(F.pmod(F.col("id"), F.lit(2)).isin(halves)).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+
+@pytest.fixture
+def growing_base(spark, small, scratch):
+    """The small tables with half of the registered items; the other half arrives during the test."""
+    base = f"{scratch}/tables"
+    for name in SCHEMAS:
+        if name != "reg_order_items":
+            read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    registry_files(spark, small, base, "reg_order_items", [0])
+    return base
+
+
+def test_second_run_applies_new_registrations_without_new_feed_rows(spark, small, growing_base, scratch):
+    first = multiset(streams.pending_incremental_refresh(spark, growing_base, f"{scratch}/status"))
+    assert first == multiset(status_by_definition(spark, growing_base))
+    registry_files(spark, small, growing_base, "reg_order_items", [1])
+    second = multiset(streams.pending_incremental_refresh(spark, growing_base, f"{scratch}/status"))
+    assert second == multiset(status_by_definition(spark, growing_base)) != first
+    assert multiset(streams.pending_incremental_refresh(spark, growing_base, f"{scratch}/status")) == second
+
+
+def test_registry_upsert_recovers_from_a_stop_between_tables(spark, small, growing_base, scratch, monkeypatch):
+    write = VersionedTables.write
+
+    def stop_at_devices(self, folder, name, df):
+        if name == "reg_devices":
+            raise RuntimeError("stopped")
+        return write(self, folder, name, df)
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTables, "write", stop_at_devices)
+        with pytest.raises(RuntimeError, match="stopped"):
+            streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
+    registry_files(spark, small, growing_base, "reg_order_items", [1])
+    got = streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
+    assert multiset(got) == multiset(Context(spark, growing_base).registry)
