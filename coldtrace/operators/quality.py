@@ -38,12 +38,16 @@ def quality_profile(stage: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     blank = F.col("t") & F.col("v").isNotNull() & (utrim("v") == F.lit(""))
-    return per_value.groupBy("i", "coluna").agg(
-        F.sum("n").cast("long").alias("linhas"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulos"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("vazios"),
+    profile = per_value.groupBy("i", "coluna").agg(
+        F.sum("n").alias("linhas"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulos"),
+        F.sum(F.when(blank, F.col("n"))).alias("vazios"),
         F.count("v").alias("distintos"),
-    ).orderBy("i").drop("i")
+    )
+    # Start from the column list: an empty feed still has a row for each column.
+    names = stage.sparkSession.createDataFrame(list(enumerate(cols)), "i int, coluna string")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("linhas", "nulos", "vazios", "distintos")]
+    return names.join(profile, ["i", "coluna"], "left").orderBy("i").select("coluna", *counts)
 
 
 def duplicate_rows(stage: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Pending-logger reports: detail, cutoff split, order summaries, breakdowns.
 
 Per-order counts are computed with a grouped count joined back on the
-order code rather than a window over the order: the aggregation combines
-partially before the shuffle and the join is split by adaptive execution
-when one order is hot, while a window would put a hot order in one task.
+order code rather than a window over the order, which would put a hot order
+in one task.  The counts are stored before the join: adaptive execution splits
+a hot order's rows only if no aggregation stands between shuffle and join.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def with_order_count(df: DataFrame, key: str | Column, out: str = "qtd_pendentes
     """Add the number of rows sharing ``key`` to every row."""
     key_col = F.col(key) if isinstance(key, str) else key
     keyed = df.withColumn("_count_key", key_col)
-    counts = keyed.groupBy("_count_key").agg(F.count(F.lit(1)).alias(out))
+    counts = materialize(keyed.groupBy("_count_key").agg(F.count(F.lit(1)).alias(out)), "order-counts")
     return keyed.join(counts, "_count_key").drop("_count_key")
 
 
@@ -59,18 +59,26 @@ def detail_projection(classified: DataFrame) -> DataFrame:
     )
 
 
-def pending_detail(classified: DataFrame, equipment: str, without_orders: DataFrame | None = None) -> DataFrame:
-    """Pending rows of one equipment type with their order's pending count.
+def pending_rows(classified: DataFrame, equipment: str, without_orders: DataFrame | None = None) -> DataFrame:
+    """Pending rows of one equipment type, as summaries need them (no per-order count).
 
     ``without_orders`` (column ``pedido``, trimmed codes) removes whole
-    orders before counting.  The rows are materialized once before the
-    count is joined back, so the reconciliation upstream runs a single time.
+    orders; it is stored first, so that a hot order can be split in the join.
     """
     rows = classified.filter((F.col("status") == STATUS_PENDING) & (F.col("equipamento_cls") == F.lit(equipment)))
     if without_orders is not None:
-        drop = without_orders.select(F.col("pedido").alias("_drop_pedido"))
+        drop = materialize(without_orders.select(F.col("pedido").alias("_drop_pedido")), "left-out-orders")
         rows = rows.join(drop, utrim("pedido") == F.col("_drop_pedido"), "left_anti")
-    rows = materialize(detail_projection(rows))
+    return detail_projection(rows)
+
+
+def pending_detail(classified: DataFrame, equipment: str, without_orders: DataFrame | None = None) -> DataFrame:
+    """Pending rows of one equipment type with their order's pending count.
+
+    The rows are materialized once before the count is joined back, so the
+    reconciliation upstream runs a single time.
+    """
+    rows = materialize(pending_rows(classified, equipment, without_orders))
     return with_order_count(rows, "pedido").select(*DETAIL_COLUMNS)
 
 

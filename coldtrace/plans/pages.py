@@ -117,6 +117,11 @@ def newest_page(spark: SparkSession, base: str) -> tuple[int | None, str | None]
     return pid, doc[0]["generated_at"]
 
 
+def worklist_order(rows: DataFrame) -> DataFrame:
+    """Worklist order: pickup text descending, then order, then logger."""
+    return rows.orderBy(F.col("data_coleta").desc(), "pedido", "logger")
+
+
 def sensor_web_worklist(
     spark: SparkSession, base: str, now: _dt.datetime | None = None, equipment: str = WORKLIST_EQUIPMENT
 ) -> DataFrame:
@@ -146,5 +151,5 @@ def sensor_web_worklist(
             F.coalesce(F.col("uf"), F.lit("")).alias("uf"),
             F.lit("banco").alias("fonte"), F.lit(stamp).alias("gerado_em"),
         )
-    return out.orderBy(F.col("data_coleta").desc(), "pedido", "logger")
+    return worklist_order(out)
 

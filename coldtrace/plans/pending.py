@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coldtrace.operators import reconcile as rc
 from coldtrace.operators import reports as rp
 from coldtrace.plans.context import Context
-from coldtrace.session import work_dir
+from coldtrace.session import materialize, work_dir
 from coldtrace.sources.registry import JdbcSource, registry_tables
 from coldtrace.sources.tables import STAGE_COLUMNS, STAGE_FIELDS, schema_of
 
@@ -73,6 +73,11 @@ def classified_stage(spark: SparkSession, base: str) -> DataFrame:
     return Context(spark, base).classified
 
 
+def _pending_rows(spark: SparkSession, base: str, equipment: str) -> DataFrame:
+    """Pending rows for summaries, which do not show the per-order count."""
+    return rp.pending_rows(Context(spark, base).classified, equipment)
+
+
 def pending_detail(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
     """Report detail of pending loggers of one equipment type with each order's pending count."""
     return rp.pending_detail(Context(spark, base).classified, equipment)
@@ -86,7 +91,7 @@ def pending_prefix_detail(spark: SparkSession, base: str, equipment: str = "Outr
 def zero_registered_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders with pending Syos loggers and no usable registration at all."""
     ctx = Context(spark, base)
-    return rp.zero_registered_orders(rp.pending_detail(ctx.classified, "Syos"), ctx.registered_orders)
+    return rp.zero_registered_orders(rp.pending_rows(ctx.classified, "Syos"), ctx.registered_orders)
 
 
 def zero_registered_detail(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +102,8 @@ def zero_registered_detail(spark: SparkSession, base: str) -> DataFrame:
 
 def zero_registered_by_uf(spark: SparkSession, base: str) -> DataFrame:
     """Orders and loggers per state among pending Syos rows of zero-registered orders."""
-    return rp.group_counts(zero_registered_detail(spark, base), "uf")
+    ctx = Context(spark, base)
+    return rp.group_counts(rp.pending_rows(ctx.classified, "Syos", without_orders=ctx.registered_orders), "uf")
 
 
 def cutoff_split(
@@ -111,34 +117,34 @@ def cutoff_summary(
     spark: SparkSession, base: str, equipment: str = "Syos", cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
     """Orders and loggers before the cutoff, from it, without delivery and in total; four rows."""
-    return rp.cutoff_summary(cutoff_split(spark, base, equipment, cutoff), cutoff)
+    return rp.cutoff_summary(rp.cutoff_split(_pending_rows(spark, base, equipment), cutoff), cutoff)
 
 
 def order_summary(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
     """Per-order summary of pending loggers: count, state, modes, packaging, classes, dates, loggers."""
-    return rp.order_summary(pending_detail(spark, base, equipment))
+    return rp.order_summary(materialize(_pending_rows(spark, base, equipment)))
 
 
 def order_summary_text_dates(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
     """The per-order summary with dates compared as dd/MM/yyyy text."""
-    return rp.order_summary(pending_detail(spark, base, equipment), text_dates=True)
+    return rp.order_summary(materialize(_pending_rows(spark, base, equipment)), text_dates=True)
 
 
 def order_summary_by_cutoff(
     spark: SparkSession, base: str, equipment: str = "Syos", cutoff: _dt.datetime = rp.DEFAULT_CUTOFF
 ) -> DataFrame:
     """Per-order summaries computed separately before and from the cutoff."""
-    return rp.order_summary_by_cutoff(cutoff_split(spark, base, equipment, cutoff))
+    return rp.order_summary_by_cutoff(rp.cutoff_split(materialize(_pending_rows(spark, base, equipment)), cutoff))
 
 
 def pending_breakdowns(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:
     """Distinct orders and logger rows by state, mode, delivery month and thermal class."""
-    return rp.breakdowns(pending_detail(spark, base, equipment))
+    return rp.breakdowns(_pending_rows(spark, base, equipment))
 
 
 def pending_prefix_breakdown(spark: SparkSession, base: str, equipment: str = "Outros") -> DataFrame:
     """Distinct orders and logger rows of pending Outros loggers by serial prefix."""
-    return rp.group_counts(pending_prefix_detail(spark, base, equipment), "prefixo_logger")
+    return rp.group_counts(rp.with_prefix(_pending_rows(spark, base, equipment)), "prefixo_logger")
 
 
 def current_pending_detail(spark: SparkSession, base: str, equipment: str = "Syos") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from coldtrace.functions.dates import br_datetime, date_br_text
 from coldtrace.operators import reports as rp
 from coldtrace.plans.context import Context
-from coldtrace.plans.pages import sensor_web_worklist
+from coldtrace.plans.pages import sensor_web_worklist, worklist_order
 from coldtrace.session import work_dir
 from coldtrace.sinks import csv as csvsink
 
@@ -163,7 +163,7 @@ def worklist_tables(
     """Write the Sensor web worklist table and CSV; returns (stored rows, manifest function)."""
     w = ReportWriter(spark, out_dir, "worklist")
     stored = w.write("Sensor web pendentes", sensor_web_worklist(spark, base, now))
-    w.write_csv("sensor_web_pendentes", stored)
+    w.write_csv("sensor_web_pendentes", worklist_order(stored))
     return stored, lambda: w.manifest(["Sensor web pendentes"])
 
 
@@ -192,6 +192,12 @@ def zero_registered_report(spark: SparkSession, base: str, out_dir: str | None =
     return rp.detail_order(stored)
 
 
+def sensor_web_report(spark: SparkSession, base: str, out_dir: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+    """Write the Sensor web worklist as a table and a CSV file; returns its rows in order."""
+    stored, _ = worklist_tables(spark, base, out_dir or work_dir(spark, "sensor_web_report"), now)
+    return worklist_order(stored)
+
+
 def report_bundle_write(
     spark: SparkSession,
     base: str,

@@ -70,10 +70,14 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     """The written text as rows: one header line and every data line."""
-    raw = spark.read.option("lineSep", "\n").text(path)
+    raw = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("linha"), F.input_file_name().alias("file"))
     plain = header[len(BOM):]
-    data = raw.filter((F.col("value") != F.lit(header)) & (F.col("value") != F.lit(plain)))
-    return spark.createDataFrame([(header,)], "linha string").unionByName(data.withColumnRenamed("value", "linha"))
+    like_header = F.col("linha").isin(header, plain)
+    # Each file starts with one header; further lines with its text are data.
+    again = raw.filter(like_header).groupBy("file").agg((F.count(F.lit(1)) - 1).cast("int").alias("n"))
+    again = again.select(F.explode(F.array_repeat(F.lit(plain), F.col("n"))).alias("linha"))
+    data = raw.filter(~like_header).select("linha").unionByName(again)
+    return spark.createDataFrame([(header,)], "linha string").unionByName(data)
 
 
 def parse_line_fields(line: str) -> list[str]:

@@ -13,6 +13,7 @@ from coldtrace.operators import dashboard as db
 from coldtrace.operators import reconcile as rc
 from coldtrace.operators import reports as rp
 from coldtrace.operators import sla as sl
+from coldtrace.operators.quality import quality_profile
 from coldtrace.operators.rules import RuleTables
 from coldtrace.sources.tables import STAGE_COLUMNS
 
@@ -188,3 +189,30 @@ def test_a_new_rule_and_a_lost_column_take_effect_in_the_same_session(spark, sma
     read_table(spark, small, "stage_rows").drop("uf").write.mode("overwrite").parquet(f"{base}/stage_rows.parquet")
     with pytest.raises(MissingColumnError):
         pending.classified_stage(spark, base)
+
+
+def test_profile_of_an_empty_feed_lists_every_column(spark):
+    profile = quality_profile(spark.createDataFrame([], STAGE_COLUMNS)).collect()
+    assert len(profile) == 13 and all(r.linhas == r.nulos == r.vazios == r.distintos == 0 for r in profile)
+
+
+def test_a_hot_order_is_split_in_the_count_join(spark):
+    names = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    before = {k: spark.conf.get(k, None) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    try:
+        order = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+        rows = spark.range(0, 60_000, 1, 8).select(order.alias("pedido"), F.sha2(F.col("id").cast("string"), 256).alias("logger"))
+        counted = rp.with_order_count(rows, "pedido")
+        assert {r.n for r in counted.where("pedido = 'hot'").groupBy("qtd_pendentes_no_pedido").count().toDF("n", "rows").collect()} == {30_000}
+        counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -131,3 +131,16 @@ def test_registry_extract_writes_the_flat_table(spark, small, scratch):
 
     flat = pending.registry_extract(spark, small, out_dir=scratch)
     assert flat.count() == spark.read.parquet(f"{scratch}/flat").count() > 0
+
+
+def test_a_data_line_like_the_header_is_read_back(spark, scratch):
+    df = spark.createDataFrame([("a", "b"), ("a", "b"), ("x", "y")], "a string, b string").repartition(2)
+    header = csvsink.write_csv(df, f"{scratch}/csv")
+    lines = [r.linha for r in csvsink.read_lines(spark, f"{scratch}/csv", header).collect()]
+    assert lines[0] == header and sorted(lines[1:]) == ["a;b", "a;b", "x;y"]
+
+
+def test_worklist_report_writes_its_table_and_csv(spark, small, scratch):
+    rows = report_files.sensor_web_report(spark, small, scratch)
+    assert rows.count() > 0
+    assert glob.glob(f"{scratch}/tables/*/*.parquet") and glob.glob(f"{scratch}/csv/*/*.txt")
