@@ -31,6 +31,7 @@ from coldtrace.session import materialize, work_dir
 
 LENGTH, GRAM = 50, 24
 BATCH_BYTES, SHARE_BYTES, LEAST_SHARES = 4_000_000, 64_000_000, 512
+PIECE = 16_384  # bytes whose keys are made at once, to stay in the processor's cache
 HASH_BYTES = 5  # of a gram's hash, beside its share; more hits cost time, not correctness
 A, B, C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
@@ -58,11 +59,15 @@ class Batch:
 
     def _keys(self, length: int) -> np.ndarray:
         """Key of the ``length`` bytes at every place."""
-        keys, size = _joined(self.body.astype(np.uint64), np.full(len(self.body), A)), 1
-        while 2 * size <= length and size < len(keys):
-            keys, size = _joined(keys[:-size], keys[size:]), 2 * size
-        more = length - size
-        return _joined(keys[: len(keys) - more], keys[more:]) if more else keys
+        out = np.empty(max(0, len(self.body) - length + 1), np.uint64)
+        for at in range(0, len(out), PIECE):
+            body = self.body[at : at + PIECE + length - 1].astype(np.uint64)
+            keys, size = _joined(body, np.full(len(body), A)), 1
+            while 2 * size <= length:
+                keys, size = _joined(keys[:-size], keys[size:]), 2 * size
+            more = length - size
+            out[at : at + PIECE] = _joined(keys[: len(keys) - more], keys[more:]) if more else keys
+        return out
 
     def least_grams(self) -> np.ndarray:
         """The smallest gram hash of each stretch."""
@@ -85,7 +90,8 @@ class Batch:
 
 def dealt(keys: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
     """Sorted different keys, by the share of the key space that they fall in."""
-    keys = np.unique(keys)
+    keys = np.sort(keys)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     cuts = np.searchsorted(keys, np.array([(k << 64) // shares for k in range(1, shares)], np.uint64))
     for share, part in enumerate(np.split(keys, cuts)):
         if len(part):
