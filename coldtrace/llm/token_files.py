@@ -18,8 +18,10 @@ exceptions, stored in full with their positions.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ SHARE = 0.9
 HEAD = np.dtype([("low", "<u4"), ("n", "<u2"), ("width", "u1"), ("spare", "u1"), ("exceptions", "<u2")])
 FILE_IDS = 4_000_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode White_Space
-CHUNK = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
+# Byte-level tokenizers also cut a run of letters from the punctuation after it.
+CHUNK = f"[{WHITE}]*[A-Za-z]++(?=[!-/:-@\\[-`{{-~])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
 
 
 def _bits(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,8 +137,12 @@ def read_file(raw: bytes) -> tuple[np.ndarray, list[int | None], np.ndarray]:
     return ids, [None if null else d for d, null in zip(doc_ids, nulls, strict=True)], lengths
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: str):
-    """A function from texts to their ids, each as the bytes of unsigned 32-bit numbers."""
+    """A function from texts to their ids, each as the bytes of unsigned 32-bit numbers.
+
+    A process keeps it, so that later tasks find frequent chunks already encoded.
+    """
     import re
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
@@ -143,7 +150,7 @@ def text_encoder(tokenizer: str):
 
     library = Tokenizer.from_file(tokenizer)
     library.encode_special_tokens = True
-    memory = ChunkMemory(lambda new: (np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch(new, add_special_tokens=False)))
+    memory = ChunkMemory(lambda new: (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library.encode_batch(new, add_special_tokens=False)))
     cut = re.compile(CHUNK).findall
     return lambda texts: [b"".join(parts) for parts in memory([cut(t) for t in texts])]
 
