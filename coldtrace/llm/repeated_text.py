@@ -130,7 +130,8 @@ def _batches(documents: DataFrame) -> DataFrame:
         import zstandard
 
         first = TaskContext.get().partitionId() << 32
-        texts = ((d, (t or "").encode()) for b in rows for d, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+        # One text at a time leaves the Arrow batch; a whole batch of long ones would be held twice.
+        texts = ((d.as_py(), t.as_py() or b"") for b in rows for d, t in zip(b.column(0), b.column(1).cast(pa.binary()), strict=True))
         for n, some in enumerate(groups(texts, lambda r: len(r[1]), BATCH_BYTES)):
             yield pa.RecordBatch.from_arrays(
                 [
