@@ -8,32 +8,34 @@ the whole text.  Most chunks are frequent words, so each is encoded once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 
-class ChunkMemory:
-    """Remembers what ``encode`` made of each chunk, for at most ``limit`` chunks.
+class ChunkMemory(dict):
+    """Remembers what ``encode`` made of each chunk, for about ``limit`` chunks.
 
-    ``encode`` takes a list of chunks and returns one value for each.  When
-    half of the memory is full, chunks that are not used again before the other
-    half is full are forgotten; that costs time but changes no result.
+    ``encode`` takes a chunk and returns its value.  When half of the memory is
+    full, chunks that are not used again before the other half is full are
+    forgotten; that costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Hashable]], limit: int = 1_000_000):
-        self._encode, self._half, self._known, self._older = encode, limit // 2, {}, {}
-
-    def __call__(self, texts: list[list[str]]) -> list[list]:
-        """The values of the chunks of each text."""
-        if len(self._known) > self._half:
-            self._known, self._older = {}, self._known
-        new = set().union(*texts).difference(self._known)
-        again = new.intersection(self._older)
-        self._known.update(zip(again, map(self._older.__getitem__, again), strict=True))
-        missing = list(new.difference(again))
-        if missing:
-            self._known.update(zip(missing, self._encode(missing), strict=True))
-        get = self._known.__getitem__
-        return [list(map(get, chunks)) for chunks in texts]
+    def __init__(self, encode: Callable[[str], Hashable], limit: int = 1_000_000):
+        super().__init__()
+        self._encode, self._half, self._older = encode, limit // 2, {}
+
+    def __missing__(self, chunk: str) -> Hashable:
+        value = self._older.get(chunk)
+        if value is None:
+            value = self._encode(chunk)
+        self[chunk] = value
+        return value
+
+    def values_of(self, chunks: Iterable[str]) -> Iterator[Hashable]:
+        """The value of each chunk, in order."""
+        if len(self) > self._half:
+            self._older = dict(self)
+            self.clear()
+        return map(self.__getitem__, chunks)
 
 
 def groups(items: Iterable, size: Callable[[object], int], most: int) -> Iterable[list]:

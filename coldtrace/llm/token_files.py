@@ -139,7 +139,7 @@ def read_file(raw: bytes) -> tuple[np.ndarray, list[int | None], np.ndarray]:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str):
-    """A function from texts to their ids, each as the bytes of unsigned 32-bit numbers.
+    """A function from a text to its ids, as the bytes of unsigned 32-bit numbers.
 
     A process keeps it, so that later tasks find frequent chunks already encoded.
     """
@@ -150,9 +150,13 @@ def text_encoder(tokenizer: str):
 
     library = Tokenizer.from_file(tokenizer)
     library.encode_special_tokens = True
-    memory = ChunkMemory(lambda new: (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library.encode_batch(new, add_special_tokens=False)))
-    cut = re.compile(CHUNK).findall
-    return lambda texts: [b"".join(parts) for parts in memory([cut(t) for t in texts])]
+
+    def encode(chunk: str) -> bytes:
+        ids = library.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    memory, cut = ChunkMemory(encode), re.compile(CHUNK).findall
+    return lambda text: b"".join(memory.values_of(cut(text)))
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> DataFrame:
@@ -169,12 +173,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         encode, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         part = TaskContext.get().partitionId()
         rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-
-        def encoded():
-            for some in groups(rows, lambda r: len(r[1] or ""), 1_000_000):
-                yield from zip((d for d, _ in some), encode([t or "" for _, t in some]), strict=True)
-
-        for seq, some in enumerate(groups(encoded(), lambda r: len(r[1]) // 4 + 1, FILE_IDS)):
+        encoded = ((d, encode(t or "")) for d, t in rows)
+        for seq, some in enumerate(groups(encoded, lambda r: len(r[1]) // 4 + 1, FILE_IDS)):
             ids = np.frombuffer(b"".join(x + end for _, x in some), dtype="<u4")
             path = write_file(folder, ".ids", file_parts(ids, [d for d, _ in some], [len(x) // 4 + 1 for _, x in some]))
             yield pa.RecordBatch.from_pydict({"part": [part], "seq": [seq], "path": [path], "n_tokens": [len(ids)]})
