@@ -40,7 +40,8 @@ HEAD = np.dtype([("low", "<u4"), ("n", "<u2"), ("width", "u1"), ("spare", "u1"),
 FILE_IDS = 4_000_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode White_Space
 # Byte-level tokenizers also cut a run of letters from the punctuation after it.
-CHUNK = f"[{WHITE}]*[A-Za-z]++(?=[!-/:-@\\[-`{{-~])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+CHUNK = f"[{WHITE}]*+(?:[{LETTERS}]++(?=[{PUNCTUATION}])|[^{WHITE}]++)|[{WHITE}]++"
 
 
 def _bits(values: np.ndarray, width: int) -> np.ndarray:

@@ -23,7 +23,7 @@ def texts():
     words = ["the", "of", "Ärger", "rivel", "mon", "tasper", "quil", "dorn", "é", "lum"] + [f"w{k}x" for k in range(200)]
     made = [" ".join(rng.choices(words, k=rng.choice((1, 2, 30, 200)))) for _ in range(40)]
     near = made[6] + " end"
-    return [*made, made[3], made[3], near, "", None, " \t\n", "x" * 3000, "a  b\n\n c 　 <|endoftext|> ▁ 😀", made[5] + made[7]]
+    return [*made, made[3], made[3], near, "", None, " \t\n", "x" * 3000, "a  b\n\n c 　 <|endoftext|> ▁ 😀", made[5] + made[7], "señor's café¿qué? naïve&&& x²y ªb Ǆo! don't.(É)"]
 
 
 @pytest.fixture(scope="module")
