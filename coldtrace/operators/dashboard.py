@@ -171,14 +171,14 @@ def stage_panels(records: DataFrame) -> DataFrame:
 
 def sla_panels(records: DataFrame) -> DataFrame:
     """Within/outside counts by equipment (Outros as Syos) and Ares-family on-time share by month."""
-    ok = F.col("status_sla") == F.lit("dentro")
-    eq = records.groupBy(fold_outros(F.col("equipamento")).alias("label")).agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("dentro")
-    ).withColumn("panel", F.lit("sla_equipamento"))
-    ares = records.filter(F.col("equipamento").isin("Ares", "Ares com sonda")).groupBy(
-        blank_label(F.col("mes_entrega")).alias("label")
-    ).agg(F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("dentro")).withColumn("panel", F.lit("sla_ares_mes"))
-    both = eq.unionByName(ares)
+    counts = records.groupBy("equipamento", "mes_entrega").agg(
+        F.count(F.lit(1)).alias("_t"), F.count_if(F.col("status_sla") == F.lit("dentro")).alias("_d")
+    )
+    entry = lambda panel, label: F.struct(F.lit(panel).alias("panel"), label.alias("label"))
+    ares = F.when(F.col("equipamento").isin("Ares", "Ares com sonda"), entry("sla_ares_mes", blank_label(F.col("mes_entrega"))))
+    entries = F.array(entry("sla_equipamento", fold_outros(F.col("equipamento"))), ares)
+    fanned = counts.select("_t", "_d", F.explode(F.filter(entries, lambda x: x.isNotNull())).alias("_p"))
+    both = fanned.groupBy("_p.panel", "_p.label").agg(F.sum("_t").alias("total"), F.sum("_d").alias("dentro"))
     return both.select(
         "panel", "label", "total", "dentro", (F.col("total") - F.col("dentro")).alias("fora"),
         pct(F.col("dentro"), F.col("total")).alias("pct_dentro"),

@@ -71,7 +71,7 @@ def report_totals(spark: SparkSession, base: str, deadline_days: int = DEFAULT_D
     """
     ctx = Context(spark, base)
     judged = rc.validate_stage(ctx.t.stage_rows)
-    cl = rc.classify_stage(rc.reconcile_status(judged, ctx.keys), ctx.rules)
+    cl = rc.reconcile_status(judged, ctx.keys)
     ok = F.col("valid")
     st = F.col("status")
     pending = ok & (st == rc.STATUS_PENDING)

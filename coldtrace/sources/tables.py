@@ -23,6 +23,7 @@ SCHEMAS: dict[str, str] = {
     "reg_orders": "id bigint, order_code string, cliente string, created_at timestamp_ntz",
     "reg_devices": "id bigint, serial_number string, model string, created_at timestamp_ntz",
     "reg_order_items": "id bigint, fk_order bigint, fk_device bigint, created_at timestamp_ntz, item_status string",
+    "reg_item_users": "item_id bigint, usuario string",
     "saved_pages": "page_id bigint, saved_at timestamp_ntz, path string, html string",
     "prefix_rules": "prefix string, equipamento string",
     "thermal_rules": "faixa_termica string, tipo_termico string",
