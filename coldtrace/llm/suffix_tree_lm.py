@@ -6,19 +6,23 @@ differs enough from what follows the shorter context.  A word is scored by the
 longest kept context that precedes it; each distribution is discounted and
 leaves the rest to its parent, so every word has a probability.
 
-Counts cover all training texts.  Tasks and driver hold only words, contexts
-and continuations above a fixed share of all tokens, whose number that share
-bounds; the other words stay in a table and are joined.
+Words and runs of words are named by 64-bit keys.  The logarithm of a text's
+probability is a sum of one weight for each run of words in it, so the model is
+a table of weights.  Tasks look the most frequent runs up in memory, a fixed
+number of them; the others are joined, and as each is rare, none of them makes
+a large group.  A filter of fixed size spares most runs without a weight the
+join; when it is full, it only spares fewer.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,14 +32,13 @@ from coldtrace.llm.chunks import groups
 from coldtrace.session import materialize
 
 END = b""  # ends every text; no word is empty
-WORD_SHARE = 2e-6  # at most 500,000 words are held in memory
-CONTEXT_SHARE = 1e-4  # at most 10,000 words make up contexts
-CONTINUATION_SHARE = 2e-6
-LEAST_SEEN = 3
+LEAST_SEEN = 3  # a run of words seen less often is left to the shorter context
 DEPTH = 2  # words in the longest context
 DISCOUNT = 0.75
 DIVERGENCE = 10.0  # nats that a context must save over its parent on the training texts
-WIDTH = 14  # bits of a context word's number
+HELD = 3_000_000  # weights that a task holds in memory
+HOT_SHARE = 1e-5  # of all tokens; at most 100,000 runs of each length are more frequent
+FILTER_BITS = 22  # the filter has so many bits in its block numbers, and 64 bits in a block
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -45,155 +48,156 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class SuffixTree:
-    """What tasks need of the model.
-
-    ``numbers``: word to number, from 1 by falling count.  ``counts`` and
-    ``root``: by number, occurrences and probability (entry 0 stands for words
-    outside, with probability 1 until their own is known).  ``levels``: for each
-    context length the kept contexts with the share they leave to their parent,
-    and their continuations with probabilities, both sorted.
-    """
+    """Totals of the training texts; the weights are in a table."""
 
     total: int
     distinct: int
     discount: float
-    numbers: dict[bytes, int]
-    counts: np.ndarray
-    root: np.ndarray
-    n_context: int
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     def unknown(self) -> float:
         """Probability of a word that the training texts lack."""
         return self.discount * self.distinct / self.total if self.total else 1.0
 
-    def log_probabilities(self, words: np.ndarray, fresh: np.ndarray) -> np.ndarray:
-        """log10 probability of each numbered word; ``fresh`` is its place in its text."""
-        out = self.root[words]
-        context = np.zeros(len(words), np.int64)
-        usable = np.ones(len(words), bool)
-        for depth, (contexts, leaves, keys, values) in enumerate(self.levels, 1):
-            before = np.zeros(len(words), np.int64)
-            before[depth:] = words[:-depth] if depth < len(words) else 0
-            usable = usable & (fresh >= depth) & (before > 0) & (before <= self.n_context)
-            context = context | before << (WIDTH * (depth - 1))
-            if not len(contexts):
-                continue
-            at = np.flatnonzero(usable)
-            place = _find(contexts, context[at])
-            at, place = at[place >= 0], place[place >= 0]
-            out[at] *= leaves[place]
-            at = at[(words[at] > 0) & (words[at] <= self.n_context)]
-            place = _find(keys, context[at] << WIDTH | words[at])
-            out[at[place >= 0]] = values[place[place >= 0]]
-        return np.log10(out)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted key in the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
-
-
-def grow(tree: SuffixTree, keys: np.ndarray, counts: np.ndarray, context_counts: dict[int, int], divergence: float = DIVERGENCE) -> None:
-    """Add the next level to the tree from counted continuations (context and word in one number)."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-    context, word = keys >> WIDTH, keys & ((1 << WIDTH) - 1)
-    names, start, first = np.unique(context, return_index=True, return_inverse=True)
-    sizes = np.array([context_counts[c] for c in names.tolist()], float)
-    share = np.maximum(counts - DISCOUNT, 0) / sizes[first] if len(keys) else counts
-    leaves = 1 - np.add.reduceat(share, start) if len(keys) else share
-    parent = tree.root[word]
-    for depth, (names_up, leaves_up, keys_up, values_up) in enumerate(tree.levels, 1):
-        shorter = context & ((1 << (WIDTH * depth)) - 1)
-        kept, entry = _find(names_up, shorter), _find(keys_up, shorter << WIDTH | word)
-        parent = np.where(kept >= 0, np.append(leaves_up, 1.0)[kept], 1.0) * parent
-        parent = np.where(entry >= 0, np.append(values_up, 0.0)[entry], parent)
-    value = share + leaves[first] * parent
-    gain = np.add.reduceat(counts * np.log(value / parent), start) if len(keys) else value
-    if len(keys):  # words that are left to the parent
-        rest = sizes - np.add.reduceat(counts, start)
-        gain += rest * np.log(np.maximum(leaves, 1e-12))
-    good = gain > divergence
-    tree.levels.append((names[good], leaves[good], keys[good[first]], value[good[first]]) if len(keys) else (names, leaves, keys, value))
+
+def word_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, their places in their texts, and the first word of each text."""
+    from xxhash import xxh64_intdigest
+
+    sizes = np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes) - sizes
+    keys = np.fromiter(map(xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(sizes.sum()))
+    return keys, np.arange(len(keys)) - np.repeat(starts, sizes), starts
+
+
+def joined_keys(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of a run of words from those of the run without its last and without its first word."""
+    mixed = (context ^ context >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + shorter
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``key``: three bits for each key, all in one block."""
+    bits = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(key, {FILTER_BITS + 6 * k}) & 63 as int))" for k in range(3))
+    blocks = keys.select(F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("block"), F.expr(bits).alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS, np.uint64)
+    out[blocks["block"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def may_hold(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key can be in the filter; true for all that are."""
+    one, low = np.uint64(1), np.uint64(63)
+    bits = one << (keys >> np.uint64(FILTER_BITS) & low)
+    for k in (1, 2):
+        bits |= one << (keys >> np.uint64(FILTER_BITS + 6 * k) & low)
+    return blocks[keys & np.uint64((1 << FILTER_BITS) - 1)] & bits == bits
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-    return groups(rows, lambda r: len(r[1] or "") + 20, 4_000_000)
+    return groups(rows, lambda r: len(r[1] or "") + 20, 8_000_000)
 
 
-def _numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of all words, their places in their texts, and the first word of each text."""
-    get = numbers.get
-    sizes = np.array([len(t) for t in texts])
-    starts = np.cumsum(sizes) - sizes
-    words = np.fromiter((get(w, 0) for t in texts for w in t), np.int64, int(sizes.sum()))
-    return words, np.arange(len(words)) - np.repeat(starts, sizes), starts
+def count_words(documents: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of every word and of the end of text, over all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _texts(batches):
+            found, n = np.unique(word_keys([tokens(t) for _, t in some])[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
 
+    return documents.select("doc_id", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` (binary; empty: end of text) and ``n``, over all rows."""
+
+def count_runs(documents: DataFrame, length: int, shorter_runs: DataFrame) -> DataFrame:
+    """Runs of ``length`` words seen at least LEAST_SEEN times.
+
+    Returns ``key``, ``n``, and the keys of the run without its last word
+    (``context``) and without its first (``shorter``).  Both are among
+    ``shorter_runs``, as they are at least as frequent.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(shorter_runs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
         for some in _texts(batches):
-            for _, text in some:
-                seen.update(tokens(text))
-            if len(seen) > 500_000:
-                yield pa.RecordBatch.from_pydict({"word": list(seen.keys()), "n": list(seen.values())})
-                seen = Counter()
-        if seen:
-            yield pa.RecordBatch.from_pydict({"word": list(seen.keys()), "n": list(seen.values())})
+            keys, place, _ = word_keys([tokens(t) for _, t in some])
+            for _ in range(length - 2):
+                keys[1:] = joined_keys(keys[:-1], keys[1:])
+            frequent = may_hold(shared.value, keys)
+            at = np.flatnonzero((place[1:] >= length - 1) & frequent[:-1] & frequent[1:])
+            _, first, n = np.unique(joined_keys(keys[at], keys[at + 1]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"context": keys[at[first]].view(np.int64), "shorter": keys[at[first] + 1].view(np.int64), "n": n})
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            context, shorter = (b.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(joined_keys(context, shorter).view(np.int64)), *b.columns], names=["key", "context", "shorter", "n"])
+
+    found = documents.select("doc_id", "text").mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= LEAST_SEEN).mapInArrow(named, "key long, context long, shorter long, n long")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, hot: float) -> DataFrame:
+    """Join ``table`` (``key``, its count ``seen``, and more) to ``rows``; keys seen ``hot`` times are sent to all tasks."""
+    often = F.broadcast(table.where(F.col("seen") >= hot))
+    rest = rows.join(often.select(key), key, "left_anti").join(table.where(F.col("seen") < hot), key)
+    return rows.join(often, key).unionByName(rest).drop("seen")
 
-    return documents.select("doc_id", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+def grow(runs: DataFrame, above: DataFrame, hot: float, divergence: float = DIVERGENCE) -> tuple[DataFrame, DataFrame]:
+    """The next level of the tree, from counted runs and the level ``above`` (``key``, ``n`` and probability ``p``).
+
+    Returns the runs with the probability ``p`` of their last word and the
+    weight ``own`` that they add to the shorter context's, and the kept
+    contexts (``key``, ``n``) with the weight ``passed`` of leaving a word to the parent.
+    """
+    n, leaves, share = F.col("n"), F.col("leaves"), (F.col("n") - DISCOUNT) / F.col("size")
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("inside"), F.count("*").alias("k")).join(above.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
+    contexts = materialize(contexts.withColumn("leaves", 1 - (F.col("inside") - DISCOUNT * F.col("k")) / F.col("size")).withColumn("seen", F.col("size")), "contexts")
+    values = _look_up(runs, above.select(F.col("key").alias("shorter"), F.col("n").alias("seen"), F.col("p").alias("parent")), "shorter", hot)
+    values = _look_up(values, contexts.drop("inside", "k"), "context", hot)
+    values = materialize(values.select("key", "context", "n", "parent", (share + leaves * F.col("parent")).alias("value")), "continuations")
+    gains = values.groupBy("context").agg(F.sum(n * F.log(F.col("value") / F.col("parent"))).alias("gain")).join(contexts, "context")
+    gain = F.col("gain") + (F.col("size") - F.col("inside")) * F.log(F.greatest(leaves, F.lit(1e-12)))
+    kept = materialize(gains.select("context", "seen", F.when(gain > divergence, F.log10(leaves)).alias("passed")), "kept-contexts")
+    value, parent, passed = F.col("value"), F.col("parent"), F.col("passed")
+    level = _look_up(values, kept, "context", hot).select("key", "n", F.when(passed.isNull(), parent).otherwise(value).alias("p"), (F.log10(value / parent) - passed).alias("own"))
+    return materialize(level, "tree-level"), kept.where("passed is not null").select(F.col("context").alias("key"), F.col("seen").alias("n"), "passed")
 
 
 def fit(documents: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFrame]:
-    """The model of the documents, and the counts of all their words."""
+    """The totals and the weights of the documents' model.
+
+    A run of words has the weights ``own``, for its last word, and ``passed``,
+    for the word after it; ``base`` is above 0 for single words alone.
+    """
     counts = materialize(count_words(documents), "word-counts")
     total, distinct, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total = total or 0
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    frequent = counts.where(F.col("n") >= max(LEAST_SEEN, WORD_SHARE * total)).orderBy(F.desc("n"), "word").collect()
-    numbers = {bytes(r["word"]): k for k, r in enumerate(frequent, 1)}
-    sizes = np.array([0, *(r["n"] for r in frequent)])
-    root = np.append(1.0, (sizes[1:] - discount) / max(1, total))
-    n_context = min(int((sizes[1:] >= CONTEXT_SHARE * total).sum()), (1 << WIDTH) - 1)
-    tree = SuffixTree(total, distinct, discount, numbers, sizes, root, n_context, [])
-    few = {w: k for w, k in numbers.items() if k <= n_context}
-    shared = documents.sparkSession.sparkContext.broadcast(few)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _texts(batches):
-            words, place, _ = _numbered([tokens(t) for _, t in some], shared.value)
-            key, usable = words.copy(), words > 0
-            for length in range(1, depth + 1):
-                before = np.zeros(len(words), np.int64)
-                before[length:] = words[:-length] if length < len(words) else 0
-                usable = usable & (place >= length) & (before > 0)
-                key = key | before << (WIDTH * length)
-                found, n = np.unique(key[usable], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"length": np.full(len(found), length), "key": found, "n": n})
-
-    least = max(LEAST_SEEN, CONTINUATION_SHARE * total)
-    found = documents.select("doc_id", "text").mapInArrow(count, "length long, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = found.toPandas()
-    known = dict(enumerate(sizes.tolist()))
-    for length in range(1, depth + 1):
-        level = found[found["length"] == length]
-        keys, n = level["key"].to_numpy(np.int64), level["n"].to_numpy(np.int64)
-        inside = np.isin(keys >> WIDTH, np.fromiter(known, np.int64, len(known)))
-        grow(tree, keys[inside], n[inside], known)
-        # A context of the next length is written older word first, as its own continuation count names it.
-        known = dict(zip(keys.tolist(), n.tolist(), strict=True))
-    return tree, counts
-
-
-def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+    tree = SuffixTree(total, distinct, min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5)
+    root, none = (F.col("n") - tree.discount) / max(1, total), F.lit(0.0)
+    weights = counts.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.log10(root / tree.unknown()).alias("own"), none.alias("passed"))
+    level = counts.where(F.col("n") >= LEAST_SEEN).withColumn("p", root)
+    for length in range(2, depth + 2):
+        runs = materialize(count_runs(documents, length, level), "runs")
+        level, kept = grow(runs, level, max(LEAST_SEEN, HOT_SHARE * total))
+        weights = weights.unionByName(level.where("own is not null").select("key", "n", none.alias("base"), "own", none.alias("passed")))
+        weights = weights.unionByName(kept.select("key", "n", none.alias("base"), none.alias("own"), "passed"))
+    return tree, materialize(weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "own", "passed"))), "weights")
+
+
+def _least_held(weights: DataFrame) -> int:
+    """The count from which on at most HELD runs are as frequent."""
+    least, held = 1 << 62, 0
+    for n, runs in weights.groupBy("n").count().orderBy(F.desc("n")).collect():
+        held += runs
+        if held > HELD:
+            break
+        least = n
+    return least
+
+
+def score(documents: DataFrame, tree: SuffixTree, weights: DataFrame, depth: int = DEPTH) -> DataFrame:
     """log10 probability of every text, one row per input row.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
@@ -201,46 +205,49 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFram
     estimate from single words) and ``score`` (the suffix tree's).  A null text
     counts as empty: only its end is scored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
-    everything = tree.total + tree.distinct + 1
+    least = _least_held(weights)
+    weights = weights.select("key", "n", "base", (F.col("own") + F.col("passed")).alias("weight"))
+    held = weights.where(F.col("n") >= least).select("key", "base", "weight").toArrow()
+    shared = documents.sparkSession.sparkContext.broadcast((key_filter(weights), pd.Index(held["key"].to_numpy()), *(np.append(held[c].to_numpy(), 0.0) for c in ("base", "weight"))))
+    del held
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
-        base = np.log10((model.counts + 1) / everything)
-        base[0] = 0
+        (blocks, index, base, weight), row = shared.value, TaskContext.get().partitionId() << 40
         for some in _texts(batches):
-            texts = [tokens(t) for _, t in some]
-            words, place, starts = _numbered(texts, model.numbers)
-            logs = model.log_probabilities(words, place)
-            other = [Counter(t[i] for i in np.flatnonzero(words[s : s + len(t)] == 0)) for t, s in zip(texts, starts.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(row, row + len(some))),
-                    pa.array([d for d, _ in some], pa.int64()),
-                    pa.array([len(t) for t in texts], pa.int64()),
-                    pa.array(np.add.reduceat((words > 0).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(base[words], starts)),
-                    pa.array(np.add.reduceat(logs, starts)),
-                    pa.array([list(o.keys()) for o in other], pa.list_(pa.binary())),
-                    pa.array([list(o.values()) for o in other], pa.list_(pa.int32())),
-                ],
-                names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "words", "times"],
-            )
+            keys, place, starts = word_keys([tokens(t) for _, t in some])
+            sums, other = np.zeros((3, len(keys))), []
+            for length in range(1, depth + 2):
+                if length > 1:
+                    keys[1:] = joined_keys(keys[:-1], keys[1:])
+                at = np.flatnonzero((place >= length - 1) & may_hold(blocks, keys))
+                found = index.get_indexer(keys[at].view(np.int64))
+                sums[:, at] += base[found] > 0, base[found], weight[found]
+                other.append((at[found < 0], keys[at[found < 0]].view(np.int64)))
+            at, names = (np.concatenate(x) for x in zip(*other, strict=True))
+            order = np.argsort(at, kind="stable")
+            ends = np.searchsorted(at[order], np.append(starts, len(keys)))
+            known, single, whole = np.add.reduceat(sums, starts, axis=1)
+            columns = [np.arange(row, row + len(some)), pa.array([d for d, _ in some], pa.int64()), np.diff(np.append(starts, len(keys))), known.astype(np.int64), single, whole]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[order]))], names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "keys"])
             row += len(some)
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, words array<binary>, times array<int>"
+    schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, keys array<long>"
     parts = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, schema), "partial-scores")
-    # The words that tasks do not hold: each is rare, so no word's group is large.
-    rare = parts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    rare = rare.join(counts.where(F.col("n") < max(LEAST_SEEN, WORD_SHARE * tree.total)), "word", "left")
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    own = F.when(n > 0, (n - tree.discount) / max(1, tree.total)).otherwise(tree.unknown())
-    rest = rare.groupBy("row").agg(F.sum(F.when(n > 0, times).otherwise(0)).alias("known"), F.sum(times * F.log10((n + 1) / everything)).alias("rest_base"), F.sum(times * F.log10(own)).alias("rest_score"))
-    add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
+    # The runs that tasks do not hold: each is rare, so none makes a large group.
+    rare = parts.select("row", F.explode("keys").alias("key")).join(weights.where(F.col("n") < least), "key")
+    rest = rare.groupBy("row").agg(F.count_if(F.col("base") > 0).alias("known"), F.sum("base").alias("rest_base"), F.sum("weight").alias("rest_score"))
+    add = lambda a, b, each=0.0: F.col(a) + F.coalesce(b, F.lit(0)) + F.col("n_tokens") * each
     return (
-        parts.drop("words", "times")
+        parts.drop("keys")
         .join(rest, "row", "left")
-        .select("doc_id", "n_tokens", add("n_known", "known"), F.lit(tree.total).cast("long").alias("train_tokens"), add("base", "rest_base").alias("base_score"), add("score", "rest_score"))
+        .select(
+            "doc_id",
+            "n_tokens",
+            add("n_known", "known", 0).alias("n_known"),
+            F.lit(tree.total).cast("long").alias("train_tokens"),
+            add("base", "rest_base", -math.log10(tree.total + tree.distinct + 1)).alias("base_score"),
+            add("score", "rest_score", math.log10(tree.unknown())).alias("score"),
+        )
     )
 
 

@@ -111,19 +111,36 @@ def test_edited_items_are_found_and_other_texts_left_alone(spark):
 def test_language_model_is_a_distribution_and_beats_single_words(spark, documents, nothing):
     rng = random.Random(4)
     rows = [(k, " ".join(rng.choice(("red fox", "blue sea", "old oak tree")) for _ in range(60))) for k in range(60)]
-    tree, counts = suffix_tree_lm.fit(spark.createDataFrame(rows[:50], "doc_id long, text string"))
-    assert len(tree.levels[0][0])
+    tree, weights = suffix_tree_lm.fit(spark.createDataFrame(rows[:50], "doc_id long, text string"))
+    table = {r.key: r for r in weights.collect()}
+    assert any(r.base > 0 > r.passed for r in table.values())
+    own = lambda key: table[key].own if key in table else 0.0
+    vocabulary = ["red", "fox", "blue", "sea", "old", "oak", "tree", ""]
     for before in ("red", "oak", "old"):
-        pair = np.array([[tree.numbers[before.encode()], n] for n in range(1, len(tree.root))]).ravel()
-        after = 10 ** tree.log_probabilities(pair, np.arange(len(pair)) % 2)[1::2]
-        assert 0.9 < after.sum() <= 1 + 1e-9
-    for r in suffix_tree_lm.score(spark.createDataFrame(rows[50:], "doc_id long, text string"), tree, counts).collect():
+        after = 0
+        for word in vocabulary:
+            keys = suffix_tree_lm.word_keys([[before.encode(), word.encode()]])[0]
+            pair = suffix_tree_lm.joined_keys(keys[:1], keys[1:]).view(np.int64)[0]
+            first, second = keys.view(np.int64).tolist()
+            after += tree.unknown() * 10 ** (own(second) + table[first].passed + own(int(pair)))
+        assert 0.9 < after <= 1 + 1e-9
+    for r in suffix_tree_lm.score(spark.createDataFrame(rows[50:], "doc_id long, text string"), tree, weights).collect():
         assert r.score > r.base_score / 2 and r.n_known == r.n_tokens
-    assert suffix_tree_lm.score(documents, tree, counts).count() == documents.count()
+    assert suffix_tree_lm.score(documents, tree, weights).count() == documents.count()
     empty = suffix_tree_lm.fit(nothing)
     assert all(r.n_known == 0 for r in suffix_tree_lm.score(documents, *empty).collect())
 
 
+@pytest.mark.parametrize("held", [0, 20, 3_000_000])
+def test_language_model_learns_rare_words_from_context(spark, monkeypatch, held):
+    monkeypatch.setattr(suffix_tree_lm, "HELD", held)
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choices("abcdefgh", k=1000)) + " quib zorn" * (k % 12 == 0)) for k in range(60)]
+    model = suffix_tree_lm.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.doc_id: r for r in suffix_tree_lm.score(spark.createDataFrame([(1, "a quib zorn"), (2, "a zorn quib")], "doc_id long, text string"), *model).collect()}
+    assert found[1].score > found[2].score + 3 and found[1].n_known == found[2].n_known == 4
+
+
 def test_repeated_passages_match_every_window(documents, nothing):
     first, wanted = {}, {}
     rows = [(k, (t or "").encode()) for k, t in enumerate(texts())]
