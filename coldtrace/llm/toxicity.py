@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ WORD = re.compile(r"[^\W\d_]+")
 STARTS = (4, 5, 6)
 REACH = 4  # a stretch of text ends where no evidence follows within so many words
 SAMPLE_DOCUMENTS = 20_000
+SAMPLE_STRETCHES = 2_000
 MOST_EVIDENCE = 50_000
 
 
@@ -125,14 +127,19 @@ class ToxicityModel:
     def __post_init__(self):
         self.starts = {f.rstrip("-")[: STARTS[0]] for f in self.evidence}
 
-    def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
-        """Score from 0 to 1 and the toxic words' first and past-the-end characters."""
-        lower = text.lower()
-        total, spans = 0.0, []
+    def tagged(self, lower: str) -> tuple[float, list[int]]:
+        """Expected number of toxic words in a lower-case text, and the places of those that are likely toxic."""
+        total, places = 0.0, []
         for first, row in stretches(WORD.findall(lower), self.evidence, self.starts):
             toxic, _ = marginals(row, self.weights)
             total += float(toxic.sum())
-            spans += (first + np.flatnonzero(toxic >= 0.5)).tolist()
+            places += (first + np.flatnonzero(toxic >= 0.5)).tolist()
+        return total, places
+
+    def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
+        """Score from 0 to 1 and the toxic words' first and past-the-end characters."""
+        lower = text.lower()
+        total, spans = self.tagged(lower)
         if spans:
             source = text if len(lower) == len(text) else lower
             places = [m.span() for m in WORD.finditer(source.lower())]
@@ -141,13 +148,15 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, z)))), spans
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, sample_stretches: int = SAMPLE_STRETCHES) -> ToxicityModel:
     """Learn from labelled documents.
 
     ``labels`` holds doc_id and toxic (0 or 1; rows with null are left out).
     At most ``sample`` of its rows are used, chosen by a hash of the id, so
-    what the driver and the broadcast hold is bounded.  Without any toxic or
-    any clean example every document scores the share of toxic labels.
+    what the driver and the broadcast hold is bounded.  The random field learns
+    from at most ``sample_stretches`` stretches of text around evidence, chosen
+    by a hash; the score curve from the whole text of each document.  Without any
+    toxic or any clean example every document scores the share of toxic labels.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
@@ -180,14 +189,25 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [[row.tolist() for _, row in stretches(WORD.findall(t.lower()), evidence, starts)][:50] for t in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.list_(pa.float64())))], names=["toxic", "rows"])
-
-    examples = [(r["toxic"], [np.array(x[:500]) for x in r["rows"]]) for r in known.mapInArrow(around, "toxic int, rows array<array<double>>").collect()]
-    tagged = [(row, (row > 0) * float(toxic == 1)) for toxic, rows in examples for row in rows]
-    weights = fit_field(tagged[:: -(-len(tagged) // 2000) or 1]) if tagged else np.zeros(4)
-    totals = np.array([sum(float(marginals(row, weights)[0].sum()) for row in rows) for _, rows in examples])
-    return ToxicityModel(evidence, weights, fit_logistic(np.log1p(totals), np.array([float(toxic == 1) for toxic, _ in examples])))
+            for toxic, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
+                if found := stretches(WORD.findall(text.lower()), evidence, starts):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([toxic] * len(found), pa.int32()), pa.array([zlib.crc32(text.encode())] * len(found), pa.int64()), pa.array([first for first, _ in found], pa.int64()), pa.array([row for _, row in found], pa.list_(pa.float64()))],
+                        names=["toxic", "text", "first", "row"],
+                    )
+
+    around_evidence = known.mapInArrow(around, "toxic int, text long, first long, row array<double>")
+    examples = around_evidence.orderBy(F.xxhash64("text", "first"), "text", "first", "toxic").limit(sample_stretches).collect()
+    tagged = [(row, (row > 0) * float(r["toxic"] == 1)) for r in examples for row in [np.array(r["row"])]]
+    model = ToxicityModel(evidence, fit_field(tagged) if tagged else np.zeros(4), np.zeros(2))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([model.tagged(t.lower())[0] for t in b.column(1).to_pylist()], pa.float64())], names=["toxic", "total"])
+
+    totals = known.mapInArrow(add_up, "toxic int, total double").collect()
+    model.curve = fit_logistic(np.log1p([r["total"] for r in totals]), np.array([float(r["toxic"] == 1) for r in totals]))
+    return model
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -237,6 +237,17 @@ def test_toxicity_on_held_out_documents(spark, nothing):
     assert toxicity.fit(nothing, labels).score("zonkhead")[0] < 0.5
 
 
+def test_toxicity_curve_learns_from_whole_texts(spark, monkeypatch):
+    seen, fit_logistic = [], toxicity.fit_logistic
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda x, y: seen.append(x) or fit_logistic(x, y))
+    # Made-up words: stretches of evidence far apart, and one long stretch.
+    texts = [("zonkhead" + " abc" * 12 + " ") * n for n in (50, 150)] * 10 + ["zonkhead " * n for n in (500, 1500)] * 10 + ["abc def"] * 60
+    documents = spark.createDataFrame([(k, t, int(k < 40)) for k, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(documents, documents.select("doc_id", "toxic"))
+    assert np.allclose(np.sort(seen[0]), np.sort(np.log1p([model.tagged(t)[0] for t in texts])))
+    assert len(set(np.round(seen[0], 6))) == 5
+
+
 def test_archives_round_trip_and_reject_damage(spark, tmp_path):
     pages = [(3, "http://a.example/ü\r\nx", "<p>one</p>" * 20), (1, None, "<p>one</p>" * 20), (2, "http://b.example", None), (4, "", ""), (5, "u", "é" * 5000), (9, "v", "<p>one</p>" * 20)]
     rows = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
