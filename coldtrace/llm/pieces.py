@@ -167,9 +167,10 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
 
 
 def tokenized(documents: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, ``ids`` and whether they decode to the very text (``lossless``), one row per input row.
+    """Ids and source spans of every text, and whether the ids decode to that very text.
 
-    A null text counts as empty.
+    Returns ``doc_id``, ``ids``, ``starts`` and ``ends`` (byte offsets in the
+    UTF-8 text) and ``lossless``, one row per input row.  A null text counts as empty.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +179,13 @@ def tokenized(documents: DataFrame, model: str) -> DataFrame:
             texts = [t or "" for _, t in rows]
             ids = codec.encode(texts)
             same = [a == b for a, b in zip(texts, codec.decode(ids), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows], pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], names=["doc_id", "ids", "lossless"])
+            spans = [codec.spans(t, i) for t, i in zip(texts, ids, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([d for d, _ in rows], pa.int64()), pa.array(ids, pa.list_(pa.int32())), *(pa.array([s[k] for s in spans], pa.list_(pa.int64())) for k in (0, 1)), pa.array(same, pa.bool_())],
+                names=["doc_id", "ids", "starts", "ends", "lossless"],
+            )
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, starts array<long>, ends array<long>, lossless boolean")
 
 
 def piece_digests(documents: DataFrame, model: str) -> DataFrame:

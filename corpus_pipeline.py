@@ -1,7 +1,7 @@
 """From raw documents to token ids of clean text, in stages.
 
 Every stage works on what the stage before kept, stored as a table, and returns
-the same columns; the last one returns token ids.
+the same columns; the last one returns token ids and the bytes they stand for.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts as SentencePiece ids and say whether they decode to the same text."""
+    """Encode the texts as SentencePiece ids with their source bytes, and say whether they decode to the same text."""
     return pieces.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 

@@ -176,6 +176,8 @@ def test_pieces_match_the_library_and_cover_the_text(documents, nothing):
         assert b"".join(text.encode()[a:b] for a, b in zip(starts, ends, strict=True)) == text.encode()
     assert pieces.encode_pieces(documents, tokenizer("piece_bpe_32k.model")).count() == documents.count()
     assert pieces.piece_digests(nothing, tokenizer("piece_bpe_32k.model")).count() == 0
+    spans = lambda rows: {r.doc_id: (r.ids, r.starts, r.ends) for r in rows.collect()}
+    assert spans(pieces.tokenized(documents, tokenizer("piece_bpe_32k.model"))) == spans(pieces.encode_pieces(documents, tokenizer("piece_bpe_32k.model")))
 
 
 @pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
