@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from coldtrace.llm.components import connected_components
 from coldtrace.session import materialize
@@ -188,10 +189,29 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
 def one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
 
-    Of rows that repeat that doc_id one stays.  Rows without doc_id belong to
-    no group and all stay.
+    Groups are made of fingerprints, so unrelated texts under one doc_id all
+    stay; of rows that repeat doc_id and fingerprint one stays.  Rows without
+    doc_id belong to no group and all stay.
     """
-    groups = near_duplicates(documents, shingle, max_bits)
-    first = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    prints = fingerprints(documents, shingle).where("doc_id is not null")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    component = F.col("fingerprint")
+    groups = distinct
+    if max_bits:
+        links = fingerprint_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+        groups = distinct.join(connected_components(links).withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+        component = F.coalesce("component", "fingerprint")
+    first = groups.groupBy(component.alias("component")).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+    first = materialize(first.select("first.doc_id", F.col("first.fingerprint").alias("_fingerprint")), "kept-documents")
+    place = documents.columns.index("text")
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = np.array([fingerprint(t or "", shingle) for t in b.column(place).to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found.view(np.int64))], names=[*b.schema.names, "_fingerprint"])
+
+    # Only rows whose doc_id is kept can stay, so only they are hashed again.
+    likely = documents.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*documents.columns)
+    likely = likely.mapInArrow(marked, StructType([*documents.schema, StructField("_fingerprint", LongType())]))
+    kept = likely.join(first, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).select(*documents.columns)
     return kept.unionByName(documents.where("doc_id is null"))

@@ -60,6 +60,13 @@ def test_one_document_of_each_group_stays(documents):
     assert ids.count(3) == 1 and 40 not in ids and ids.count(None) == 1
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    # Made-up texts: ids 5 and 7 repeat; the second text of 5 is a copy of document 2.
+    rows = [(5, "red fox runs home"), (5, "blue sea at night"), (2, "blue sea at night"), (7, "old oak tree"), (7, "old oak tree"), (7, "seven wide rivers meet")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({rows[0], *rows[2:]})
+
+
 def test_large_groups_of_fingerprints_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP", 5)
     values = [0b1111 << 60 | 1 << k for k in range(40)]
