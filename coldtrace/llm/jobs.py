@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, personal_data, pieces, repeated_text, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
+from coldtrace.llm import decontamination, language_id, personal_data, pieces, repeated_text, simhash, suffix_tree_lm, token_files, top_k, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -77,3 +77,10 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes and more from earlier ones."""
     return repeated_text.without_repeats(_table(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; ``held_out`` marks those the models never learned from."""
+    documents = _table(spark, base, "documents")
+    models = language_id.fit(documents.where(~language_id.held_out()))
+    return language_id.identify(documents, models).select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "rejected")
