@@ -110,7 +110,7 @@ def prove(rows: DataFrame, *more: str) -> DataFrame:
     # A text that sorts like the source, with null first.
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     leaves = rows.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), *more)
-    levels = stored_levels(numbered(leaves, "tree", ["doc_id", "digest"]))
+    levels = stored_levels(numbered(materialize(leaves, "manifest-leaves"), "tree", ["doc_id", "digest"]))
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     sources = stored_levels(numbered(subroots, "tree", ["name"]))
     top = sources[-1].first()

@@ -39,6 +39,8 @@ def numbered(rows: DataFrame, group: str, order: list[str | Column], name: str =
     ``order``, nulls first.  The table is sorted as a whole, so a group may span
     any number of tasks: each task counts its own rows, and the driver only adds
     up one count a task.  Rows that ``order`` leaves tied get distinct places.
+    ``rows`` is read twice, once to find the tasks' bounds, so store it before if
+    it is costly to compute.
     The columns ``_task``, ``_at`` and ``_head`` must not be in use.
     """
     ranged = rows.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)

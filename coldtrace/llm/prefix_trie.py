@@ -135,7 +135,7 @@ def prefix_trie(turns: DataFrame, members: DataFrame | None = None) -> DataFrame
         F.col("conv_id").cast("long").alias("conv_id"), "turn", turn_digest().alias("digest"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("words"),
     )
-    placed = numbered(short, "conv_id", ["turn", "digest"])
+    placed = numbered(materialize(short, "turns"), "conv_id", ["turn", "digest"])
     ids = placed.select("conv_id") if members is None else placed.select("conv_id").unionByName(members.where("conv_id is not null").select(F.col("conv_id").cast("long")))
     ids = materialize(ids.distinct(), "conversations")
     summary = placed.agg(F.max("position").alias("last")).first()
