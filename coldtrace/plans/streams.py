@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrace.plans.context import Context
 from coldtrace.session import work_dir
-from coldtrace.sources.tables import schema_of
 from coldtrace.streaming import feed as fd
-from coldtrace.streaming.incremental import RegistryUpsert, run_pending_refresh
+from coldtrace.streaming.incremental import REGISTRY, CurrentRows, PendingStatus, RegistryUpsert, run_incremental
 
 QUARANTINE_COLUMNS = [
     "pedido", "logger", "uf", "embalagem", "faixa_termica", "equipamento", "modal", "tipo_termico", "entregue",
@@ -50,28 +49,25 @@ def stage_stream_deliveries_by_month(
     return table.read(schema="mes string, equipamento string, entregas long, pendentes long")
 
 
-def stage_current_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def stage_current_upsert(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Latest feed row per trimmed key, maintained batch by batch from the feed stream."""
     root = root or work_dir(spark, "stage_current_upsert")
-    table = fd.current_state_stream(fd.read_feed_stream(spark, base), root)
-    return table.read(schema=schema_of("stage_rows"))
+    current = CurrentRows(spark, root)
+    run_incremental(spark, base, ("stage_rows",), current.apply, root, max_files)
+    return current.read()
 
 
-def pending_incremental_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Per-logger status kept current as feed rows and registrations arrive."""
+def pending_incremental_refresh(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per-logger status kept current as feed rows and registrations arrive; reads only new files."""
     root = root or work_dir(spark, "pending_incremental_refresh")
+    status = PendingStatus(spark, root)
+    run_incremental(spark, base, ("stage_rows", *REGISTRY), status.apply, root, max_files)
+    return status.read()
 
-    def registry_now() -> DataFrame:
-        return Context(spark, base).registry
 
-    state = run_pending_refresh(fd.read_feed_stream(spark, base), registry_now, root)
-    return state.read()
-
-
-def registry_incremental_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def registry_incremental_upsert(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Merge new and changed rows of the registry tables by id into the flat registration table."""
     root = root or work_dir(spark, "registry_incremental_upsert")
-    t = Context(spark, base).t
-    up = RegistryUpsert(spark, root)
-    up.apply(t.reg_orders, t.reg_order_items, t.reg_devices)
-    return up.read()
+    registry = RegistryUpsert(spark, root)
+    run_incremental(spark, base, REGISTRY, registry.apply, root, max_files)
+    return registry.read()

@@ -109,23 +109,3 @@ class VersionedTable:
         folder = self.begin(version)
         df.write.parquet(folder)
         return self.finish(folder)
-
-
-class VersionedTables(VersionedTable):
-    """Several tables committed together: a version holds a folder for each, under one marker."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType | str]):
-        super().__init__(spark, root)
-        self.schemas = schemas
-
-    def table(self, name: str, version: int | None) -> DataFrame:
-        """One table of a committed version; empty when ``version`` is None."""
-        folder = self.path(version) if version is not None else None
-        if folder is None:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{folder}/{name}")
-
-    def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of the version begun in ``folder`` and read it back; ``finish`` commits them all."""
-        df.write.parquet(f"{folder}/{name}")
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{folder}/{name}")

@@ -43,7 +43,8 @@ def read_feed_stream(spark: SparkSession, base: str, name: str = "stage_rows", m
     return reader.option("basePath", base.rstrip("/")).parquet(path + "*")
 
 
-def _drain(writer, checkpoint: str, target: str | None = None):
+def drain(writer, checkpoint: str, target: str | None = None):
+    """Run a stream over what is available now, and raise what stopped it."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     q = w.start(target) if target else w.start()
     q.awaitTermination()
@@ -57,8 +58,8 @@ def run_quarantine(spark: SparkSession, feed: DataFrame, root: str) -> tuple[str
     judged = rc.validate_stage(feed)
     valid = judged.filter(F.col("valid")).select(*STAGE_FIELDS)
     bad = judged.filter(~F.col("valid")).drop("valid")
-    _drain(valid.writeStream.format("parquet"), f"{root}/_checkpoints/stage", f"{root}/stage")
-    _drain(bad.writeStream.format("parquet"), f"{root}/_checkpoints/quarantine", f"{root}/quarantine")
+    drain(valid.writeStream.format("parquet"), f"{root}/_checkpoints/stage", f"{root}/stage")
+    drain(bad.writeStream.format("parquet"), f"{root}/_checkpoints/quarantine", f"{root}/quarantine")
     return f"{root}/stage", f"{root}/quarantine"
 
 
@@ -88,7 +89,7 @@ def run_complete_to_versions(stream: DataFrame, root: str) -> VersionedTable:
     def commit(batch: DataFrame, batch_id: int) -> None:
         table.commit(batch, batch_id)
 
-    _drain(stream.writeStream.outputMode("complete").foreachBatch(commit), f"{root}/_checkpoints/result")
+    drain(stream.writeStream.outputMode("complete").foreachBatch(commit), f"{root}/_checkpoints/result")
     return table
 
 
@@ -116,19 +117,5 @@ def run_update_merge(stream: DataFrame, root: str, keys: list[str], schema: str)
         kept = prev.join(batch.select(*keys), keys, "left_anti")
         table.commit(kept.unionByName(batch), batch_id)
 
-    _drain(stream.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/result")
-    return table
-
-
-def current_state_stream(feed: DataFrame, root: str) -> VersionedTable:
-    """Keep the latest row per trimmed key, merging each micro-batch into the last version."""
-    table = VersionedTable(feed.sparkSession, f"{root}/current")
-    schema = schema_of("stage_rows")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest(before=batch_id), schema=schema)
-        merged = rc.latest_per_key(prev.unionByName(rc.valid_stage(batch)))
-        table.commit(merged, batch_id)
-
-    _drain(feed.writeStream.foreachBatch(merge), f"{root}/_checkpoints/current")
+    drain(stream.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/result")
     return table

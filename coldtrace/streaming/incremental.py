@@ -1,159 +1,179 @@
-"""Incremental maintenance of per-logger status and of the flat registry.
-
-Both keep all their tables in one versioned state, committed under a single
-marker: a run that stops half way leaves the last committed state in place,
-and a replayed batch that was committed changes nothing.
-
-``PendingStatus`` is driven by the streaming file source over the feed: each
-micro-batch holds only feed rows not seen before and is labelled with the
-registrations already known.  After the feed, the registry is read once per
-run, and the keys whose registration changed are labelled again, also when no
-feed rows arrived.
-
-``RegistryUpsert`` merges batches of registry rows by id.  Rows that are
-already known unchanged are set aside first; only the flat rows whose item,
-order or device changed are derived again, which completes items whose order
-or device arrived after them.
+"""Incremental maintenance of the current feed rows, the flat registry and per-logger status.
+
+New files of the feed and of the registry tables arrive as one stream.  Each
+micro-batch is merged into bucketed tables (``coldtrace.sinks.buckets``), which
+reads and writes only the buckets that its rows touch, and committed under the
+number of the batch.  A batch replayed after a failure is thus either found
+committed or merged afresh.  Files are read once: a changed row has to arrive in
+a new file.
+
+Registry rows are merged by id.  Rows that are already known unchanged are set
+aside; only the flat rows whose item, order or device changed are derived again,
+which completes items whose order or device arrived after them.  The status is
+then derived for the loggers with new feed rows or other registrations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.operators import reconcile as rc
 from coldtrace.session import materialize
-from coldtrace.sinks.storage import VersionedTables
-from coldtrace.sources.tables import schema_of
+from coldtrace.sinks.buckets import DEFAULT_BUCKETS, BucketedTables, Change
+from coldtrace.sources.tables import SCHEMAS, schema_of
+from coldtrace.streaming.feed import drain, read_feed_stream
 
 KEY = ["pedido", "logger"]
+REGISTRY = ("reg_orders", "reg_order_items", "reg_devices")
 STATUS_SCHEMA = "pedido string, logger string, entregue boolean, entrega timestamp_ntz, loaded_at timestamp_ntz, status string"
-KEYS_SCHEMA = "pedido string, logger string"
 FLAT_SCHEMA = (
     "order_item_id long, fk_order long, fk_device long, order_code string, serial_number string, pedido string, "
     "logger string, usable boolean, cliente string, inclusao timestamp_ntz, item_status string"
 )
-# Versions kept free after each feed batch for changes of the registry alone.
-VERSIONS_PER_BATCH = 1_000_000
+CURRENT_TABLES = {"current": (SCHEMAS["stage_rows"], KEY)}
+REGISTRY_TABLES = {name: (SCHEMAS[name], ["id"]) for name in REGISTRY} | {"flat": (FLAT_SCHEMA, ["order_item_id"])}
+STATUS_TABLES = CURRENT_TABLES | REGISTRY_TABLES | {
+    "registered": ("pedido string, logger string, order_item_id long", KEY),
+    "status": (STATUS_SCHEMA, KEY),
+}
 
 
-class PendingStatus:
-    """Per-logger status table kept current batch by batch (current rows, keys, status)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        schemas = {"current": schema_of("stage_rows"), "keys": KEYS_SCHEMA, "status": STATUS_SCHEMA}
-        self.state = VersionedTables(spark, f"{root.rstrip('/')}/state", schemas)
-
-    def apply(self, new_rows: DataFrame, registry_flat: DataFrame, version: int) -> None:
-        """Merge new feed rows and the registry as it stands now; commit ``version``."""
-        self._commit(new_rows, rc.registered_keys(registry_flat), version)
-
-    def add_rows(self, new_rows: DataFrame, version: int) -> None:
-        """Merge new feed rows, labelled with the registrations already known; commit ``version``."""
-        self._commit(new_rows, None, version)
-
-    def refresh_registrations(self, registry_flat: DataFrame) -> None:
-        """Label the keys again whose registration changed; without any change nothing is written."""
-        latest = self.state.latest()
-        known = self.state.table("keys", latest)
-        keys = materialize(rc.registered_keys(registry_flat), "registered-keys")
-        if keys.join(known, KEY, "left_anti").isEmpty() and known.join(keys, KEY, "left_anti").isEmpty():
-            return
-        self._commit(None, keys, (latest or 0) + 1)
+def merge_feed(change: Change, new_rows: DataFrame) -> DataFrame:
+    """Merge feed rows into the latest row of each logger in an order; returns the keys that had rows."""
+    batch = materialize(rc.latest_per_key(rc.valid_stage(new_rows)), "feed-batch")
+    change.merge("current", batch, lambda old: rc.latest_per_key(old.unionByName(batch)))
+    return batch.select(*KEY)
 
-    def _commit(self, new_rows: DataFrame | None, new_keys: DataFrame | None, version: int) -> None:
-        if self.state.path(version) is not None:
-            return
-        before, folder = self.state.latest(before=version), self.state.begin(version)
-        current, known, status = (self.state.table(name, before) for name in ("current", "keys", "status"))
-        touched = []
-        if new_rows is not None:
-            batch = rc.valid_stage(new_rows)
-            current = rc.latest_per_key(current.unionByName(batch))
-            pedido, logger = rc.stage_key()
-            touched.append(batch.select(pedido.alias("pedido"), logger.alias("logger")))
-        current = self.state.write(folder, "current", current)
-        keys = self.state.write(folder, "keys", known if new_keys is None else new_keys)
-        if new_keys is not None:
-            touched += [keys.join(known, KEY, "left_anti"), known.join(keys, KEY, "left_anti")]
-        changed = touched[0]
-        for more in touched[1:]:
-            changed = changed.unionByName(more)
-        changed = materialize(changed.distinct(), "changed-keys")
-        fresh = rc.reconcile_status(current.join(changed, KEY, "left_semi"), keys).select(*status.columns)
-        self.state.write(folder, "status", status.join(changed, KEY, "left_anti").unionByName(fresh))
-        self.state.finish(folder)
 
-    def read(self) -> DataFrame:
-        return self.state.table("status", self.state.latest())
+def _new_or_changed(change: Change, name: str, batch: DataFrame) -> DataFrame:
+    """One row per id of ``batch``, without those that are already stored unchanged."""
+    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*schema_of(name).names)).alias("_r")).select("_r.*")
+    one_per_id = materialize(one_per_id, "registry-batch")
+    return materialize(one_per_id.subtract(change.read(name, near=one_per_id)), "registry-changes")
 
 
-def run_pending_refresh(feed_stream: DataFrame, registry_loader, root: str) -> PendingStatus:
-    """Drain the feed stream into the status table, then apply registry changes.
+def merge_registry(change: Change, orders: DataFrame, items: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge registry rows by id and derive the flat rows again that they concern.
 
-    ``registry_loader()`` gives the flat registry as it stands now.
+    Returns those flat rows as they were and as they are now.
     """
-    state = PendingStatus(feed_stream.sparkSession, root)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        state.add_rows(batch, (batch_id + 1) * VERSIONS_PER_BATCH)
-
-    q = (
-        feed_stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{root}/_checkpoints/feed")
-        .trigger(availableNow=True)
-        .start()
+    orders, items, devices = new = [
+        _new_or_changed(change, name, batch) for name, batch in zip(REGISTRY, (orders, items, devices), strict=True)
+    ]
+    for name, rows in zip(REGISTRY, new, strict=True):
+        change.merge(name, rows, lambda old, rows=rows: old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
+    stored = change.read("reg_order_items")
+    concerned = (
+        items.select("id")
+        .unionByName(stored.join(orders.select(F.col("id").alias("fk_order")), "fk_order", "left_semi").select("id"))
+        .unionByName(stored.join(devices.select(F.col("id").alias("fk_device")), "fk_device", "left_semi").select("id"))
+        .distinct()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    state.refresh_registrations(registry_loader())
-    return state
-
+    concerned = materialize(stored.join(concerned, "id", "left_semi"), "changed-items")
+    now = rc.registry_extract(
+        change.read("reg_orders", near=concerned.select(F.col("fk_order").alias("id"))), concerned,
+        change.read("reg_devices", near=concerned.select(F.col("fk_device").alias("id"))),
+    )
+    now = materialize(now, "changed-registrations")
+    ids = concerned.select(F.col("id").alias("order_item_id"))
+    before = materialize(change.read("flat", near=ids).join(ids, "order_item_id", "left_semi"), "former-registrations")
+    change.merge("flat", ids, lambda old: old.join(ids, "order_item_id", "left_anti").unionByName(now))
+    return before, now
+
+
+def merge_status(change: Change, seen: DataFrame, before: DataFrame, now: DataFrame) -> None:
+    """Label the loggers again that have new feed rows (``seen``) or other registrations than before."""
+    usable = lambda flat: flat.filter("usable").select(*KEY, "order_item_id")
+    former, added = usable(before), usable(now)
+    moved = former.unionByName(added).select(*KEY)
+    change.merge("registered", moved, lambda old: old.join(former, [*KEY, "order_item_id"], "left_anti").unionByName(added))
+    touched = materialize(seen.unionByName(moved).distinct(), "changed-keys")
+    current = change.read("current", near=touched).join(touched, KEY, "left_semi")
+    keys = change.read("registered", near=touched).select(*KEY).distinct()
+    fresh = materialize(rc.reconcile_status(current, keys).select("pedido", "logger", "entregue", "entrega", "loaded_at", "status"), "changed-status")
+    change.merge("status", fresh, lambda old: old.join(fresh, KEY, "left_anti").unionByName(fresh))
+
+
+class CurrentRows:
+    """The latest feed row of every logger in an order, kept current batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.state = BucketedTables(spark, f"{root.rstrip('/')}/state", CURRENT_TABLES, buckets)
+
+    def apply(self, feed: DataFrame, version: int | None = None) -> None:
+        """Merge new feed rows and commit them as ``version`` (by default the next one)."""
+        if version is not None and self.state.committed(version):
+            return
+        change = self.state.change(version)
+        merge_feed(change, feed)
+        change.commit()
 
-def _changes(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per id of ``batch``, without those that ``known`` already holds unchanged."""
-    cols = known.columns
-    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*cols)).alias("_r")).select("_r.*")
-    return materialize(one_per_id.subtract(known), "registry-changes")
+    def read(self) -> DataFrame:
+        return self.state.read("current")
 
 
 class RegistryUpsert:
     """Registry tables merged by id batch by batch, with the flat registration table."""
 
-    TABLES = ("reg_orders", "reg_order_items", "reg_devices")
-
-    def __init__(self, spark: SparkSession, root: str):
-        schemas = {name: schema_of(name) for name in self.TABLES} | {"flat": FLAT_SCHEMA}
-        self.state = VersionedTables(spark, f"{root.rstrip('/')}/state", schemas)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.state = BucketedTables(spark, f"{root.rstrip('/')}/state", REGISTRY_TABLES, buckets)
 
     def apply(self, orders: DataFrame, items: DataFrame, devices: DataFrame, version: int | None = None) -> None:
-        """Merge a batch and commit it as ``version`` (by default the next one); known rows alone commit nothing."""
-        version = self.state.next_version() if version is None else version
-        if self.state.path(version) is not None:
+        """Merge a batch and commit it as ``version`` (by default the next one)."""
+        if version is not None and self.state.committed(version):
             return
-        before = self.state.latest(before=version)
-        known = [self.state.table(name, before) for name in self.TABLES]
-        new = [_changes(old, batch) for old, batch in zip(known, (orders, items, devices), strict=True)]
-        if all(rows.isEmpty() for rows in new):
+        change = self.state.change(version)
+        merge_registry(change, orders, items, devices)
+        change.commit()
+
+    def read(self) -> DataFrame:
+        return self.state.read("flat")
+
+
+class PendingStatus:
+    """Per-logger status, kept current as feed rows and registrations arrive."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.state = BucketedTables(spark, f"{root.rstrip('/')}/state", STATUS_TABLES, buckets)
+
+    def apply(self, feed: DataFrame, orders: DataFrame, items: DataFrame, devices: DataFrame, version: int | None = None) -> None:
+        """Merge new feed and registry rows and commit them as ``version`` (by default the next one)."""
+        if version is not None and self.state.committed(version):
             return
-        folder = self.state.begin(version)
-        o, i, d = (
-            self.state.write(folder, name, old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
-            for name, old, rows in zip(self.TABLES, known, new, strict=True)
-        )
-        orders, items, devices = new
-        changed = (
-            items.select("id")
-            .unionByName(i.join(orders.select(F.col("id").alias("fk_order")), "fk_order", "left_semi").select("id"))
-            .unionByName(i.join(devices.select(F.col("id").alias("fk_device")), "fk_device", "left_semi").select("id"))
-            .distinct()
-        )
-        changed = materialize(changed, "changed-items")
-        fresh = rc.registry_extract(o, i.join(changed, "id", "left_semi"), d)
-        kept = self.state.table("flat", before).join(changed.withColumnRenamed("id", "order_item_id"), "order_item_id", "left_anti")
-        self.state.write(folder, "flat", kept.unionByName(fresh))
-        self.state.finish(folder)
+        change = self.state.change(version)
+        seen = merge_feed(change, feed)
+        merge_status(change, seen, *merge_registry(change, orders, items, devices))
+        change.commit()
 
     def read(self) -> DataFrame:
-        return self.state.table("flat", self.state.latest())
+        return self.state.read("status")
+
+
+def arrivals(spark: SparkSession, base: str, names: tuple[str, ...], max_files: int | None = None) -> DataFrame:
+    """New rows of several tables as one stream: ``source`` names the table, whose column holds the row."""
+    streams = []
+    for name in names:
+        rows = read_feed_stream(spark, base, name, max_files)
+        others = {n: F.lit(None).cast(schema_of(n)) for n in names}
+        streams.append(rows.select(F.lit(name).alias("source"), *[c.alias(n) for n, c in (others | {name: F.struct(*schema_of(name).names)}).items()]))
+    out = streams[0]
+    for more in streams[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def run_incremental(
+    spark: SparkSession, base: str, names: tuple[str, ...], apply: Callable[..., None], root: str, max_files: int | None = None
+) -> None:
+    """Hand the rows of ``names`` that arrived since the last run to ``apply``, batch by batch.
+
+    ``apply`` takes a frame for each table and the number of the batch.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply(*[batch.filter(F.col("source") == name).select(f"{name}.*") for name in names], version=batch_id)
+
+    drain(arrivals(spark, base, names, max_files).writeStream.foreachBatch(step), f"{root}/_checkpoints/arrivals")

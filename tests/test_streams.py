@@ -1,5 +1,7 @@
 """Streaming and incremental jobs: batch-by-batch results equal one batch run."""
 
+import glob
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 from coldtrace.operators import reconcile as rc
 from coldtrace.plans import streams
 from coldtrace.plans.context import Context
-from coldtrace.sinks.storage import VersionedTables
+from coldtrace.sinks.buckets import Change
 from coldtrace.sources.tables import SCHEMAS, STAGE_FIELDS, read_table
 from coldtrace.streaming import feed as fd
-from coldtrace.streaming.incremental import PendingStatus, RegistryUpsert, run_pending_refresh
+from coldtrace.streaming.incremental import CurrentRows, PendingStatus, RegistryUpsert
 
 N_FILES = 3
 
@@ -86,11 +88,29 @@ def test_deliveries_by_month_stream_equals_batch_count(spark, feed_base, scratch
 
 
 def test_current_state_stream_equals_one_pass(spark, feed_base, scratch):
-    table = fd.current_state_stream(stream(spark, feed_base), scratch)
     want = multiset(rc.latest_per_key(rc.valid_stage(read_table(spark, feed_base, "stage_rows"))))
-    assert multiset(table.read()) == want
-    fd.current_state_stream(stream(spark, feed_base), scratch)
-    assert multiset(table.read()) == want
+    assert multiset(streams.stage_current_upsert(spark, feed_base, scratch, max_files=1)) == want
+    assert len(CurrentRows(spark, scratch).state.manifest.versions()) >= N_FILES
+    assert multiset(streams.stage_current_upsert(spark, feed_base, scratch, max_files=1)) == want
+
+
+def bucket_files(state, name):
+    """Files of every bucket of a table in its last committed state."""
+    return {b: sorted(glob.glob(f"{folder}/_bucket={b}/*.parquet")) for (n, b), folder in state.folders(state.manifest.latest()).items() if n == name}
+
+
+def test_a_batch_of_one_key_leaves_all_other_buckets_in_place(spark, small, scratch):
+    rows = rc.valid_stage(read_table(spark, small, "stage_rows"))
+    current = CurrentRows(spark, scratch, buckets=8)
+    current.apply(rows)
+    before = bucket_files(current.state, "current")
+    later = rows.limit(1).withColumn("loaded_at", F.expr("loaded_at + interval 900 days"))
+    current.apply(later)
+    after = bucket_files(current.state, "current")
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert multiset(current.read()) == multiset(rc.latest_per_key(rows.unionByName(later)))
+    # A state keeps the number of buckets it was begun with.
+    assert multiset(CurrentRows(spark, scratch, buckets=3).read()) == multiset(current.read())
 
 
 def test_current_state_merge_law_any_split_any_order(spark, small):
@@ -109,24 +129,33 @@ def status_by_definition(spark, base):
 
 
 def test_incremental_status_equals_full_recompute(spark, feed_base, scratch):
-    state = run_pending_refresh(stream(spark, feed_base), lambda: Context(spark, feed_base).registry, scratch)
-    assert multiset(state.read()) == multiset(status_by_definition(spark, feed_base))
+    got = streams.pending_incremental_refresh(spark, feed_base, scratch, max_files=1)
+    assert multiset(got) == multiset(status_by_definition(spark, feed_base))
 
 
 def test_new_registration_turns_pending_into_registered(spark, small, scratch):
-    ctx = Context(spark, small)
-    flat = ctx.registry
-    stage = read_table(spark, small, "stage_rows")
+    t = Context(spark, small).t
     st = PendingStatus(spark, scratch)
-    st.apply(stage, flat.limit(0), 1)
+    st.apply(t.stage_rows, t.reg_orders, t.reg_order_items.limit(0), t.reg_devices, 1)
     before = {(r.pedido, r.logger): r.status for r in st.read().collect()}
-    st.apply(stage.limit(0), flat, 2)
+    st.apply(t.stage_rows.limit(0), t.reg_orders.limit(0), t.reg_order_items, t.reg_devices.limit(0), 2)
     after = {(r.pedido, r.logger): r.status for r in st.read().collect()}
     changed = {k for k in after if before[k] != after[k]}
     assert changed and all(before[k] == "pendente" and after[k] == "inserido" for k in changed)
     assert multiset(st.read()) == multiset(status_by_definition(spark, small))
 
 
+def test_a_changed_serial_takes_the_registration_along(spark, small, scratch):
+    t = Context(spark, small).t
+    st = PendingStatus(spark, scratch)
+    st.apply(t.stage_rows, t.reg_orders, t.reg_order_items, t.reg_devices, 1)
+    devices = t.reg_devices.withColumn("serial_number", F.when(F.col("id") % 3 == 0, F.lit("GONE")).otherwise(F.col("serial_number")))
+    st.apply(t.stage_rows.limit(0), t.reg_orders.limit(0), t.reg_order_items.limit(0), devices, 2)
+    keys = rc.registered_keys(rc.registry_extract(t.reg_orders, t.reg_order_items, devices))
+    want = rc.reconcile_status(Context(spark, small).current, keys).select(*st.read().columns)
+    assert multiset(st.read()) == multiset(want) != multiset(status_by_definition(spark, small))
+
+
 def test_registry_upsert_any_batches_equal_full_extract(spark, small, scratch):
     t = Context(spark, small).t
     up = RegistryUpsert(spark, scratch)
@@ -170,17 +199,33 @@ def test_second_run_applies_new_registrations_without_new_feed_rows(spark, small
     assert multiset(streams.pending_incremental_refresh(spark, growing_base, f"{scratch}/status")) == second
 
 
+def test_a_later_run_reads_only_files_that_arrived_since(spark, small, growing_base, scratch, monkeypatch):
+    streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
+    registry_files(spark, small, growing_base, "reg_order_items", [1])
+    read, apply = [], RegistryUpsert.apply
+
+    def counted(self, *tables, version=None):
+        read.append([t.count() for t in tables])
+        apply(self, *tables, version=version)
+
+    monkeypatch.setattr(RegistryUpsert, "apply", counted)
+    got = streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
+    new = read_table(spark, small, "reg_order_items").filter("id % 2 = 1").count()
+    assert read == [[0, new, 0]]
+    assert multiset(got) == multiset(Context(spark, growing_base).registry)
+
+
 def test_registry_upsert_recovers_from_a_stop_between_tables(spark, small, growing_base, scratch, monkeypatch):
-    write = VersionedTables.write
+    merge = Change.merge
 
-    def stop_at_devices(self, folder, name, df):
+    def stop_at_devices(self, name, keys, merged):
         if name == "reg_devices":
             raise RuntimeError("stopped")
-        return write(self, folder, name, df)
+        merge(self, name, keys, merged)
 
     with monkeypatch.context() as m:
-        m.setattr(VersionedTables, "write", stop_at_devices)
-        with pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(Change, "merge", stop_at_devices)
+        with pytest.raises(Exception, match="stopped"):
             streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
     registry_files(spark, small, growing_base, "reg_order_items", [1])
     got = streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
