@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.dates import date_literal, iso_date
 from coldtrace.functions.text import literal_contains, null_to_empty
+from coldtrace.operators.reconcile import STATUS_TRANSIT
 from coldtrace.operators.sla import blank_label, fold_outros, pct
 
 STAGE_RECORD_FIELDS = [
@@ -29,17 +30,12 @@ ALL = "Todos"
 
 
 def stage_records(classified: DataFrame, data_min: _dt.date | str | None = None) -> DataFrame:
-    """Twelve display texts per classified stage row; delivered rows first.
-
-    The records are projected once; the delivered and in-transit halves
-    are filters of that same projection, so both sides of the union share
-    one plan below the filter and Spark reuses its exchanges.
-    """
+    """Twelve display texts per classified stage row, in no particular order."""
     rows = classified
     if data_min is not None:
         rows = rows.filter(F.col("coleta").cast("date") >= date_literal(data_min))
     delivered = F.col("entregue")
-    rec = rows.select(
+    return rows.select(
         "pedido", "logger",
         null_to_empty("uf").alias("uf"),
         null_to_empty("embalagem").alias("embalagem"),
@@ -51,9 +47,19 @@ def stage_records(classified: DataFrame, data_min: _dt.date | str | None = None)
         F.coalesce(iso_date("coleta"), F.lit("")).alias("data_coleta"),
         F.when(delivered, F.coalesce(iso_date("entrega"), F.lit(""))).otherwise(F.lit("")).alias("data_entrega"),
         F.when(delivered, F.col("mes_entrega_cls")).otherwise(F.lit("")).alias("mes_entrega"),
-        delivered.alias("_delivered"),
     )
-    return rec.filter(F.col("_delivered")).unionByName(rec.filter(~F.col("_delivered"))).drop("_delivered")
+
+
+def delivered_first(records: DataFrame) -> DataFrame:
+    """Stage records with all delivered rows before those in transit.
+
+    Delivered rows go to the first half of the partitions and the others to the
+    second, so the order costs one pass over the records and no sort.
+    """
+    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64("pedido", "logger"), F.lit(n)).cast("int")
+    transit = F.col("status") == F.lit(STATUS_TRANSIT)
+    return records.repartitionById(2 * n, F.when(transit, spread + n).otherwise(spread))
 
 
 def sla_records(sla: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.functions.dates import sao_paulo_stamp
@@ -50,8 +50,8 @@ def sla_days_quantiles(spark: SparkSession, base: str, deadline_days: int = sl.D
 
 
 def snapshot_stage(spark: SparkSession, base: str, data_min=None) -> DataFrame:
-    """Dashboard stage records: twelve display texts per classified stage row, no NULL field."""
-    return db.stage_records(Context(spark, base).classified, data_min)
+    """Dashboard stage records: twelve display texts per classified stage row, no NULL field; delivered rows first."""
+    return db.delivered_first(db.stage_records(Context(spark, base).classified, data_min))
 
 
 def snapshot_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None) -> DataFrame:
@@ -61,7 +61,7 @@ def snapshot_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT
 
 def filtered_stage(spark: SparkSession, base: str, data_min=None, **terms) -> DataFrame:
     """Stage records passing the dashboard filter; no term means no filter."""
-    return db.filter_stage(snapshot_stage(spark, base, data_min), **terms)
+    return db.filter_stage(db.stage_records(Context(spark, base).classified, data_min), **terms)
 
 
 def filtered_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_DEADLINE_DAYS, sla_data_min=None, **terms) -> DataFrame:
@@ -71,7 +71,7 @@ def filtered_sla(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT
 
 def stage_search(spark: SparkSession, base: str, q: str | None = None, data_min=None) -> DataFrame:
     """Stage records whose order and logger text contains ``q``, ignoring case, taken literally."""
-    return db.filter_stage(snapshot_stage(spark, base, data_min), q=q)
+    return filtered_stage(spark, base, data_min, q=q)
 
 
 def stage_panels(spark: SparkSession, base: str, data_min=None, **terms) -> DataFrame:
@@ -84,17 +84,22 @@ def sla_panels(spark: SparkSession, base: str, deadline_days: int = sl.DEFAULT_D
     return db.sla_panels(filtered_sla(spark, base, deadline_days, sla_data_min, **terms))
 
 
+def count_of(df: DataFrame) -> Column:
+    """The number of rows, as a scalar subquery."""
+    return df.agg(F.count(F.lit(1))).scalar()
+
+
 def header_of(
     ctx: Context,
-    stage_records: DataFrame,
-    sla_records: DataFrame,
+    stage_records: Column,
+    sla_records: Column,
     now: _dt.datetime | None = None,
     dsn: str = "",
     data_min=None,
     sla_data_min=None,
     deadline_days: int = sl.DEFAULT_DEADLINE_DAYS,
 ) -> DataFrame:
-    """The one-row snapshot header; counts are scalar subqueries of the plan."""
+    """The one-row snapshot header, given how many stage and deadline records the snapshot has."""
     now = now or _dt.datetime.now(_dt.timezone.utc)
 
     def text(d) -> str:
@@ -102,9 +107,6 @@ def header_of(
             return ""
         return d.isoformat() if isinstance(d, (_dt.date, _dt.datetime)) else str(d)
 
-    def count_of(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
-
     return ctx.spark.range(1).select(
         F.lit(sao_paulo_stamp(now)).alias("generated_at"),
         F.lit(text(data_min)[:10]).alias("data_min"),
@@ -113,8 +115,8 @@ def header_of(
         F.lit(dsn).alias("dsn"),
         count_of(ctx.t.sla_exclusions).alias("pedidos_excluidos_sla"),
         count_of(registry_only_from(ctx)).alias("only_order"),
-        count_of(stage_records).alias("stage_records"),
-        count_of(sla_records).alias("sla_records"),
+        stage_records.cast("long").alias("stage_records"),
+        sla_records.cast("long").alias("sla_records"),
     )
 
 
@@ -131,4 +133,4 @@ def snapshot_header(
     ctx = Context(spark, base)
     stage = db.stage_records(ctx.classified, data_min)
     sla = db.sla_records(sla_rows_of(ctx, deadline_days, sla_data_min))
-    return header_of(ctx, stage, sla, now, dsn, data_min, sla_data_min, deadline_days)
+    return header_of(ctx, count_of(stage), count_of(sla), now, dsn, data_min, sla_data_min, deadline_days)

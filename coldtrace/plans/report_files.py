@@ -4,22 +4,26 @@ A report's detail is computed once and written first as its full-detail
 table; every other table of the report is computed from that written
 table, so the reconciliation plan runs once per report and the lineage
 of the summaries is cut at a durable copy that survives lost executors.
+The detail is also sorted once: later tables and CSV files take over the order
+in which it is stored.
 Named tables are Parquet folders named after the report's sheet names.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from coldtrace.functions.dates import br_datetime, date_br_text
 from coldtrace.operators import reports as rp
 from coldtrace.plans.context import Context
-from coldtrace.plans.pages import sensor_web_worklist, worklist_order
+from coldtrace.plans.pages import sensor_web_worklist
 from coldtrace.session import work_dir
 from coldtrace.sinks import csv as csvsink
 
@@ -47,6 +51,20 @@ def display_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def in_stored_order(stored: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Rows of a stored table that meet ``condition``, in the order in which its files hold them.
+
+    The rows of a file go to the partition with the file's number and are sorted
+    there by their place in it, so the table's order is kept without another
+    global sort.
+    """
+    number = r"part-(\d+)"
+    files = 1 + max((int(re.search(number, f)[1]) for f in stored.inputFiles()), default=0)
+    rows = stored.select("*", F.regexp_extract("_metadata.file_name", number, 1).cast("int").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = rows if condition is None else rows.filter(condition)
+    return rows.repartitionById(files, F.col("_file")).sortWithinPartitions("_row").drop("_file", "_row")
+
+
 class ReportWriter:
     """Writes the named tables of one report and records a manifest."""
 
@@ -81,8 +99,6 @@ class ReportWriter:
         the scheduler fill idle cores with tasks of other tables instead of
         running many small jobs one after another.
         """
-        from concurrent.futures import ThreadPoolExecutor
-
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
             futures = [pool.submit(self.write, n, df, opt) for n, df, opt in tables]
             futures += [pool.submit(self.write_csv, n, df) for n, df in csvs]
@@ -122,13 +138,13 @@ def pending_report_tables(
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
     before_name, after_name, dtext = _cutoff_names(cutoff)
     split = rp.cutoff_split(stored, cutoff)
-    bucket = {b: rp.detail_order(split.filter(F.col("corte") == b).drop("corte")) for b in ("antes", "apos", "sem_entrega")}
+    bucket = {b: in_stored_order(stored, rp.cutoff_bucket(cutoff) == b) for b in ("antes", "apos", "sem_entrega")}
     tables = [
         (before_name, bucket["antes"], False),
         (after_name, bucket["apos"], False),
         ("Resumo corte entrega", rp.cutoff_summary(split, cutoff), False),
-        ("Resumo pedidos antes", rp.order_summary(bucket["antes"]), False),
-        ("Resumo pedidos apos", rp.order_summary(bucket["apos"]), False),
+        ("Resumo pedidos antes", rp.order_summary(split.filter(F.col("corte") == "antes")), False),
+        ("Resumo pedidos apos", rp.order_summary(split.filter(F.col("corte") == "apos")), False),
         ("Resumo por pedido", rp.order_summary(stored), False),
     ]
     if with_prefix:
@@ -136,7 +152,7 @@ def pending_report_tables(
     tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
     tables.append(("Sem data entrega", bucket["sem_entrega"], True))
     stem = f"{report}_pendentes_"
-    csvs = [(stem + "analitico", rp.detail_order(stored)), (f"{stem}antes_{dtext}", bucket["antes"]), (f"{stem}apos_{dtext}", bucket["apos"])]
+    csvs = [(stem + "analitico", in_stored_order(stored)), (f"{stem}antes_{dtext}", bucket["antes"]), (f"{stem}apos_{dtext}", bucket["apos"])]
     w.write_all(tables, csvs)
     order = [before_name, after_name, "Resumo corte entrega", "Resumo pedidos antes", "Resumo pedidos apos",
              DETAIL_TABLE, "Resumo por pedido"]
@@ -153,7 +169,7 @@ def zero_report_tables(ctx: Context, out_dir: str) -> tuple[DataFrame, Callable[
     stored = w.write(DETAIL_TABLE, rp.detail_order(detail))
     tables = [("Resumo por pedido", rp.order_summary(stored, sort_by="coleta_max"), False)]
     tables += [(name, rp.single_breakdown(stored, dim), False) for name, dim in BREAKDOWN_TABLES]
-    w.write_all(tables, [("syos_pendentes_pedidos_zerados_orders", rp.detail_order(stored))])
+    w.write_all(tables, [("syos_pendentes_pedidos_zerados_orders", in_stored_order(stored))])
     return stored, lambda: w.manifest([DETAIL_TABLE, "Resumo por pedido"] + [n for n, _ in BREAKDOWN_TABLES])
 
 
@@ -163,7 +179,7 @@ def worklist_tables(
     """Write the Sensor web worklist table and CSV; returns (stored rows, manifest function)."""
     w = ReportWriter(spark, out_dir, "worklist")
     stored = w.write("Sensor web pendentes", sensor_web_worklist(spark, base, now))
-    w.write_csv("sensor_web_pendentes", worklist_order(stored))
+    w.write_csv("sensor_web_pendentes", in_stored_order(stored))
     return stored, lambda: w.manifest(["Sensor web pendentes"])
 
 
@@ -173,7 +189,7 @@ def syos_pending_report(
     """Write the Syos pending report; returns its full detail in report order."""
     out_dir = out_dir or work_dir(spark, "syos_pending_report")
     stored, _ = pending_report_tables(Context(spark, base), "Syos", out_dir, cutoff)
-    return rp.detail_order(stored)
+    return in_stored_order(stored)
 
 
 def outros_pending_report(
@@ -182,20 +198,20 @@ def outros_pending_report(
     """Write the Outros pending report; returns its full detail in report order."""
     out_dir = out_dir or work_dir(spark, "outros_pending_report")
     stored, _ = pending_report_tables(Context(spark, base), "Outros", out_dir, cutoff, with_prefix=True)
-    return rp.detail_order(stored)
+    return in_stored_order(stored)
 
 
 def zero_registered_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the zero-registered report; returns its full detail in report order."""
     out_dir = out_dir or work_dir(spark, "zero_registered_report")
     stored, _ = zero_report_tables(Context(spark, base), out_dir)
-    return rp.detail_order(stored)
+    return in_stored_order(stored)
 
 
 def sensor_web_report(spark: SparkSession, base: str, out_dir: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
     """Write the Sensor web worklist as a table and a CSV file; returns its rows in order."""
     stored, _ = worklist_tables(spark, base, out_dir or work_dir(spark, "sensor_web_report"), now)
-    return worklist_order(stored)
+    return in_stored_order(stored)
 
 
 def report_bundle_write(

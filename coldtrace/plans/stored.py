@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.operators import dashboard as db
 from coldtrace.operators import sla as sl
 from coldtrace.plans.context import Context
 from coldtrace.plans.dashboard import header_of, sla_rows_of
-from coldtrace.session import work_dir
+from coldtrace.session import together, work_dir
 from coldtrace.sinks.storage import VersionedTable
 
 HEADER_SCHEMA = (
@@ -35,15 +35,15 @@ class SnapshotStore:
     def write(self, ctx: Context, stage: DataFrame, sla: DataFrame, header_args: dict) -> int:
         version = self.versions.next_version()
         path = self.versions.begin(version)
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            done = [pool.submit(stage.write.json, f"{path}/stage"), pool.submit(sla.write.json, f"{path}/sla")]
-            for f in done:
-                f.result()
-        stage_back = self.spark.read.schema(stage.schema).json(f"{path}/stage")
-        sla_back = self.spark.read.schema(sla.schema).json(f"{path}/sla")
-        header = header_of(ctx, stage_back, sla_back, **header_args)
+
+        def write_counted(records: DataFrame, part: str) -> Column:
+            """Write records; Spark counts them on their way into the files."""
+            written = Observation()
+            records.observe(written, F.count(F.lit(1)).alias("records")).write.json(f"{path}/{part}")
+            return F.lit(written.get["records"])
+
+        counts = together(lambda: write_counted(stage, "stage"), lambda: write_counted(sla, "sla"))
+        header = header_of(ctx, *counts, **header_args)
         header.write.json(f"{path}/header")
         self.versions.finish(path)
         return version
@@ -74,7 +74,7 @@ def dashboard_snapshot_refresh(
     root = root or work_dir(spark, "dashboard_snapshot")
     ctx = Context(spark, base)
     store = SnapshotStore(spark, root)
-    stage = db.stage_records(ctx.classified, data_min)
+    stage = db.delivered_first(db.stage_records(ctx.classified, data_min))
     sla = db.sla_records(sla_rows_of(ctx, deadline_days, sla_data_min))
     args = dict(now=now, dsn=dsn, data_min=data_min, sla_data_min=sla_data_min, deadline_days=deadline_days)
     version = store.write(ctx, stage, sla, args)
@@ -106,7 +106,8 @@ class MonthStore:
 
         run = uuid.uuid4().hex
         folder = f"{self.path}/runs/{run}"
-        df.write.partitionBy(MONTH_COLUMN).parquet(folder)
+        # Rows are dealt by month in portions of even size, so the number of files follows the data.
+        df.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(folder)
         # The declared type keeps a month such as '05' as it was written.
         months = self.spark.read.schema(df.schema).parquet(folder).select(
             F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("")).alias("mes")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.sinks.storage import VersionedTable, list_children
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 BUCKET = "_bucket"
 MANIFEST_SCHEMA = "name string, bucket int, buckets int, folder string"
 

@@ -8,10 +8,9 @@ nothing is trimmed.
 Each line is built by native string expressions, so formatting runs
 inside generated code.  Spark's CSV writer is not used because it turns a
 CR inside a quoted field into the line separator, which loses data.  The
-header is put at the start of every output file by a pass-through
-``mapInArrow`` step that emits one extra Arrow batch per task and moves
-the others along untouched; files are written by the text writer, one
-per partition, so the export scales with the table.
+first row of every partition carries the header in front of it; files are
+written by the text writer, one per partition, so the export scales with
+the table.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldtrace.sinks.storage import size_of
+
 BOM = "\ufeff"
 SEP = ";"
 _SPECIAL = (";", '"', "\r", "\n")
@@ -54,17 +55,13 @@ def csv_lines(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV part files under ``path``; returns the header line."""
     header = header_line(df.columns)
-
-    def with_header(batches):
-        import pyarrow as pa
-
-        schema = pa.schema([("value", pa.string())])
-        yield pa.RecordBatch.from_pydict({"value": [header]}, schema=schema)
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0)], schema=schema)
-
-    lines = csv_lines(df).mapInArrow(with_header, "value string")
+    # The lower 33 bits of the id number the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = csv_lines(df).select(F.when(first, F.concat(F.lit(header + "\n"), F.col("value"))).otherwise(F.col("value")).alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
+    if size_of(df.sparkSession, path) == 0:
+        # An empty table has no first row to carry the header.
+        df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
     return header
 
 

@@ -45,6 +45,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in all files under a path."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder, or [] when it does not exist."""
     fs, p = _fs(spark, path)

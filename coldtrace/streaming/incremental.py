@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.operators import reconcile as rc
-from coldtrace.session import materialize
+from coldtrace.session import materialize, together
 from coldtrace.sinks.buckets import DEFAULT_BUCKETS, BucketedTables, Change
 from coldtrace.sources.tables import SCHEMAS, schema_of
 from coldtrace.streaming.feed import drain, read_feed_stream
@@ -51,8 +51,14 @@ def merge_feed(change: Change, new_rows: DataFrame) -> DataFrame:
 def _new_or_changed(change: Change, name: str, batch: DataFrame) -> DataFrame:
     """One row per id of ``batch``, without those that are already stored unchanged."""
     one_per_id = batch.groupBy("id").agg(F.max(F.struct(*schema_of(name).names)).alias("_r")).select("_r.*")
-    one_per_id = materialize(one_per_id, "registry-batch")
-    return materialize(one_per_id.subtract(change.read(name, near=one_per_id)), "registry-changes")
+    return materialize(one_per_id.subtract(change.read(name, near=batch)), "registry-changes")
+
+
+def _replace_by_id(change: Change, name: str, batch: DataFrame) -> DataFrame:
+    """Merge registry rows into their table; returns those that are new or changed."""
+    rows = _new_or_changed(change, name, batch)
+    change.merge(name, rows, lambda old: old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
+    return rows
 
 
 def merge_registry(change: Change, orders: DataFrame, items: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,11 +66,11 @@ def merge_registry(change: Change, orders: DataFrame, items: DataFrame, devices:
 
     Returns those flat rows as they were and as they are now.
     """
-    orders, items, devices = new = [
-        _new_or_changed(change, name, batch) for name, batch in zip(REGISTRY, (orders, items, devices), strict=True)
-    ]
-    for name, rows in zip(REGISTRY, new, strict=True):
-        change.merge(name, rows, lambda old, rows=rows: old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
+    orders, items, devices = together(
+        lambda: _replace_by_id(change, "reg_orders", orders),
+        lambda: _replace_by_id(change, "reg_order_items", items),
+        lambda: _replace_by_id(change, "reg_devices", devices),
+    )
     stored = change.read("reg_order_items")
     concerned = (
         items.select("id")
@@ -144,8 +150,8 @@ class PendingStatus:
         if version is not None and self.state.committed(version):
             return
         change = self.state.change(version)
-        seen = merge_feed(change, feed)
-        merge_status(change, seen, *merge_registry(change, orders, items, devices))
+        seen, registrations = together(lambda: merge_feed(change, feed), lambda: merge_registry(change, orders, items, devices))
+        merge_status(change, seen, *registrations)
         change.commit()
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ Rows with separators, quotes and line breaks are invented for the tests.
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldtrace.plans import report_files, stored
@@ -45,6 +46,21 @@ def test_csv_round_trip_keeps_every_character(spark, scratch):
     assert records == [["a;b", 'say "hi"', "line1\nline2", "cr\rhere", "", "", " keep spaces "]] * 3
 
 
+def test_an_empty_table_still_has_its_header(spark, scratch):
+    header = csvsink.write_csv(spark.createDataFrame([], "a string, b int"), f"{scratch}/out")
+    assert read_back(f"{scratch}/out") == ([header], [])
+    assert [r.linha for r in csvsink.read_lines(spark, f"{scratch}/out", header).collect()] == [header]
+
+
+def test_csv_lines_are_built_without_python(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(csvsink, "size_of", lambda spark, path: 1)
+    write = DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: (plans.append(self._df._jdf.queryExecution().toString()), write(self, path)))
+    csvsink.write_csv(spark.range(5).repartition(3), f"{scratch}/out")
+    assert len(plans) == 1 and "Python" not in plans[0] and "InArrow" not in plans[0]
+
+
 def test_report_csv_export_lines_read_back_as_the_table(spark, sf001, scratch):
     lines = report_files.report_csv_export(spark, sf001, out_dir=scratch)
     ctx = Context(spark, sf001)
@@ -74,6 +90,25 @@ def test_bundle_lists_tables_in_report_order(spark, sf001, scratch):
     assert len(glob.glob(f"{scratch}/csv/*")) == 3
 
 
+def test_report_tables_keep_the_one_sorted_order(spark, sf001, scratch, monkeypatch):
+    from coldtrace.operators import reports as rp
+
+    sorts = []
+    order = rp.detail_order
+    monkeypatch.setattr(rp, "detail_order", lambda df: (sorts.append(1), order(df))[1])
+    rows = report_files.syos_pending_report(spark, sf001, out_dir=scratch)
+    assert sorts == [1] and "rangepartitioning" not in rows._jdf.queryExecution().toString()
+    key = lambda r: (r.coleta is None, -r.coleta.timestamp() if r.coleta else 0, r.pedido, r.logger)
+    got = [key(r) for r in rows.collect()]
+    assert len(got) > 10 and got == sorted(got)
+    for table in ("Entrega antes 27-05-2026", "Entrega apos 27-05-2026"):
+        files = sorted(glob.glob(f"{scratch}/tables/{table}/part-*"))
+        got = [key(r) for f in files for r in spark.read.parquet(f).collect()]
+        assert got and got == sorted(got)
+    _, records = read_back(f"{scratch}/csv/syos_pendentes_analitico")
+    assert [tuple(r) for r in records] == [tuple(r) for r in report_files.display_text(rows).collect()]
+
+
 def test_zero_report_writes_six_tables_and_one_csv(spark, sf001, scratch):
     m = report_files.report_bundle_write(spark, sf001, report="zero", out_dir=scratch).collect()
     assert [r.ordem for r in m] == list(range(1, 7))
@@ -93,6 +128,9 @@ def test_partitioned_store_replaces_only_rewritten_months(spark, sf001, scratch)
     after = {r.mes_entrega: r.linhas for r in stored.month_counts(store.read(rows.schema)).collect()}
     assert after["2026-03"] == 5
     assert {k: v for k, v in after.items() if k != "2026-03"} == {k: v for k, v in before.items() if k != "2026-03"}
+    # Files follow the size of the data, not the number of tasks.
+    first = min(glob.glob(f"{scratch}/by_month/runs/*"), key=os.path.getmtime)
+    assert len(glob.glob(f"{first}/*/*.parquet")) == len(before)
     # The replaced rows are still on disk in the first run's folder.
     assert len(os.listdir(f"{scratch}/by_month/runs")) == 2
 
@@ -102,6 +140,9 @@ def test_snapshot_refresh_commits_whole_versions(spark, small, scratch):
     store = stored.SnapshotStore(spark, scratch)
     assert head.stage_records == store.read("stage").count()
     assert head.sla_records == store.read("sla").count()
+    stored_files = sorted(glob.glob(f"{store.versions.path(1)}/stage/part-*"))
+    in_transit = ['"status":"em_transito"' in line for f in stored_files for line in open(f, encoding="utf-8")]
+    assert in_transit == sorted(in_transit) and in_transit.count(False) > 0
     # A later run that never commits leaves the previous snapshot as the current one.
     partial = store.versions.begin(2)
     spark.range(3).write.json(f"{partial}/stage")
