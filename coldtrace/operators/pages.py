@@ -107,15 +107,27 @@ def audit(pages: DataFrame) -> DataFrame:
 STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def parsed(pages: DataFrame) -> DataFrame:
+    """Documents of all valid pages, also of those whose JSON text is broken.
+
+    Columns: page_id, readable, generated_at, stage (NULL when the key is absent
+    or the text is broken).
+    """
+    a = audit(pages).filter(F.col("valido"))
+    doc = a.select("page_id", F.from_json("_json", DOCUMENT_SCHEMA, STRICT_JSON).alias("d"))
+    readable = F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
+    return doc.select(
+        "page_id", readable.alias("readable"), F.coalesce(F.col("d.generatedAt"), F.lit("")).alias("generated_at"),
+        F.when(readable, F.col("d.stage")).alias("stage"),
+    )
+
+
 def documents(pages: DataFrame) -> DataFrame:
     """Parsed documents of valid pages whose JSON text is valid.
 
     Columns: page_id, generated_at, stage (NULL when the key is absent).
     """
-    a = audit(pages).filter(F.col("valido"))
-    doc = a.select("page_id", F.from_json("_json", DOCUMENT_SCHEMA, STRICT_JSON).alias("d"))
-    ok = doc.filter(F.col("d").isNotNull() & F.col("d._corrupt_record").isNull())
-    return ok.select("page_id", F.coalesce(F.col("d.generatedAt"), F.lit("")).alias("generated_at"), F.col("d.stage").alias("stage"))
+    return parsed(pages).filter("readable").drop("readable")
 
 
 def records(docs: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
 """Rule-table lookups: serial prefix, temperature range and transport mode.
 
-The rule tables are small, fixed-size configuration tables.  Each lookup
-is an equi-join against the rule table, broadcast only after its row
-count has been checked against a bound; above the bound the join is left
-to Spark's planner (sort-merge or shuffled hash), so the lookups stay
-correct whatever the rule tables grow to.
-
-Longest-prefix matching is expressed as one left equi-join per distinct
-prefix length, longest first, so no join needs a non-equi condition and
-no stage row is multiplied.  Only the set of distinct prefix lengths, a
-handful of integers, is brought to the driver.
+The rule tables are small, fixed-size configuration tables.  Range and mode
+are looked up by equi-joins, which Spark turns into broadcasts while its
+measured size of the rule table is small.
+
+The equipment of a serial is that of the longest rule prefix it starts with.
+One pattern of all prefixes, longest first, finds that prefix, and one join its
+rule; so the plan stays the same whatever lengths the prefixes have.
 """
 
 from __future__ import annotations
@@ -35,40 +32,28 @@ class RuleTables:
         self.modal = (
             modal_aliases.select(F.col("alias").alias("_rule_alias"), F.col("modal").alias("_rule_modal"))
         )
-        self._lengths: list[int] | None = None
+        quoted = F.concat(F.lit("\\Q"), F.replace("_rule_prefix", F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+        longest_first = F.array_sort(F.collect_list(F.struct((-F.length("_rule_prefix")).alias("order"), quoted.alias("text"))))
+        self._any_prefix = self.prefix.agg(F.concat(F.lit("^("), F.array_join(longest_first["text"], "|"), F.lit(")"))).scalar()
 
     @classmethod
     def from_tables(cls, t) -> "RuleTables":
         return cls(t.prefix_rules, t.thermal_rules, t.modal_aliases)
 
-    @property
-    def prefix_lengths(self) -> list[int]:
-        if self._lengths is None:
-            rows = self.prefix.select(F.length("_rule_prefix").alias("n")).distinct().collect()
-            self._lengths = sorted({r["n"] for r in rows if r["n"] is not None}, reverse=True)
-        return self._lengths
-
-    def _prefix_joins(self, df: DataFrame, key: Column) -> tuple[DataFrame, Column, list[str]]:
-        """Left-join the rules of each prefix length; returns (frame, pick, helper columns)."""
-        picks, helpers = [], []
-        for n in self.prefix_lengths:
-            rules_n = self.prefix.filter(F.length("_rule_prefix") == n).select(
-                F.col("_rule_prefix").alias(f"_p{n}"), F.col("_rule_equip").alias(f"_e{n}")
-            )
-            df = df.join(rules_n, F.substring(key, 1, n) == F.col(f"_p{n}"), "left")
-            picks.append(F.col(f"_e{n}"))
-            helpers += [f"_p{n}", f"_e{n}"]
-        return df, F.coalesce(*picks, F.lit(None).cast("string")), helpers
+    def _with_equipment(self, df: DataFrame, key: Column) -> DataFrame:
+        """Add the rule of the longest rule prefix of ``key``, NULL if none."""
+        found = df.withColumn("_prefix", F.coalesce(F.regexp_substr(key, self._any_prefix), F.lit("")))
+        return found.join(self.prefix, F.col("_prefix") == F.col("_rule_prefix"), "left")
 
     def classify(self, df: DataFrame, logger_key: Column, faixa: Column, modal: Column) -> DataFrame:
-        """Join all three rule tables at once; adds ``_equip_rule``, ``_tipo_rule``, ``_modal_hit``, ``_modal_rule``."""
+        """Look up all three rule tables at once; adds ``_equip_rule``, ``_tipo_rule``, ``_modal_hit``, ``_modal_rule``."""
         cols = list(df.columns)
-        df, pick, _ = self._prefix_joins(df, logger_key)
+        df = self._with_equipment(df, logger_key)
         df = df.join(self.thermal, utrim(faixa) == F.col("_rule_faixa"), "left")
         df = df.join(self.modal, F.lower(utrim(modal)) == F.col("_rule_alias"), "left")
         return df.select(
             *cols,
-            pick.alias("_equip_rule"),
+            F.col("_rule_equip").alias("_equip_rule"),
             F.col("_rule_tipo").alias("_tipo_rule"),
             F.col("_rule_alias").isNotNull().alias("_modal_hit"),
             F.col("_rule_modal").alias("_modal_rule"),
@@ -77,8 +62,7 @@ class RuleTables:
     def equipment_by_prefix(self, df: DataFrame, key: Column, out: str, default: str = "Outros") -> DataFrame:
         """Add ``out`` = equipment of the longest rule prefix of ``key``."""
         cols = list(df.columns)
-        joined, pick, _ = self._prefix_joins(df, key)
-        return joined.select(*cols, F.coalesce(pick, F.lit(default)).alias(out))
+        return self._with_equipment(df, key).select(*cols, F.coalesce("_rule_equip", F.lit(default)).alias(out))
 
     def thermal_by_range(self, df: DataFrame, faixa: Column, out: str) -> DataFrame:
         """Add ``out`` = rule class of the trimmed range text, NULL if none."""

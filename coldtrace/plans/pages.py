@@ -70,12 +70,13 @@ def snapshot_history_diff(spark: SparkSession, base: str) -> DataFrame:
 
     Each page's pending set is keyed by (page, order, logger); the set of
     the previous page is re-keyed to its successor, so one full outer join
-    compares every page with its predecessor at once.  The parsed
-    documents feed both the ranks and the records, so they are written
-    once rather than audited and parsed twice.
+    compares every page with its predecessor at once.  A valid page whose
+    records cannot be read has an empty set.  The parsed documents feed both
+    the ranks and the records, so they are written once rather than audited
+    and parsed twice.
     """
     t = Context(spark, base).t
-    docs = materialize(pg.documents(t.saved_pages), "page_documents")
+    docs = materialize(pg.parsed(t.saved_pages), "page_documents")
     ranks = _page_ranks(docs, t.saved_pages)
     succ = ranks.select(F.col("page_id").alias("anterior"), F.col("pos").alias("_prev_pos")).join(
         ranks.select(F.col("page_id"), (F.col("pos") - 1).alias("_prev_pos")), "_prev_pos"
@@ -97,21 +98,39 @@ def snapshot_history_diff(spark: SparkSession, base: str) -> DataFrame:
     ).orderBy("page_id")
 
 
+def newest_valid_page(pages: DataFrame) -> int | None:
+    """Id of the valid page saved last, or None.
+
+    Pages are audited from the newest down, in portions that double, until one is
+    valid; older pages' texts are not read.  The age of a page is its (saved_at,
+    page_id), so a portion is a range, and its bounds reach the scan.
+    """
+    age = F.struct("saved_at", "page_id")
+    older, portion = pages, 1
+    while True:
+        newest = older.select("saved_at", "page_id").orderBy(F.col("saved_at").desc(), F.col("page_id").desc()).limit(portion)
+        bounds = newest.agg(F.min(age).alias("first"), F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
+        if bounds["first"] is None:
+            return None
+        first = F.struct(F.lit(bounds["first"]["saved_at"]).cast("timestamp_ntz").alias("saved_at"), F.lit(bounds["first"]["page_id"]).alias("page_id"))
+        some = older.filter(F.col("page_id").between(bounds["low"], bounds["high"]) & (age >= first))
+        valid = pg.audit(some).filter("valido").select("page_id")
+        found = some.select("saved_at", "page_id").join(valid, "page_id", "left_semi").agg(F.max(age).alias("page")).first()["page"]
+        if found is not None:
+            return found["page_id"]
+        older, portion = older.filter(age < first), 2 * portion
+
+
 def newest_page(spark: SparkSession, base: str) -> tuple[int | None, str | None]:
     """The newest valid page and its stamp, or (None, None) when it cannot be used.
 
-    Choosing the source is a decision, so it is taken eagerly: one row,
-    the newest audited page, reaches the driver.
+    Choosing the source is a decision, so it is taken eagerly.
     """
-    t = Context(spark, base).t
-    audited = pg.audit(t.saved_pages).filter(F.col("valido")).select("page_id")
-    newest = t.saved_pages.join(audited, "page_id", "left_semi").orderBy(
-        F.col("saved_at").desc(), F.col("page_id").desc()
-    ).select("page_id").limit(1).collect()
-    if not newest:
+    pages = Context(spark, base).t.saved_pages
+    pid = newest_valid_page(pages)
+    if pid is None:
         return None, None
-    pid = newest[0]["page_id"]
-    doc = pg.documents(t.saved_pages.filter(F.col("page_id") == F.lit(pid))).select("generated_at").collect()
+    doc = pg.documents(pages.filter(F.col("page_id") == F.lit(pid))).select("generated_at").collect()
     if not doc:
         return None, None
     return pid, doc[0]["generated_at"]

@@ -106,8 +106,7 @@ def test_history_diff_counts_changes_between_consecutive_pages(spark, sf001):
     audit = plans.saved_page_audit(spark, sf001).filter("valido").select("page_id").collect()
     valid = {r.page_id for r in audit}
     meta = spark.read.parquet(f"{sf001}/saved_pages.parquet").select("page_id", "saved_at", "html").collect()
-    docs = {r.page_id for r in pg.documents(spark.read.parquet(f"{sf001}/saved_pages.parquet")).collect()}
-    order = [r.page_id for r in sorted(meta, key=lambda r: (r.saved_at, r.page_id)) if r.page_id in valid and r.page_id in docs]
+    order = [r.page_id for r in sorted(meta, key=lambda r: (r.saved_at, r.page_id)) if r.page_id in valid]
     sets = {p: set() for p in order}
     for r in rec:
         sets[r.page_id].add((r.pedido, r.logger))
@@ -117,6 +116,38 @@ def test_history_diff_counts_changes_between_consecutive_pages(spark, sf001):
     assert {r.page_id: (r.anterior, r.pendentes, r.novos, r.resolvidos) for r in out} == want
 
 
+# A made-up page around a document.
+PAGE = "<html><script>const DATA = %s; const stage = 1; function render() {}</script></html>"
+
+
+def stored_pages(spark, folder, texts):
+    """Pages saved one a day, each in a file of its own, with the other tables' names unused."""
+    import datetime as dt
+
+    rows = [(k, dt.datetime(2026, 1, k), f"p{k}.html", t) for k, t in enumerate(texts, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, saved_at timestamp_ntz, path string, html string")
+    pages.repartitionById(len(texts) + 1, F.col("page_id").cast("int")).write.parquet(f"{folder}/saved_pages.parquet")
+    return spark.read.parquet(f"{folder}/saved_pages.parquet")
+
+
+def test_a_valid_page_with_broken_records_counts_as_empty(spark, scratch):
+    one = '{"generatedAt": "x", "stage": [{"pedido": "%s", "logger": "L", "status": "pendente"}]}'
+    stored_pages(spark, scratch, [PAGE % one % "1", PAGE % '{"generatedAt": broken}', PAGE % one % "2"])
+    rows = sorted(tuple(r) for r in plans.snapshot_history_diff(spark, scratch).collect())
+    assert rows == [(2, 1, 0, 0, 1), (3, 2, 1, 1, 0)]
+
+
+def test_the_newest_valid_page_is_found_without_auditing_older_ones(spark, scratch, monkeypatch):
+    good, bad = PAGE % '{"generatedAt": "x"}', "<html>cut off"
+    pages = stored_pages(spark, scratch, [good] * 6 + [bad] * 2)
+    audited, audit = [], pg.audit
+    monkeypatch.setattr(pg, "audit", lambda some: (audited.append(sorted(r.page_id for r in some.collect())), audit(some))[1])
+    assert plans.newest_valid_page(pages) == 6
+    assert audited == [[8], [6, 7]]
+    assert plans.newest_valid_page(pages.filter("page_id > 6")) is None
+    assert plans.newest_valid_page(pages.limit(0)) is None
+
+
 def test_worklist_uses_newest_valid_page(spark, sf001):
     out = plans.sensor_web_worklist(spark, sf001)
     rows = out.collect()

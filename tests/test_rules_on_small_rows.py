@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from coldtrace.functions.dates import sao_paulo_stamp
 from coldtrace.operators import dashboard as db
 from coldtrace.operators import reconcile as rc
 from coldtrace.operators import reports as rp
@@ -216,3 +217,91 @@ def test_a_hot_order_is_split_in_the_count_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_the_longest_prefix_wins_whatever_characters_it_has(spark, rules):
+    lengths = [("A", "a"), ("A.", "dot"), ("A.B|C", "bar"), ("A\\E", "slash"), ("ABCDEFG", "long")]
+    none = spark.createDataFrame([], "a string, b string")
+    made = RuleTables(spark.createDataFrame(lengths, "prefix string, equipamento string"), none.toDF("faixa_termica", "tipo_termico"), none.toDF("alias", "modal"))
+    want = {"A1": "a", "A.B": "dot", "A.B|C9": "bar", "A\\E9": "slash", "ABCDEFGH": "long", "B": "Outros", "": "Outros", None: "Outros"}
+    df = spark.createDataFrame([(k,) for k in want], "serial string")
+    out = made.equipment_by_prefix(df, F.col("serial"), "eq")
+    assert {r.serial: r.eq for r in out.collect()} == want
+    plan = lambda r: r.equipment_by_prefix(df, F.col("serial"), "eq")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(made).count("Join") == plan(rules).count("Join") == 1
+
+
+def deadline_rows(spark, rules, **floor):
+    """Three loggers delivered on different days, all registered."""
+    registry = spark.createDataFrame(
+        [(k, "100", f"SY{k}", True, "Ann Lee; Ltd" if k == 1 else None, ts("2026-05-10 08:00")) for k in (1, 2, 3)],
+        "order_item_id long, pedido string, logger string, usable boolean, cliente string, inclusao timestamp_ntz",
+    )
+    stage = [(k, d) for k, d in ((1, "2026-05-01 00:00"), (2, "2026-05-08 23:59"), (3, "2026-05-09 00:00"))]
+    delivered = spark.createDataFrame(
+        [("100", f"SY{k}", "multimodal" if k == 1 else "rodoviario", True, ts(d)) for k, d in stage],
+        "pedido string, logger string, modal string, entregue boolean, entrega timestamp_ntz",
+    )
+    return sl.sla_rows(registry, delivered, spark.createDataFrame([], "pedido string, motivo string"), rules, **floor)
+
+
+def test_deadline_floor_includes_its_own_day(spark, rules):
+    assert {r.logger for r in deadline_rows(spark, rules).collect()} == {"SY1", "SY2", "SY3"}
+    assert {r.logger for r in deadline_rows(spark, rules, sla_data_min="2026-05-08").collect()} == {"SY2", "SY3"}
+    assert {r.logger for r in deadline_rows(spark, rules, sla_data_min=dt.date(2026, 5, 9)).collect()} == {"SY3"}
+
+
+def test_pickup_floor_drops_rows_without_pickup(classified):
+    kept = db.stage_records(classified, data_min="2026-05-30").collect()
+    assert {r.logger for r in kept} == {"SY01", "SY04", "xa09"}
+    assert {r.logger for r in db.stage_records(classified, data_min=dt.date(2026, 6, 2)).collect()} == {"SY01", "xa09"}
+
+
+@pytest.mark.parametrize(
+    ("terms", "loggers"),
+    [
+        ({}, {"SY1", "SY2", "SY3"}),
+        ({"inicio": "2026-05-08"}, {"SY2", "SY3"}),
+        ({"fim": "2026-05-08"}, {"SY1", "SY2"}),
+        ({"inicio": "2026-05-02", "fim": "2026-05-08"}, {"SY2"}),
+        ({"modal": "MultiModal"}, {"SY1"}),
+        ({"modal": "Todos", "equipamento": ""}, {"SY1", "SY2", "SY3"}),
+        ({"equipamento": "Syos"}, {"SY1", "SY2", "SY3"}),
+        ({"equipamento": "Ares"}, set()),
+        ({"q": " ann lee; "}, {"SY1"}),
+        ({"q": "100 sy2"}, {"SY2"}),
+        ({"q": "%"}, set()),
+        ({"modal": "Rodoviário", "q": "sy3"}, {"SY3"}),
+    ],
+)
+def test_every_term_of_the_deadline_filter(spark, rules, terms, loggers):
+    records = db.sla_records(deadline_rows(spark, rules))
+    assert {r.logger for r in db.filter_sla(records, **terms).collect()} == loggers
+
+
+def test_run_stamp_is_the_wall_clock_of_sao_paulo():
+    assert sao_paulo_stamp(dt.datetime(2026, 5, 27, 2, 30, tzinfo=dt.timezone.utc)) == "26/05/2026 23:30"
+    assert sao_paulo_stamp(dt.datetime(2026, 5, 27, 2, 30)) == "26/05/2026 23:30"
+    # Summer time was in force at the turn of 2018.
+    assert sao_paulo_stamp(dt.datetime(2018, 12, 31, 23, 5, tzinfo=dt.timezone.utc)) == "31/12/2018 21:05"
+
+
+def test_tables_come_in_report_order(classified):
+    detail = rp.pending_detail(classified, "Syos")
+    assert [(r.pedido, r.logger) for r in rp.detail_order(detail).collect()] == [
+        ("100", "SY01"), ("200", "SY04"), ("100", "SY02"), ("100", "SY02"), (" 300", "SY05"), ("200", "SY03")
+    ]
+    assert [r.pedido for r in rp.order_summary(detail).collect()] == ["100", "200", " 300"]
+    months = [r.mes_entrega for r in rp.single_breakdown(detail, "mes_entrega").collect()]
+    assert months == ["2026-06", "2026-05", ""]
+    assert [(r.uf, r.loggers) for r in rp.single_breakdown(detail, "uf").collect()] == [("", 2), ("SP", 2), ("MG", 1), ("RJ", 1)]
+    panels = db.stage_panels(db.stage_records(classified)).collect()
+    order = [name for name, *_ in db.STAGE_PANELS]
+    keys = [(order.index(r.panel), -r.value, r.label) for r in panels]
+    assert keys == sorted(keys) and len({r.panel for r in panels}) == len(order)
+
+
+def test_deadline_panels_put_months_after_equipment(spark, rules):
+    rows = db.sla_panels(db.sla_records(deadline_rows(spark, rules))).collect()
+    assert [(r.panel, r.label, r.total, r.dentro) for r in rows] == [("sla_equipamento", "Syos", 3, 2)]
+    assert [r.label for r in sl.by_equipment(deadline_rows(spark, rules)).collect()] == ["Syos"]
