@@ -38,6 +38,19 @@ class ChunkMemory(dict):
         return map(self.__getitem__, chunks)
 
 
+class Numbers(dict):
+    """Gives every new key the next number, and lists the new ones in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[Hashable] = []
+
+    def __missing__(self, key: Hashable) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 def groups(items: Iterable, size: Callable[[object], int], most: int) -> Iterable[list]:
     """Consecutive lists of ``items`` whose sizes add up to about ``most``."""
     held, total = [], 0

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.llm.chunks import groups
+from coldtrace.llm.chunks import Numbers, groups
 from coldtrace.session import materialize
 
 ORDER = 4
@@ -97,19 +97,6 @@ class CharacterModel:
         return out
 
 
-class _Places(dict):
-    """Gives every new word the next number and remembers which are new."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(word)
-        return place
-
-
 class LanguageModels:
     """A character model for each language, and what their bits a letter mean.
 
@@ -122,7 +109,7 @@ class LanguageModels:
         self._forget()
 
     def _forget(self) -> None:
-        self.places, self.scores = _Places(), np.zeros((0, len(self.models) + 1))
+        self.places, self.scores = Numbers(), np.zeros((0, len(self.models) + 1))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("places", "scores")}

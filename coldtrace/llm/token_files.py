@@ -18,10 +18,11 @@ exceptions, stored in full with their positions.
 from __future__ import annotations
 
 import os
-import struct
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrace.llm.chunks import ChunkMemory, groups
+from coldtrace.llm.chunks import Numbers, groups
 from coldtrace.llm.files import open_file, write_file
 from coldtrace.session import materialize, work_dir
 
@@ -138,26 +139,87 @@ def read_file(raw: bytes) -> tuple[np.ndarray, list[int | None], np.ndarray]:
     return ids, [None if null else d for d, null in zip(doc_ids, nulls, strict=True)], lengths
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer: str):
-    """A function from a text to its ids, as the bytes of unsigned 32-bit numbers.
+class TextEncoder:
+    """Encodes texts, each with ``end_id`` after it.
 
-    A process keeps it, so that later tasks find frequent chunks already encoded.
+    Chunks of text that were met before are remembered, about ``limit`` of them;
+    the new ones of several texts are encoded in one call.  A text that spells a
+    special token is one chunk, since such a token may cross smaller ones.
     """
-    import re
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-    from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(tokenizer)
-    library.encode_special_tokens = True
+    def __init__(self, tokenizer: str, end_id: int, limit: int = 1_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+        from tokenizers import Tokenizer
+
+        self._library = Tokenizer.from_file(tokenizer)
+        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
+        self._cut, self._word = re.compile(CHUNK).findall, re.compile(r" \S+").fullmatch
+        # A token of a byte-level tokenizer is spelled with one character for each byte.
+        vocabulary = self._library.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._end, self._limit = end_id, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew, with the end of a text as the only chunk."""
+        self._numbers = Numbers()
+        self._numbers[None] = 0
+        self._ids, self._firsts, self._sizes = np.array([self._end], "<u4"), np.array([0]), np.array([1])
+
+    def _chunks(self, text: str) -> list[str | None]:
+        whole = any(special in text for special in self._special)
+        return [*([text] if whole else self._cut(text)), None]
+
+    def _encoded(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of chunks, one after another, and the number of ids of each."""
+        found = [e.ids for e in self._library.encode_batch_fast(chunks, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64)
+
+    def _encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a space in front, which are encoded many at a time.
+
+        No token joins a word to the space after it, so the tokens' bytes tell where
+        each word ends.
+        """
+        ids, _ = self._encoded(["".join(words[k : k + 64]) for k in range(0, len(words), 64)])
+        ends = np.cumsum(self._bytes[ids])
+        wanted = np.cumsum([len(w.encode()) for w in words])
+        last = np.searchsorted(ends, wanted)
+        if len(ids) and last[-1] == len(ids) - 1 and np.array_equal(ends[last], wanted):
+            return ids, np.diff(last, prepend=-1)
+        return self._encoded(words)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one after another, and the number of ids of each text."""
+        if len(self._numbers) > self._limit:
+            self._forget()
+        number = self._numbers.__getitem__
+        places = [np.fromiter(map(number, self._chunks(t)), np.int32) for t in texts]
+        if new := self._numbers.new:
+            self._numbers.new = []
+            words = np.array([self._word(c) is not None for c in new])
+            parts = self._encoded_words(list(compress(new, words))), self._encoded(list(compress(new, ~words)))
+            # The chunks' ids lie in another order than their numbers.
+            sizes, firsts = np.zeros((2, len(new)), np.int64)
+            sizes[words], sizes[~words] = parts[0][1], parts[1][1]
+            firsts[words], firsts[~words] = (np.cumsum(n) - n for _, n in parts)
+            firsts[~words] += len(parts[0][0])
+            self._firsts = np.concatenate((self._firsts, firsts + len(self._ids)))
+            self._sizes = np.concatenate((self._sizes, sizes))
+            self._ids = np.concatenate((self._ids, parts[0][0], parts[1][0]))
+        chunks = np.concatenate(places)
+        sizes = self._sizes[chunks]
+        ends = np.cumsum(sizes)
+        # Place of every id: that of its chunk's first one, and how far it is from there.
+        ids = self._ids[np.repeat(self._firsts[chunks] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([len(p) for p in places]) - 1], prepend=0)
 
-    def encode(chunk: str) -> bytes:
-        ids = library.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    memory, cut = ChunkMemory(encode), re.compile(CHUNK).findall
-    return lambda text: b"".join(memory.values_of(cut(text)))
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str, end_id: int) -> TextEncoder:
+    """The process's encoder, kept so that later tasks find frequent chunks already encoded."""
+    return TextEncoder(tokenizer, end_id)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> DataFrame:
@@ -171,13 +233,14 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder = text_encoder(tokenizer, end_id)
         part = TaskContext.get().partitionId()
         rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-        encoded = ((d, encode(t or "")) for d, t in rows)
-        for seq, some in enumerate(groups(encoded, lambda r: len(r[1]) // 4 + 1, FILE_IDS)):
-            ids = np.frombuffer(b"".join(x + end for _, x in some), dtype="<u4")
-            path = write_file(folder, ".ids", file_parts(ids, [d for d, _ in some], [len(x) // 4 + 1 for _, x in some]))
+        encoded = (([d for d, _ in some], *encoder.encode([t or "" for _, t in some])) for some in groups(rows, lambda r: len(r[1] or "") + 1, 1_000_000))
+        for seq, some in enumerate(groups(encoded, lambda r: len(r[1]), FILE_IDS)):
+            doc_ids, ids, lengths = zip(*some, strict=True)
+            ids = np.concatenate(ids)
+            path = write_file(folder, ".ids", file_parts(ids, list(chain.from_iterable(doc_ids)), np.concatenate(lengths).tolist()))
             yield pa.RecordBatch.from_pydict({"part": [part], "seq": [seq], "path": [path], "n_tokens": [len(ids)]})
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
