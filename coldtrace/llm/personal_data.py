@@ -31,12 +31,25 @@ KINDS = list(FORMS)
 # Short codes of letters and digits that may name a person or an account.
 IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z]{0,8}+-?[0-9](?:[./-]?[A-Za-z0-9]){4,30}+(?![A-Za-z0-9])"
 ROUNDS, SUPPORT, TRUST = 3, 5, 0.8
+PORTION = 200
 FOUND = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
 
-def matches(text: Column, form: str) -> Column:
-    """All matches of a form: first and past-the-end character, text, and the two words before."""
+def pieces(text: Column, form: str) -> Column:
+    """The text cut at the matches of a form: each match with what stands before it, and the rest."""
+    return F.arrays_zip(F.split(text, form, -1).alias("between"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value"))
+
+
+def portions(items: str | Column) -> Column:
+    """An array in portions of PORTION items, so that gathering results item by item stays quick in long texts."""
+    count = F.ceil(F.size(items) / PORTION).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda k: F.slice(items, (k - 1) * PORTION + 1, F.lit(PORTION)))
+
+
+def matches(cut: str) -> Column:
+    """All matches in a text cut by ``pieces``: first and past-the-end character, text, and the two words before."""
     before = lambda x: F.lower(F.regexp_extract(F.right(x, F.lit(64)), r"((?:\S+\s+)?\S+)\s*$", 1))
+    size = lambda x: F.char_length(x["between"]) + F.coalesce(F.char_length(x["value"]), F.lit(0))
 
     def add(seen: Column, x: Column) -> Column:
         start = seen["at"] + F.char_length(x["between"])
@@ -44,8 +57,13 @@ def matches(text: Column, form: str) -> Column:
         new = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before(x["between"]).alias("before"))
         return F.when(x["value"].isNull(), seen).otherwise(F.struct(end.alias("at"), F.concat(seen["found"], F.array(new)).alias("found")))
 
-    zipped = F.arrays_zip(F.split(text, form, -1).alias("between"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value"))
-    return F.aggregate(zipped, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(FOUND).alias("found")), add, lambda seen: seen["found"])
+    def add_portion(seen: Column, some: Column) -> Column:
+        found = F.aggregate(some, F.struct(seen["at"].alias("at"), F.array().cast(FOUND).alias("found")), add, lambda inner: inner["found"])
+        at = seen["at"] + F.aggregate(some, F.lit(0).cast("long"), lambda n, x: n + size(x))
+        return F.struct(at.alias("at"), F.concat(seen["found"], F.array(found)).alias("found"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{FOUND}>").alias("found"))
+    return F.aggregate(portions(cut), start, add_portion, lambda seen: F.flatten(seen["found"]))
 
 
 def valid(kind: str, value: Column) -> Column:
@@ -62,16 +80,24 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def mentions(documents: DataFrame) -> DataFrame:
-    """The rows with ``row`` (a key), ``base`` (matches of all forms with ``kind``) and ``other`` (identifier-like codes)."""
+    """The rows, whose columns do not begin with an underscore, with ``row`` (a key), ``base`` (matches of all forms with ``kind``) and ``other`` (identifier-like codes)."""
     text = F.coalesce("text", F.lit(""))
-    found = documents.select("*", *(matches(text, form).alias(f"_{kind}") for kind, form in FORMS.items()), matches(text, IDENTIFIER).alias("_other"))
+    forms = {**FORMS, "other": IDENTIFIER}
+    found = documents.select("*", *(pieces(text, form).alias(f"_{kind}") for kind, form in forms.items()))
+    found = found.select(*documents.columns, *(matches(f"_{kind}").alias(f"_{kind}") for kind in forms))
     named = lambda kind, n: F.transform(
         F.filter(f"_{kind}", lambda m: valid(kind, m["value"])),
         lambda m: F.struct(m["start"].alias("start"), F.lit(n).alias("kind"), m["end"].alias("end"), m["value"].alias("value"), m["before"].alias("before")),
     )
     found = found.withColumn("_base", F.array_sort(F.concat(*(named(kind, n) for n, kind in enumerate(KINDS)))))
-    apart = lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    found = found.select(*documents.columns, F.monotonically_increasing_id().alias("_row"), "_base", F.filter("_other", apart).alias("_other"))
+    # Codes are compared with the matches of those portions alone that they can overlap.
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    reach = F.transform(portions("_base"), lambda some: F.struct(some[0]["start"].alias("start"), F.array_max(F.transform(some, lambda m: m["end"])).alias("end"), some.alias("some")))
+    reach = F.when(F.size("_base") > 0, reach).otherwise(F.array())
+    apart = lambda parts: lambda m: ~F.exists(parts, lambda part: overlap(part, m) & F.exists(part["some"], lambda b: overlap(b, m)))
+    # As the one item of an array, the portions are made once and not again for every code.
+    other = F.transform(F.array(F.struct(reach.alias("parts"), F.col("_other").alias("codes"))), lambda x: F.filter(x["codes"], apart(x["parts"])))[0]
+    found = found.select(*documents.columns, F.monotonically_increasing_id().alias("_row"), "_base", other.alias("_other"))
     return materialize(found, "mentions")
 
 
@@ -129,16 +155,31 @@ def span_report(documents: DataFrame) -> DataFrame:
     return personal_spans(documents.select("doc_id", "text")).select("doc_id", *counts, F.sha2(span_text("_base"), 256).alias("base_sha256"), span_text("_spans").alias("spans"))
 
 
-def redacted(documents: DataFrame) -> DataFrame:
-    """The rows with every span of personal data replaced by its kind in brackets; other columns stay."""
+def _replaced(text: Column, spans: str) -> Column:
+    """A text with its spans, sorted by start, replaced by their kinds in brackets; overlapping ones by the first's."""
     name = lambda n: F.element_at(F.array(*map(F.lit, KINDS)), n + 1)
+    cut = lambda piece, first, end=None: F.substring(piece, F.greatest(first, F.lit(0)).cast("int") + 1, F.lit(2**31 - 1) if end is None else F.greatest(end - first, F.lit(0)).cast("int"))
 
     def replace(seen: Column, m: Column) -> Column:
-        piece = F.substring(F.col("text"), seen["at"].cast("int") + 1, (m["start"] - seen["at"]).cast("int"))
-        new = F.struct(m["end"].alias("at"), F.concat(seen["parts"], F.array(F.concat(piece, F.lit("["), name(m["kind"]), F.lit("]")))).alias("parts"))
-        return F.when(m["start"] < seen["at"], F.struct(F.greatest(seen["at"], m["end"]).alias("at"), seen["parts"].alias("parts"))).otherwise(new)
+        new = F.concat(cut(seen["piece"], seen["at"] - seen["begin"], m["start"] - seen["begin"]), F.lit("["), name(m["kind"]), F.lit("]"))
+        parts = F.when(m["start"] < seen["at"], seen["parts"]).otherwise(F.concat(seen["parts"], F.array(new)))
+        return F.struct(F.greatest(seen["at"], m["end"]).alias("at"), parts.alias("parts"), seen["begin"].alias("begin"), seen["piece"].alias("piece"))
+
+    def replace_portion(seen: Column, some: Column) -> Column:
+        # The text from where the portion before has ended to the end of this one's last span.
+        end = F.greatest(seen["at"], F.array_max(F.transform(some, lambda m: m["end"])))
+        state = F.struct(seen["at"].alias("at"), F.array().cast("array<string>").alias("parts"), seen["at"].alias("begin"), cut(text, seen["at"], end).alias("piece"))
+        part = F.aggregate(some, state, replace, lambda inner: F.array_join(inner["parts"], ""))
+        return F.struct(end.alias("at"), F.concat(seen["parts"], F.array(part)).alias("parts"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    text = F.aggregate("_spans", start, replace, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(F.col("text"), seen["at"].cast("int") + 1, F.lit(2**31 - 1))))
-    text = F.when(F.size("_spans") > 0, text).otherwise(F.col("text"))
-    return personal_spans(documents).withColumn("text", text).select(*documents.columns)
+    done = F.aggregate(portions(spans), start, replace_portion, lambda seen: F.concat(F.array_join(seen["parts"], ""), cut(text, seen["at"])))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def redacted(documents: DataFrame) -> DataFrame:
+    """The rows with every span of personal data replaced by its kind in brackets; other columns stay, whatever their names."""
+    # In one column, the others cannot clash with those of this module.
+    rows = documents.select("text", F.struct("*").alias("document"))
+    text = _replaced(F.col("text"), "_spans")
+    return personal_spans(rows).select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -203,15 +203,16 @@ def one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
         component = F.coalesce("component", "fingerprint")
     first = groups.groupBy(component.alias("component")).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
     first = materialize(first.select("first.doc_id", F.col("first.fingerprint").alias("_fingerprint")), "kept-documents")
-    place = documents.columns.index("text")
+    # In one column, the documents' columns cannot clash with those of this module.
+    rows = documents.select("doc_id", F.struct("*").alias("document"))
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = np.array([fingerprint(t or "", shingle) for t in b.column(place).to_pylist()], dtype=np.uint64)
+            found = np.array([fingerprint(t or "", shingle) for t in b.column(1).field("text").to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found.view(np.int64))], names=[*b.schema.names, "_fingerprint"])
 
     # Only rows whose doc_id is kept can stay, so only they are hashed again.
-    likely = documents.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*documents.columns)
-    likely = likely.mapInArrow(marked, StructType([*documents.schema, StructField("_fingerprint", LongType())]))
-    kept = likely.join(first, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).select(*documents.columns)
+    likely = rows.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "document")
+    likely = likely.mapInArrow(marked, StructType([*likely.schema, StructField("_fingerprint", LongType())]))
+    kept = likely.join(first, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).select("document.*")
     return kept.unionByName(documents.where("doc_id is null"))

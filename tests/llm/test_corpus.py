@@ -212,11 +212,53 @@ def test_personal_data_matches_plain_forms(spark):
     assert found[110].n_phone == 0 and found[110].spans == "phone:25:34"
 
 
+def test_columns_named_like_internal_ones_pass_through(spark):
+    text = "write to ann@example.com or 10.0.0.1, then bob@example.com."
+    names = ["_row", "_email", "_base", "_spans", "_fingerprint", "document", "component", "kind", "before"]
+    rows = [(k, text if k else None, *[f"{n}{k}" for n in names]) for k in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    clean = personal_data.redacted(df)
+    assert clean.columns == df.columns
+    out = {r.doc_id: tuple(r) for r in clean.collect()}
+    assert out[1][1] == "write to [email] or [ip], then [email]." and out[0][1] is None
+    assert all(out[r[0]][2:] == r[2:] for r in rows)
+    kept = simhash.one_of_each(df)
+    assert kept.columns == df.columns and sorted(tuple(r) for r in kept.collect()) == rows[:2]
+
+
+def test_time_for_many_addresses_in_one_text_grows_with_their_number(spark):
+    import time
+
+    def seconds(n):
+        text = " ".join(f"a{k}@b{k}.example" for k in range(n))
+        df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        assert personal_data.redacted(df).first().text == " ".join(["[email]"] * n)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 4 * seconds(10_000)
+
+
+def test_overlapping_spans_are_replaced_once(spark):
+    # Made-up spans; the second begins within the first, and portions end between them.
+    text = "0123456789" * 200
+    spans = [(k, 0, k + (7 if k % 20 == 0 else 3)) for k in range(0, 1990, 5)]
+    df = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start: bigint, kind: int, end: bigint>>")
+    wanted, at = "", 0
+    for start, _, end in spans:
+        if start >= at:
+            wanted += text[at:start] + "[email]"
+        at = max(at, end)
+    from pyspark.sql import functions as F
+
+    assert df.select(personal_data._replaced(F.col("text"), "spans")).first()[0] == wanted + text[at:]
+
+
 def test_token_files_round_trip(documents, nothing):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     found, start = {r.doc_id: r for r in token_files.token_files(documents, tokenizer("byte_bpe_50k.json")).collect()}, 0
     for key, text in [(None, "no id at all"), *enumerate(texts())]:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
