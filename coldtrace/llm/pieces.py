@@ -140,8 +140,10 @@ class PieceCodec:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-    return groups(rows, lambda r: len(r[1] or ""), 1_000_000)
+    """Rows of about 250,000 characters at a time; only a few hundred are turned into Python objects at once."""
+    parts = (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500))
+    rows = (row for b in parts for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+    return groups(rows, lambda r: len(r[1] or ""), 250_000)
 
 
 def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
