@@ -13,6 +13,7 @@ from coldtrace.functions.dates import year_month
 from coldtrace.functions.text import non_blank, utrim
 from coldtrace.operators.reconcile import STATUS_PENDING, STATUS_REGISTERED, STATUS_TRANSIT
 from coldtrace.operators.sla import blank_label, pct
+from coldtrace.operators.upkeep import user_name
 
 KEY = ["pedido", "logger"]
 COHORT_DAYS = (0, 1, 2, 3, 5, 7, 15, 30)
@@ -69,6 +70,22 @@ def trips(current: DataFrame) -> DataFrame:
     )
 
 
+def fleet_status(devices: DataFrame, current_reconciled: DataFrame, now: Column) -> DataFrame:
+    """Last trip of every serial in the registry, and whole days up to ``now`` without a sign of it.
+
+    Trips are numbered by pickup, then order (see ``trips``), so the last one is a
+    maximum: no task needs all trips of a serial.
+    """
+    serials = devices.where(non_blank("serial_number")).select(utrim("serial_number").alias("logger")).distinct()
+    last = F.max(F.struct("coleta", "pedido", "uf", "status", "entrega")).alias("last")
+    sent = current_reconciled.where("coleta is not null").groupBy("logger").agg(F.count("*").alias("n"), last)
+    seen = F.coalesce("last.entrega", "last.coleta")
+    return serials.join(sent, "logger", "left").select(
+        "logger", F.coalesce("n", F.lit(0)).cast("long").alias("viagens"), F.col("last.pedido").alias("ultimo_pedido"), F.col("last.uf").alias("uf"),
+        F.coalesce("last.status", F.lit("sem_viagem")).alias("situacao"), seen.alias("visto_em"), F.timestamp_diff("DAY", seen, now).cast("long").alias("dias_sem_sinal"),
+    )
+
+
 def misfiled(pending: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Pending loggers with registrations of the same serial that no feed row accounts for."""
     found = unmatched.select("order_item_id", F.col("pedido").alias("pedido_registro"), F.col("logger").alias("logger_registro"), "inclusao")
@@ -98,8 +115,7 @@ def cohorts(current: DataFrame, registry: DataFrame, exclusions: DataFrame) -> D
 
 def lag_by_operator(sla: DataFrame, users: DataFrame) -> DataFrame:
     """Deadline performance per registering user; an item stored under several users counts for the first by name."""
-    name = F.when(non_blank("usuario"), F.lower(utrim("usuario")))
-    user = users.groupBy(F.col("item_id").alias("order_item_id")).agg(F.min(name).alias("operador"))
+    user = users.groupBy(F.col("item_id").alias("order_item_id")).agg(F.min(user_name()).alias("operador"))
     found = sla.join(user, "order_item_id", "left").groupBy(F.coalesce("operador", F.lit("Sem operador")).alias("operador"))
     totals = found.agg(
         F.count("*").alias("total"), F.count_if("dentro_sla").alias("dentro"),

@@ -36,6 +36,11 @@ DOCUMENT_SCHEMA = (
     "generatedAt string, stage array<struct<" + ", ".join(f"{f}: string" for f in RECORD_FIELDS) + ">>, "
     "_corrupt_record string"
 )
+STAGE_COUNTS = {"pendentes": "pendente", "em_transito": "em_transito", "inseridos": "inserido"}
+FIGURES_SCHEMA = (
+    "stage array<struct<status: string>>, sla array<struct<status_sla: string>>, params struct<slaPrazoDias: string>, "
+    "onlyOrder string, _corrupt_record string"
+)
 
 # Ship this module's code with the UDF, so executors need not have the
 # package installed to run the brace scan.
@@ -122,6 +127,22 @@ def parsed(pages: DataFrame) -> DataFrame:
     )
 
 
+def key_figures(pages: DataFrame) -> DataFrame:
+    """Counts of stage and deadline records in every valid page; all NULL where its JSON text is broken."""
+    document = F.from_json("_json", FIGURES_SCHEMA, STRICT_JSON)
+    doc = audit(pages).filter("valido").select("page_id", document.alias("d"))
+    doc = doc.select("page_id", F.when(F.col("d._corrupt_record").isNull(), F.col("d")).alias("d"))
+    among = lambda array, field, value: F.size(F.filter(array, lambda r: r[field] == value))
+    count = lambda c, array: F.when(F.col("d").isNotNull(), F.when(F.col(array).isNull(), 0).otherwise(c)).cast("long")
+    figures = doc.select(
+        "page_id", *(count(among("d.stage", "status", s), "d.stage").alias(name) for name, s in STAGE_COUNTS.items()),
+        count(F.size("d.sla"), "d.sla").alias("sla_total"), count(among("d.sla", "status_sla", "dentro"), "d.sla").alias("sla_dentro"),
+        F.col("d.params.slaPrazoDias").try_cast("int").alias("prazo_dias"), F.col("d.onlyOrder").try_cast("long").alias("so_registro"),
+    )
+    share = F.try_divide(F.col("sla_dentro") * F.lit(100.0), F.col("sla_total"))
+    return figures.select("page_id", *STAGE_COUNTS, "sla_total", "sla_dentro", share.alias("pct_dentro"), "prazo_dias", "so_registro")
+
+
 def documents(pages: DataFrame) -> DataFrame:
     """Parsed documents of valid pages whose JSON text is valid.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from coldtrace.functions.text import utrim
 from coldtrace.operators.reconcile import STATUS_PENDING, STATUS_REGISTERED, STATUS_TRANSIT
+from coldtrace.session import materialize
 from coldtrace.sources.tables import STAGE_FIELDS
 
 TEXT_TYPES = ("string",)
@@ -71,9 +72,12 @@ def key_conflicts(stage_valid: DataFrame) -> DataFrame:
 
 
 def dangling_items(orders: DataFrame, items: DataFrame, devices: DataFrame) -> DataFrame:
-    """Items whose order is missing, whose device is NULL, or whose device is missing."""
-    o = orders.select(F.col("id").alias("_o_id"), F.lit(True).alias("_o_ok")).distinct()
-    d = devices.select(F.col("id").alias("_d_id"), F.lit(True).alias("_d_ok")).distinct()
+    """Items whose order is missing, whose device is NULL, or whose device is missing.
+
+    The distinct ids are stored before the join, so that Spark can split the items of a hot order.
+    """
+    o = materialize(orders.select(F.col("id").alias("_o_id")).distinct(), "order_ids").withColumn("_o_ok", F.lit(True))
+    d = materialize(devices.select(F.col("id").alias("_d_id")).distinct(), "device_ids").withColumn("_d_ok", F.lit(True))
     j = items.select("id", "fk_order", "fk_device").join(o, F.col("fk_order") == F.col("_o_id"), "left").join(
         d, F.col("fk_device") == F.col("_d_id"), "left"
     )

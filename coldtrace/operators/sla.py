@@ -143,3 +143,27 @@ def days_quantiles(sla: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     ).orderBy("mes_entrega")
+
+
+def breach_causes(
+    late: DataFrame, stage_valid: DataFrame, orders: DataFrame, items: DataFrame, devices: DataFrame, deadline_days: int = DEFAULT_DEADLINE_DAYS
+) -> DataFrame:
+    """Deadline rows outside the deadline with what came too late for it (``motivo``).
+
+    The delivery's first notice in the feed, the order and the device can each
+    appear only after the deadline.  The last of them to do so before the
+    registration is the cause; without any, it is the registration itself.
+    """
+    delivered = stage_valid.where("entregue and entrega is not null")
+    notice = delivered.groupBy(utrim("pedido").alias("pedido"), utrim("logger").alias("logger")).agg(F.min("loaded_at").alias("aviso"))
+    created = lambda t, key, name: t.select(F.col("id").alias(key), F.col("created_at").alias(name))
+    links = items.select(F.col("id").alias("order_item_id"), "fk_order", "fk_device")
+    rows = late.select("order_item_id", "pedido", "logger", "entrega", "inclusao").join(notice, ["pedido", "logger"]).join(links, "order_item_id")
+    rows = rows.join(created(orders, "fk_order", "pedido_criado"), "fk_order").join(created(devices, "fk_device", "dispositivo_criado"), "fk_device")
+    causes = {"aviso": "aviso", "pedido": "pedido_criado", "dispositivo": "dispositivo_criado"}
+    too_late = lambda c: (F.datediff(F.col(c).cast("date"), F.col("entrega").cast("date")) > deadline_days) & (F.col(c) <= F.col("inclusao"))
+    hindrances = {name: F.when(too_late(c), F.col(c)) for name, c in causes.items()}
+    last, reason = F.greatest(*hindrances.values()), F.when(F.col("inclusao").isNull(), "sem_inclusao")
+    for name, at in hindrances.items():
+        reason = reason.when(at == last, name)
+    return rows.select("order_item_id", "pedido", "logger", "entrega", "inclusao", *causes.values(), reason.otherwise("registro").alias("motivo"))

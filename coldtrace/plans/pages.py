@@ -98,6 +98,12 @@ def snapshot_history_diff(spark: SparkSession, base: str) -> DataFrame:
     ).orderBy("page_id")
 
 
+def saved_page_kpi_history(spark: SparkSession, base: str) -> DataFrame:
+    """Key figures of every valid saved page, to follow how backlog and on-time share developed."""
+    pages = Context(spark, base).t.saved_pages
+    return pages.select("page_id", "saved_at").join(pg.key_figures(pages), "page_id")
+
+
 def newest_valid_page(pages: DataFrame) -> int | None:
     """Id of the valid page saved last, or None.
 
