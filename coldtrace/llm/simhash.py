@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from coldtrace.llm.components import connected_components
+from coldtrace.operators.graph import connected_components
 from coldtrace.session import materialize
 
 FAN = 8  # children of an index node
