@@ -97,6 +97,24 @@ def test_top_k_matches_all_products(spark, monkeypatch):
     assert top_k.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_are_sent_only_to_groups_that_can_hold_a_match(spark, monkeypatch):
+    # Made-up vectors in 20 narrow clusters; one of them holds a third of all rows and is split over tasks.
+    for name, size in (("GROUP", 20), ("VECTORS", 50), ("QUERIES", 5), ("LEAF", 8)):
+        monkeypatch.setattr(top_k, name, size)
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(20, 8)) * 1000
+    rows = {k: np.floor(middles[k // 20 % 20 if k % 3 else 0] + rng.normal(size=8) * 5).astype(int) for k in range(900)}
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in rows.items()], "vec_id long, vector array<long>")
+    queries = vectors.where("vec_id % 20 = 0")
+    wanted = {(q, n, i, s) for q in rows if q % 20 == 0 for n, (s, i) in enumerate(sorted(((int(rows[q] @ v), i) for i, v in rows.items() if i != q), key=lambda x: (-x[0], x[1]))[:5], 1)}
+    sent, real = [], top_k.visits
+    monkeypatch.setattr(top_k, "visits", lambda *a: sent.append(real(*a)) or sent[-1])
+    assert {tuple(r) for r in top_k.top_k(vectors, queries, 5).collect()} == wanted
+    groups = top_k.grouped(vectors.selectExpr("vec_id", "cast(vector as array<double>) as vector"))[1]
+    visited = sum(len(r["groups"]) for table in sent for r in table.collect())
+    assert visited < 0.4 * 45 * len(groups.centres)
+
+
 def test_edited_items_are_found_and_other_texts_left_alone(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
