@@ -19,7 +19,7 @@ class ChunkMemory(dict):
     forgotten; that costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], Hashable], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], Hashable], limit: int = 200_000):
         super().__init__()
         self._encode, self._half, self._older = encode, limit // 2, {}
 

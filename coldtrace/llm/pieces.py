@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,11 +117,11 @@ class PieceCodec:
         # Cutting in front of spaces is exact only if no merge reaches over one.
         joins = spec.trainer_spec.model_type != spec.trainer_spec.BPE or any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in spec.pieces)
         self._cut = (lambda t: [t] if t else []) if joins else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self._memory = ChunkMemory(lambda chunk: tuple(self._inner.encode(chunk)))
+        self._memory = ChunkMemory(lambda chunk: array("i", self._inner.encode(chunk)).tobytes())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
-        return [[i for ids in self._memory.values_of(self._cut(self.normalizer.text(t))) for i in ids] for t in texts]
+        return [array("i", b"".join(self._memory.values_of(self._cut(self.normalizer.text(t))))).tolist() for t in texts]
 
     def spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-end source byte of every piece of ``text``.

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -205,6 +206,17 @@ def test_pieces_match_the_library_and_cover_the_text(documents, nothing):
     assert spans(pieces.tokenized(documents, tokenizer("piece_bpe_32k.model"))) == spans(pieces.encode_pieces(documents, tokenizer("piece_bpe_32k.model")))
 
 
+def test_remembered_words_take_little_memory():
+    codec = pieces.PieceCodec(tokenizer("piece_bpe_32k.model"))
+    tracemalloc.start()
+    try:
+        for k in range(0, 300_000, 1000):
+            codec.encode([" ".join(f"w{n}x" for n in range(k, k + 1000))])
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
 def test_character_map_matches_the_library(rule):
     from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
