@@ -148,10 +148,8 @@ def latest_per_key(stage_valid: DataFrame) -> DataFrame:
         utrim("pedido").alias("pedido"), utrim("logger").alias("logger"),
         *[c for c in STAGE_FIELDS if c not in ("pedido", "logger")],
     )
-    rest = [c for c in STAGE_FIELDS if c not in ("pedido", "logger")]
-    order_key = F.struct(
-        F.col("loaded_at"), F.col("entregue"), F.col("entrega").isNotNull(), F.col("entrega"),
-        *[F.col(c) for c in rest],
-    )
-    picked = s.groupBy("pedido", "logger").agg(F.max(F.struct(order_key.alias("k"), F.struct(*rest).alias("v"))).alias("m"))
-    return picked.select("pedido", "logger", *[F.col(f"m.v.{c}").alias(c) for c in rest]).select(*STAGE_FIELDS)
+    # Rows compare by these columns in this order, and each is shuffled once; NULL is the least value.
+    first = ["pedido", "logger", "loaded_at", "entregue", "entrega"]
+    ranked = [*first[2:], *[c for c in STAGE_FIELDS if c not in first]]
+    picked = s.groupBy("pedido", "logger").agg(F.max(F.struct(*ranked)).alias("m"))
+    return picked.select("pedido", "logger", "m.*").select(*STAGE_FIELDS)

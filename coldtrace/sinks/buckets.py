@@ -87,13 +87,17 @@ class Change:
         return self.state.rows(name, self.folders, None if near is None else self._buckets(name, near))
 
     def merge(self, name: str, keys: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that hold ``keys`` by what ``merged`` makes of their rows."""
-        touched = self._buckets(name, keys)
+        """Replace the buckets that hold ``keys`` by what ``merged`` makes of their rows.
+
+        The first rows of an empty table are stored straight from where they are computed.
+        """
+        first = self.empty(name)
+        touched = list(range(self.state.buckets)) if first else self._buckets(name, keys)
         if not touched:
             return
         folder = f"{self.state.root}/data/{name}-{uuid.uuid4().hex}"
         rows = merged(self.state.rows(name, self.folders, touched)).withColumn(BUCKET, self.state.bucket_of(name))
-        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        (rows if first else rows.hint("rebalance", BUCKET)).write.partitionBy(BUCKET).parquet(folder)
         written = {child.removeprefix(f"{BUCKET}=") for child in list_children(self.state.spark, folder)}
         for b in touched:
             self.folders.pop((name, b), None)
@@ -101,6 +105,15 @@ class Change:
                 self.folders[name, b] = folder
         self.changed = True
 
+    def empty(self, name: str) -> bool:
+        """Whether a table has no rows yet."""
+        return all(n != name for n, _ in list(self.folders))
+
+    def fill(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the first rows of an empty table; returns them as stored."""
+        self.merge(name, rows, lambda _: rows)
+        return self.read(name)
+
     def commit(self) -> None:
         rows = [(name, b, self.state.buckets, folder) for (name, b), folder in self.folders.items()]
         self.state.manifest.commit(self.state.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1), self.version)

@@ -11,6 +11,9 @@ Registry rows are merged by id.  Rows that are already known unchanged are set
 aside; only the flat rows whose item, order or device changed are derived again,
 which completes items whose order or device arrived after them.  The status is
 then derived for the loggers with new feed rows or other registrations.
+
+A table that is still empty has nothing to merge with: its first rows are stored
+as they are computed, which spares a large first load most shuffles and copies.
 """
 
 from __future__ import annotations
@@ -43,20 +46,20 @@ STATUS_TABLES = CURRENT_TABLES | REGISTRY_TABLES | {
 
 def merge_feed(change: Change, new_rows: DataFrame) -> DataFrame:
     """Merge feed rows into the latest row of each logger in an order; returns the keys that had rows."""
-    batch = materialize(rc.latest_per_key(rc.valid_stage(new_rows)), "feed-batch")
+    latest = rc.latest_per_key(rc.valid_stage(new_rows))
+    if change.empty("current"):
+        return change.fill("current", latest).select(*KEY)
+    batch = materialize(latest, "feed-batch")
     change.merge("current", batch, lambda old: rc.latest_per_key(old.unionByName(batch)))
     return batch.select(*KEY)
 
 
-def _new_or_changed(change: Change, name: str, batch: DataFrame) -> DataFrame:
-    """One row per id of ``batch``, without those that are already stored unchanged."""
-    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*schema_of(name).names)).alias("_r")).select("_r.*")
-    return materialize(one_per_id.subtract(change.read(name, near=batch)), "registry-changes")
-
-
 def _replace_by_id(change: Change, name: str, batch: DataFrame) -> DataFrame:
     """Merge registry rows into their table; returns those that are new or changed."""
-    rows = _new_or_changed(change, name, batch)
+    one_per_id = batch.groupBy("id").agg(F.max(F.struct(*schema_of(name).names)).alias("_r")).select("_r.*")
+    if change.empty(name):
+        return change.fill(name, one_per_id)
+    rows = materialize(one_per_id.subtract(change.read(name, near=batch)), "registry-changes")
     change.merge(name, rows, lambda old: old.join(rows.select("id"), "id", "left_anti").unionByName(rows))
     return rows
 
@@ -72,6 +75,9 @@ def merge_registry(change: Change, orders: DataFrame, items: DataFrame, devices:
         lambda: _replace_by_id(change, "reg_devices", devices),
     )
     stored = change.read("reg_order_items")
+    if change.empty("flat"):
+        before = change.read("flat")
+        return before, change.fill("flat", rc.registry_extract(change.read("reg_orders"), stored, change.read("reg_devices")))
     concerned = (
         items.select("id")
         .unionByName(stored.join(orders.select(F.col("id").alias("fk_order")), "fk_order", "left_semi").select("id"))
@@ -95,11 +101,17 @@ def merge_status(change: Change, seen: DataFrame, before: DataFrame, now: DataFr
     usable = lambda flat: flat.filter("usable").select(*KEY, "order_item_id")
     former, added = usable(before), usable(now)
     moved = former.unionByName(added).select(*KEY)
-    change.merge("registered", moved, lambda old: old.join(former, [*KEY, "order_item_id"], "left_anti").unionByName(added))
+    if change.empty("registered"):
+        change.fill("registered", added)
+    else:
+        change.merge("registered", moved, lambda old: old.join(former, [*KEY, "order_item_id"], "left_anti").unionByName(added))
+    label = lambda current, keys: rc.reconcile_status(current, keys.select(*KEY).distinct()).select("pedido", "logger", "entregue", "entrega", "loaded_at", "status")
+    if change.empty("status"):
+        change.fill("status", label(change.read("current"), change.read("registered")))
+        return
     touched = materialize(seen.unionByName(moved).distinct(), "changed-keys")
     current = change.read("current", near=touched).join(touched, KEY, "left_semi")
-    keys = change.read("registered", near=touched).select(*KEY).distinct()
-    fresh = materialize(rc.reconcile_status(current, keys).select("pedido", "logger", "entregue", "entrega", "loaded_at", "status"), "changed-status")
+    fresh = materialize(label(current, change.read("registered", near=touched)), "changed-status")
     change.merge("status", fresh, lambda old: old.join(fresh, KEY, "left_anti").unionByName(fresh))
 
 

@@ -230,3 +230,13 @@ def test_registry_upsert_recovers_from_a_stop_between_tables(spark, small, growi
     registry_files(spark, small, growing_base, "reg_order_items", [1])
     got = streams.registry_incremental_upsert(spark, growing_base, f"{scratch}/registry")
     assert multiset(got) == multiset(Context(spark, growing_base).registry)
+
+
+def test_a_first_load_is_stored_without_copies(spark, small, scratch, monkeypatch):
+    copied = []
+    monkeypatch.setattr("coldtrace.streaming.incremental.materialize", lambda df, name: copied.append(name) or df)
+    t = Context(spark, small).t
+    st = PendingStatus(spark, scratch)
+    st.apply(t.stage_rows, t.reg_orders, t.reg_order_items, t.reg_devices, 1)
+    assert copied == []
+    assert multiset(st.read()) == multiset(status_by_definition(spark, small))
