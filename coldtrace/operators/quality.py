@@ -8,6 +8,7 @@ before any shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,18 @@ TEXT_TYPES = ("string",)
 def quality_profile(stage: DataFrame) -> DataFrame:
     """Rows, NULLs, blank texts and exact distinct values of every column.
 
-    Each row is fanned out into (column, value-as-text) pairs and combined
-    per pair, then per column; casting to text is one-to-one for the
-    column types involved, so distinct texts are distinct values.
+    Rows are combined per column and value-as-text, then per column; casting
+    to text is one-to-one for the column types involved, so distinct texts are
+    distinct values.  Each column is read by tasks of its own, so that none
+    holds the values of all columns at once.
     """
     types = dict(stage.dtypes)
     cols = list(stage.columns)
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(c).alias("coluna"), F.col(c).cast("string").alias("v"),
-                 F.lit(types[c] in TEXT_TYPES).alias("t"))
-        for i, c in enumerate(cols)
-    ])
-    per_value = stage.select(F.explode(pairs).alias("p")).groupBy("p.i", "p.coluna", "p.v", "p.t").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    blank = F.col("t") & F.col("v").isNotNull() & (utrim("v") == F.lit(""))
-    profile = per_value.groupBy("i", "coluna").agg(
+    values = [stage.select(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)]
+    per_value = reduce(DataFrame.unionByName, values).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    texts = F.col("i").isin([i for i, c in enumerate(cols) if types[c] in TEXT_TYPES])
+    blank = texts & F.col("v").isNotNull() & (utrim("v") == F.lit(""))
+    profile = per_value.groupBy("i").agg(
         F.sum("n").alias("linhas"),
         F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulos"),
         F.sum(F.when(blank, F.col("n"))).alias("vazios"),
@@ -48,7 +45,7 @@ def quality_profile(stage: DataFrame) -> DataFrame:
     # Start from the column list: an empty feed still has a row for each column.
     names = stage.sparkSession.createDataFrame(list(enumerate(cols)), "i int, coluna string")
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("linhas", "nulos", "vazios", "distintos")]
-    return names.join(profile, ["i", "coluna"], "left").orderBy("i").select("coluna", *counts)
+    return names.join(profile, "i", "left").orderBy("i").select("coluna", *counts)
 
 
 def duplicate_rows(stage: DataFrame) -> DataFrame:

@@ -305,3 +305,9 @@ def test_deadline_panels_put_months_after_equipment(spark, rules):
     rows = db.sla_panels(db.sla_records(deadline_rows(spark, rules))).collect()
     assert [(r.panel, r.label, r.total, r.dentro) for r in rows] == [("sla_equipamento", "Syos", 3, 2)]
     assert [r.label for r in sl.by_equipment(deadline_rows(spark, rules)).collect()] == ["Syos"]
+
+
+def test_quality_profile_reads_each_column_on_its_own(spark, scratch):
+    spark.createDataFrame([], STAGE_COLUMNS).write.parquet(f"{scratch}/feed")
+    plan = quality_profile(spark.read.parquet(f"{scratch}/feed"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<pedido:string>" in plan and "ReadSchema: struct<logger:string>" in plan
