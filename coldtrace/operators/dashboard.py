@@ -53,13 +53,11 @@ def stage_records(classified: DataFrame, data_min: _dt.date | str | None = None)
 def delivered_first(records: DataFrame) -> DataFrame:
     """Stage records with all delivered rows before those in transit.
 
-    Delivered rows go to the first half of the partitions and the others to the
-    second, so the order costs one pass over the records and no sort.
+    The two kinds are taken one after the other, so the order costs neither a
+    sort nor a shuffle of the records.
     """
-    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64("pedido", "logger"), F.lit(n)).cast("int")
-    transit = F.col("status") == F.lit(STATUS_TRANSIT)
-    return records.repartitionById(2 * n, F.when(transit, spread + n).otherwise(spread))
+    transit = F.col("status").eqNullSafe(STATUS_TRANSIT)
+    return records.filter(~transit).unionByName(records.filter(transit))
 
 
 def sla_records(sla: DataFrame) -> DataFrame:

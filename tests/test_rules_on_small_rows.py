@@ -311,3 +311,10 @@ def test_quality_profile_reads_each_column_on_its_own(spark, scratch):
     spark.createDataFrame([], STAGE_COLUMNS).write.parquet(f"{scratch}/feed")
     plan = quality_profile(spark.read.parquet(f"{scratch}/feed"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pedido:string>" in plan and "ReadSchema: struct<logger:string>" in plan
+
+
+def test_delivered_records_come_first_without_a_shuffle(spark):
+    rows = [(str(i), "em_transito" if i % 3 else "pendente") for i in range(12)]
+    ordered = db.delivered_first(spark.createDataFrame(rows, "pedido string, status string"))
+    assert "Exchange" not in ordered._jdf.queryExecution().executedPlan().toString()
+    assert [r.status for r in ordered.collect()] == ["pendente"] * 4 + ["em_transito"] * 8
