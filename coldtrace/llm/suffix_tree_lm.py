@@ -8,10 +8,14 @@ leaves the rest to its parent, so every word has a probability.
 
 Words and runs of words are named by 64-bit keys.  The logarithm of a text's
 probability is a sum of one weight for each run of words in it, so the model is
-a table of weights.  Tasks look the most frequent runs up in memory, a fixed
-number of them; the others are joined, and as each is rare, none of them makes
-a large group.  A filter of fixed size spares most runs without a weight the
-join; when it is full, it only spares fewer.
+a table of weights.  Tasks look the most frequent runs up in memory, at most a
+fixed number of them; the others are looked up in groups of keys, and as each is
+rare, none of them makes a large group.  A filter of fixed size spares most runs
+without a weight the second look-up; when it is full, it only spares fewer.
+
+Most runs of words occur once or twice, and all must be counted to find the
+others.  To keep that small, the most frequent words have short numbers while
+runs are counted, and tasks send their counts as sorted, compressed blocks.
 """
 
 from __future__ import annotations
@@ -19,13 +23,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtrace.llm.chunks import groups
@@ -36,8 +40,11 @@ LEAST_SEEN = 3  # a run of words seen less often is left to the shorter context
 DEPTH = 2  # words in the longest context
 DISCOUNT = 0.75
 DIVERGENCE = 10.0  # nats that a context must save over its parent on the training texts
-HELD = 3_000_000  # weights that a task holds in memory
-HOT_SHARE = 1e-5  # of all tokens; at most 100,000 runs of each length are more frequent
+HELD = 3_000_000  # most weights that a task holds in memory
+HELD_SHARE = 3e-7  # of all tokens; rarer runs are looked up by group, so that their part of the work is the same for any size
+NUMBERED = 1_000_000  # words that have numbers while runs are counted; others are counted by their keys
+NUMBER_BITS = 21  # so that three numbers fit a key
+GROUP_TOKENS = 2_000_000  # of all texts, for each group in which runs are counted or looked up
 FILTER_BITS = 22  # the filter has so many bits in its block numbers, and 64 bits in a block
 
 
@@ -109,60 +116,125 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_runs(documents: DataFrame, length: int, shorter_runs: DataFrame) -> DataFrame:
+def _least_count(counted: DataFrame, most: int) -> int:
+    """The count from which on at most ``most`` rows have as high an ``n``."""
+    least, held = 1 << 62, 0
+    for n, rows in counted.groupBy("n").count().orderBy(F.desc("n")).collect():
+        held += rows
+        if held > most:
+            break
+        least = n
+    return least
+
+
+def numbered_words(words: DataFrame) -> np.ndarray:
+    """Keys of the most frequent words, in the order of their numbers; number 0 stands for no word."""
+    often = words.where(F.col("n") >= _least_count(words, NUMBERED)).select("key", "n").toArrow()
+    return np.append(np.uint64(0), often["key"].to_numpy().view(np.uint64)[np.argsort(-often["n"].to_numpy(), kind="stable")])
+
+
+def to_block(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit values in few bytes, best if the first is sorted: most bytes of its differences are 0."""
+    values = np.stack([np.diff(columns[0], prepend=columns[0].dtype.type(0)).view(np.uint64), *(c.view(np.uint64) for c in columns[1:])])
+    return pa.compress(values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def from_block(block: bytes, rows: int, columns: int) -> np.ndarray:
+    """The columns that ``to_block`` took, as unsigned integers."""
+    values = np.frombuffer(pa.decompress(block, rows * columns * 8, "zstd", asbytes=True), np.uint8).reshape(columns, 8, rows)
+    values = values.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    values[0] = np.cumsum(values[0], dtype=np.uint64)
+    return values
+
+
+def to_blocks(group: np.ndarray, *columns: np.ndarray) -> dict[str, list]:
+    """One block for each value of ``group``, with its number of rows; the order in a group stays."""
+    order = np.argsort(group, kind="stable")
+    found, starts = np.unique(group[order], return_index=True)
+    ends = np.append(starts, len(order))[1:]
+    columns = [c[order] for c in columns]
+    return {"group": found.astype(np.int64), "rows": ends - starts, "block": [to_block(*(c[i:j] for c in columns)) for i, j in zip(starts, ends, strict=True)]}
+
+
+def _names(context: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """One name for each run: its words' numbers, or a key above all of these."""
+    return np.where(context == 0, rest, joined_keys(context, rest) | np.uint64(1 << 63))
+
+
+def count_runs(documents: DataFrame, length: int, shorter_runs: DataFrame, words: np.ndarray, n_groups: int) -> DataFrame:
     """Runs of ``length`` words seen at least LEAST_SEEN times.
 
     Returns ``key``, ``n``, and the keys of the run without its last word
     (``context``) and without its first (``shorter``).  Both are among
-    ``shorter_runs``, as they are at least as frequent.
+    ``shorter_runs``, as they are at least as frequent.  ``words`` are the
+    numbered words, and ``n_groups`` is the number of groups to count in.
+
+    A run is sent as two integers: 0 and the numbers of its words, or, if one
+    of them has none, ``context`` and ``shorter``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(key_filter(shorter_runs))
+    shared = documents.sparkSession.sparkContext.broadcast((key_filter(shorter_runs), words))
+    sent = pa.schema({"group": pa.int64(), "rows": pa.int64(), "block": pa.binary()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, words = shared.value
+        index = pd.Index(words[1:].view(np.int64))
         for some in _texts(batches):
             keys, place, _ = word_keys([tokens(t) for _, t in some])
+            numbers = (index.get_indexer(keys.view(np.int64)) + 1).astype(np.uint64)
             for _ in range(length - 2):
                 keys[1:] = joined_keys(keys[:-1], keys[1:])
-            frequent = may_hold(shared.value, keys)
-            at = np.flatnonzero((place[1:] >= length - 1) & frequent[:-1] & frequent[1:])
-            _, first, n = np.unique(joined_keys(keys[at], keys[at + 1]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"context": keys[at[first]].view(np.int64), "shorter": keys[at[first] + 1].view(np.int64), "n": n})
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            context, shorter = (b.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(joined_keys(context, shorter).view(np.int64)), *b.columns], names=["key", "context", "shorter", "n"])
-
-    found = documents.select("doc_id", "text").mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n"))
-    return found.where(F.col("n") >= LEAST_SEEN).mapInArrow(named, "key long, context long, shorter long, n long")
-
-
-def _look_up(rows: DataFrame, table: DataFrame, key: str, hot: float) -> DataFrame:
-    """Join ``table`` (``key``, its count ``seen``, and more) to ``rows``; keys seen ``hot`` times are sent to all tasks."""
-    often = F.broadcast(table.where(F.col("seen") >= hot))
-    rest = rows.join(often.select(key), key, "left_anti").join(table.where(F.col("seen") < hot), key)
-    return rows.join(often, key).unionByName(rest).drop("seen")
-
-
-def grow(runs: DataFrame, above: DataFrame, hot: float, divergence: float = DIVERGENCE) -> tuple[DataFrame, DataFrame]:
+            held = may_hold(frequent, keys)
+            at = np.flatnonzero((place[1:] >= length - 1) & held[:-1] & held[1:]) + 1
+            short, rest = np.full(len(at), length * NUMBER_BITS < 64), np.zeros(len(at), np.uint64)
+            for back in reversed(range(length)):
+                short &= numbers[at - back] > 0
+                rest = rest << np.uint64(NUMBER_BITS) | numbers[at - back]
+            context, rest = np.where(short, np.uint64(0), keys[at - 1]), np.where(short, rest, keys[at])
+            names, first, n = np.unique(_names(context, rest), return_index=True, return_counts=True)
+            group = (names * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_groups)
+            yield pa.RecordBatch.from_pydict(to_blocks(group, rest[first], context[first], n), sent)
+
+    def add_up(counts: pa.Table) -> pa.Table:
+        rest, context, n = np.concatenate([from_block(b.as_py(), r.as_py(), 3) for b, r in zip(counts["block"], counts["rows"], strict=True)], axis=1)
+        names = _names(context, rest)
+        order = np.argsort(names, kind="stable")
+        starts = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]))
+        n = np.add.reduceat(n[order], starts)
+        first, n = order[starts][n >= LEAST_SEEN], n[n >= LEAST_SEEN]
+        context, rest = context[first], rest[first]
+        short = context == 0
+        parts = [shared.value[1][rest[short] >> np.uint64(NUMBER_BITS * k) & np.uint64((1 << NUMBER_BITS) - 1)] for k in reversed(range(length))] if short.any() else []
+        while len(parts) > 2:
+            parts = [joined_keys(a, b) for a, b in pairwise(parts)]
+        if parts:
+            context[short], rest[short] = parts
+        return pa.table({"key": joined_keys(context, rest).view(np.int64), "context": context.view(np.int64), "shorter": rest.view(np.int64), "n": n.view(np.int64)})
+
+    counts = documents.select("doc_id", "text").mapInArrow(count, "group long, rows long, block binary")
+    return counts.groupBy("group").applyInArrow(add_up, "key long, context long, shorter long, n long")
+
+
+def grow(runs: DataFrame, above: DataFrame, divergence: float = DIVERGENCE) -> DataFrame:
     """The next level of the tree, from counted runs and the level ``above`` (``key``, ``n`` and probability ``p``).
 
-    Returns the runs with the probability ``p`` of their last word and the
-    weight ``own`` that they add to the shorter context's, and the kept
-    contexts (``key``, ``n``) with the weight ``passed`` of leaving a word to the parent.
+    Returns the runs with the probability ``p`` of their last word and, if their
+    context is kept, the weight ``own`` that they add to the shorter context's.
+    One run of each kept context also has the ``context``, its count ``size``
+    and the weight ``passed`` of leaving a word to the parent.
+
+    No word can join or follow the same run twice, so a group has at most as
+    many rows as there are frequent words.
     """
-    n, leaves, share = F.col("n"), F.col("leaves"), (F.col("n") - DISCOUNT) / F.col("size")
-    contexts = runs.groupBy("context").agg(F.sum("n").alias("inside"), F.count("*").alias("k")).join(above.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
-    contexts = materialize(contexts.withColumn("leaves", 1 - (F.col("inside") - DISCOUNT * F.col("k")) / F.col("size")).withColumn("seen", F.col("size")), "contexts")
-    values = _look_up(runs, above.select(F.col("key").alias("shorter"), F.col("n").alias("seen"), F.col("p").alias("parent")), "shorter", hot)
-    values = _look_up(values, contexts.drop("inside", "k"), "context", hot)
-    values = materialize(values.select("key", "context", "n", "parent", (share + leaves * F.col("parent")).alias("value")), "continuations")
-    gains = values.groupBy("context").agg(F.sum(n * F.log(F.col("value") / F.col("parent"))).alias("gain")).join(contexts, "context")
-    gain = F.col("gain") + (F.col("size") - F.col("inside")) * F.log(F.greatest(leaves, F.lit(1e-12)))
-    kept = materialize(gains.select("context", "seen", F.when(gain > divergence, F.log10(leaves)).alias("passed")), "kept-contexts")
-    value, parent, passed = F.col("value"), F.col("parent"), F.col("passed")
-    level = _look_up(values, kept, "context", hot).select("key", "n", F.when(passed.isNull(), parent).otherwise(value).alias("p"), (F.log10(value / parent) - passed).alias("own"))
-    return materialize(level, "tree-level"), kept.where("passed is not null").select(F.col("context").alias("key"), F.col("seen").alias("n"), "passed")
+    n, size, leaves, value, parent = (F.col(c) for c in ("n", "size", "leaves", "value", "parent"))
+    above, same = above.select(F.col("key").alias("run"), F.col("n").alias("seen"), "p"), Window.partitionBy("context")
+    values = runs.join(above, F.col("shorter") == F.col("run")).select("key", "context", "n", F.col("p").alias("parent"))
+    values = values.join(above, F.col("context") == F.col("run")).select("key", "context", "n", "parent", F.col("seen").alias("size"))
+    values = values.withColumns({"inside": F.sum(n).over(same), "leaves": 1 - (F.sum(n).over(same) - DISCOUNT * F.count("*").over(same)) / size, "first": F.min("key").over(same)})
+    values = values.withColumn("value", (n - DISCOUNT) / size + leaves * parent)
+    gain = F.sum(n * F.log(value / parent)).over(same) + (size - F.col("inside")) * F.log(F.greatest(leaves, F.lit(1e-12)))
+    values = values.withColumn("passed", F.when(gain > divergence, F.log10(leaves)))
+    passed, once = F.col("passed"), (F.col("key") == F.col("first")) & F.col("passed").isNotNull()
+    return values.select("key", "n", F.when(passed.isNull(), parent).otherwise(value).alias("p"), (F.log10(value / parent) - passed).alias("own"), *(F.when(once, F.col(c)).alias(c) for c in ("context", "size", "passed")))
 
 
 def fit(documents: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFrame]:
@@ -178,25 +250,14 @@ def fit(documents: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFrame
     root, none = (F.col("n") - tree.discount) / max(1, total), F.lit(0.0)
     weights = counts.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.log10(root / tree.unknown()).alias("own"), none.alias("passed"))
     level = counts.where(F.col("n") >= LEAST_SEEN).withColumn("p", root)
+    words = numbered_words(level)
     for length in range(2, depth + 2):
-        runs = materialize(count_runs(documents, length, level), "runs")
-        level, kept = grow(runs, level, max(LEAST_SEEN, HOT_SHARE * total))
+        level = materialize(grow(count_runs(documents, length, level, words, 1 + total // GROUP_TOKENS), level), "tree-level")
         weights = weights.unionByName(level.where("own is not null").select("key", "n", none.alias("base"), "own", none.alias("passed")))
-        weights = weights.unionByName(kept.select("key", "n", none.alias("base"), none.alias("own"), "passed"))
+        weights = weights.unionByName(level.where("passed is not null").select(F.col("context").alias("key"), F.col("size").alias("n"), none.alias("base"), none.alias("own"), "passed"))
     return tree, materialize(weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "own", "passed"))), "weights")
 
 
-def _least_held(weights: DataFrame) -> int:
-    """The count from which on at most HELD runs are as frequent."""
-    least, held = 1 << 62, 0
-    for n, runs in weights.groupBy("n").count().orderBy(F.desc("n")).collect():
-        held += runs
-        if held > HELD:
-            break
-        least = n
-    return least
-
-
 def score(documents: DataFrame, tree: SuffixTree, weights: DataFrame, depth: int = DEPTH) -> DataFrame:
     """log10 probability of every text, one row per input row.
 
@@ -205,49 +266,75 @@ def score(documents: DataFrame, tree: SuffixTree, weights: DataFrame, depth: int
     estimate from single words) and ``score`` (the suffix tree's).  A null text
     counts as empty: only its end is scored.
     """
-    least = _least_held(weights)
+    least = max(_least_count(weights, HELD), math.ceil(HELD_SHARE * tree.total))
+    n_groups = 1 + (documents.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * GROUP_TOKENS)
     weights = weights.select("key", "n", "base", (F.col("own") + F.col("passed")).alias("weight"))
     held = weights.where(F.col("n") >= least).select("key", "base", "weight").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast((key_filter(weights), pd.Index(held["key"].to_numpy()), *(np.append(held[c].to_numpy(), 0.0) for c in ("base", "weight"))))
     del held
+    columns = {"batch": pa.int64(), "group": pa.int64(), "rows": pa.int64(), "block": pa.binary(), "doc_id": pa.list_(pa.int64()), "n_tokens": pa.list_(pa.int64())}
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (blocks, index, base, weight), row = shared.value, TaskContext.get().partitionId() << 40
+        """For each batch of texts, the sums of the weights in memory, and blocks of the other runs' keys and texts."""
+        (blocks, index, base, weight), batch = shared.value, TaskContext.get().partitionId() << 32
         for some in _texts(batches):
             keys, place, starts = word_keys([tokens(t) for _, t in some])
-            sums, other = np.zeros((3, len(keys))), []
+            sizes = np.diff(np.append(starts, len(keys)))
+            sums, other, text = np.zeros((3, len(keys))), [], np.repeat(np.arange(len(some)), sizes)
             for length in range(1, depth + 2):
                 if length > 1:
                     keys[1:] = joined_keys(keys[:-1], keys[1:])
                 at = np.flatnonzero((place >= length - 1) & may_hold(blocks, keys))
                 found = index.get_indexer(keys[at].view(np.int64))
                 sums[:, at] += base[found] > 0, base[found], weight[found]
-                other.append((at[found < 0], keys[at[found < 0]].view(np.int64)))
-            at, names = (np.concatenate(x) for x in zip(*other, strict=True))
-            order = np.argsort(at, kind="stable")
-            ends = np.searchsorted(at[order], np.append(starts, len(keys)))
-            known, single, whole = np.add.reduceat(sums, starts, axis=1)
-            columns = [np.arange(row, row + len(some)), pa.array([d for d, _ in some], pa.int64()), np.diff(np.append(starts, len(keys))), known.astype(np.int64), single, whole]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[order]))], names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "keys"])
-            row += len(some)
-
-    schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, keys array<long>"
-    parts = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, schema), "partial-scores")
+                other.append((keys[at[found < 0]], text[at[found < 0]]))
+            names, text = (np.concatenate(x) for x in zip(*other, strict=True))
+            order = np.argsort(names)
+            asked = to_blocks((names[order] >> np.uint64(32)) % np.uint64(n_groups), names[order], text[order])
+            own = {"group": [batch % n_groups], "rows": [len(some)], "block": [to_block(np.arange(len(some)), *np.add.reduceat(sums, starts, axis=1))]}
+            rest = [None] * len(asked["rows"])
+            rows = {"batch": [batch] * (1 + len(rest)), **{c: [*own[c], *asked[c]] for c in own}, "doc_id": [[d for d, _ in some], *rest], "n_tokens": [sizes, *rest]}
+            yield pa.RecordBatch.from_pydict(rows, pa.schema(columns))
+            batch += 1
+
+    def look_up(asked: pa.Table, rare: pa.Table) -> pa.Table:
+        """Replace the keys in each block by the sums of their weights, one for each text."""
+        rare = rare.sort_by("key")
+        keys = rare["key"].to_numpy()
+        values = [np.append(rare[c].to_numpy(), 0.0) for c in ("base", "weight")]
+        rows, out = asked.to_pylist(), []
+        for r in rows:
+            if r["doc_id"] is None:
+                names, text = from_block(r["block"], r["rows"], 2).view(np.int64)
+                at = np.searchsorted(keys, names)
+                at[np.append(keys, 0)[at] != names] = len(keys)
+                found, text = np.unique(text, return_inverse=True)
+                base, weight = (v[at] for v in values)
+                r |= {"rows": len(found), "block": to_block(found, *(np.bincount(text, v, len(found)) for v in (base > 0, base, weight)))}
+            out.append(r)
+        return pa.Table.from_pylist(out, pa.schema(columns)).drop_columns(["group"])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pylist()
+        own = next(r for r in rows if r["doc_id"] is not None)
+        sums = np.zeros((3, own["rows"]))
+        for r in sorted(rows, key=lambda r: r["block"]):  # in the same order in each run
+            text, *values = from_block(r["block"], r["rows"], 4)
+            sums[:, text.astype(np.int64)] += np.stack(values).view(np.float64)
+        return pa.table({"doc_id": pa.array(own["doc_id"], pa.int64()), "n_tokens": own["n_tokens"], "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
+
     # The runs that tasks do not hold: each is rare, so none makes a large group.
-    rare = parts.select("row", F.explode("keys").alias("key")).join(weights.where(F.col("n") < least), "key")
-    rest = rare.groupBy("row").agg(F.count_if(F.col("base") > 0).alias("known"), F.sum("base").alias("rest_base"), F.sum("weight").alias("rest_score"))
-    add = lambda a, b, each=0.0: F.col(a) + F.coalesce(b, F.lit(0)) + F.col("n_tokens") * each
-    return (
-        parts.drop("keys")
-        .join(rest, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            add("n_known", "known", 0).alias("n_known"),
-            F.lit(tree.total).cast("long").alias("train_tokens"),
-            add("base", "rest_base", -math.log10(tree.total + tree.distinct + 1)).alias("base_score"),
-            add("score", "rest_score", math.log10(tree.unknown())).alias("score"),
-        )
+    asked = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, "batch long, group long, rows long, block binary, doc_id array<long>, n_tokens array<long>")
+    rare = weights.where(F.col("n") < least).select(F.expr(f"shiftrightunsigned(key, 32) % {n_groups}").alias("group"), "key", "base", "weight")
+    parts = asked.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(look_up, "batch long, rows long, block binary, doc_id array<long>, n_tokens array<long>")
+    sums = parts.groupBy("batch").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base double, score double")
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(tree.total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(tree.total + tree.distinct + 1)).alias("base_score"),
+        (F.col("score") + F.col("n_tokens") * math.log10(tree.unknown())).alias("score"),
     )
 
 

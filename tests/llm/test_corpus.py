@@ -7,6 +7,7 @@ import re
 import sys
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -167,6 +168,29 @@ def test_language_model_learns_rare_words_from_context(spark, monkeypatch, held)
     assert found[1].score > found[2].score + 3 and found[1].n_known == found[2].n_known == 4
 
 
+@pytest.mark.parametrize("numbered", [0, 20, 1_000_000])
+def test_language_model_counts_every_run(spark, documents, monkeypatch, numbered):
+    monkeypatch.setattr(suffix_tree_lm, "NUMBERED", numbered)
+    level = suffix_tree_lm.count_words(documents).where("n >= 3")
+    words = suffix_tree_lm.numbered_words(level)
+    assert len(words) <= numbered + 1
+    split = [suffix_tree_lm.tokens(r.text) for r in documents.collect()]
+    for length in (2, 3):
+        level = suffix_tree_lm.count_runs(documents, length, level, words, 7)
+        wanted = Counter(run for t in split for run in zip(*(t[k:] for k in range(length)), strict=False))
+        assert sorted(r.n for r in level.collect()) == sorted(n for n in wanted.values() if n >= 3)
+
+
+def test_counts_of_runs_are_sent_in_few_bytes():
+    rng = np.random.default_rng(0)
+    runs = np.unique(rng.integers(0, 1 << 42, 20_000, dtype=np.uint64))
+    columns = runs, np.zeros(len(runs), np.uint64), rng.integers(1, 3, len(runs))
+    block = suffix_tree_lm.to_block(*columns)
+    assert len(block) < 5 * len(runs)
+    assert suffix_tree_lm.from_block(suffix_tree_lm.to_block(runs[:1]), 1, 1).tolist() == [[runs[0]]]
+    assert all((a == b).all() for a, b in zip(suffix_tree_lm.from_block(block, len(runs), 3), columns, strict=True))
+
+
 def test_repeated_passages_match_every_window(documents, nothing):
     first, wanted = {}, {}
     rows = [(k, (t or "").encode()) for k, t in enumerate(texts())]
